@@ -22,6 +22,7 @@ from tidelog.operators.records import parse_action_record
 from tidelog.plans.keyed_store import CITY_FAMILY, CITY_QUALIFIER, city_dimension
 from tidelog.plans.messages import ACTIONS, topic_log, unwrapped
 from tidelog.tables import read_table
+from tidelog.sqltext import batch_start, bucket_label, bucket_start, envelope_payload, envelope_status, fields, minute_time, utc
 
 BATCH_SECONDS = 10
 APPROX_RSD = 0.01
@@ -130,3 +131,56 @@ def approx_city_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     enriched = pairs.join(dimension, "user_id", "left")
     return enriched.groupBy("bucket_start", "city").agg(
         F.approx_count_distinct("user_id", APPROX_RSD).cast("double").alias("users"))
+
+
+_ACTIONS = f"""
+WITH m AS (SELECT partition, "offset", timestamp, {envelope_status("value")} AS env,
+                  {envelope_payload("value")} AS payload FROM topic_log WHERE topic = 'actions'),
+p AS (SELECT *, {fields("payload", ",")} AS f FROM m),
+a AS (SELECT *, CASE WHEN env = 'ok' AND len(f) = 3 THEN {minute_time("f[3]", "-")} END AS ts FROM p),
+good AS (SELECT partition, "offset", timestamp, f[1] AS user_id, ts FROM a WHERE ts IS NOT NULL),
+city AS (SELECT row_key AS user_id, arg_max(value, version) AS city FROM cells
+         WHERE family = 'info' AND qualifier = 'city' GROUP BY row_key),
+e AS (SELECT g.*, c.city, {bucket_label("g.ts", "-")} AS bucket FROM good g LEFT JOIN city c USING (user_id))
+"""
+
+# Expected results as DuckDB SQL over topic_log and cells.
+ACTION_LOAD_SQL = f"""
+WITH m AS (SELECT partition, "offset", {envelope_status("value")} AS env,
+                  {envelope_payload("value")} AS payload FROM topic_log WHERE topic = 'actions'),
+p AS (SELECT *, {fields("payload", ",")} AS f FROM m),
+s AS (SELECT *, CASE WHEN env <> 'ok' THEN env WHEN len(f) <> 3 THEN 'arity'
+                     WHEN {minute_time("f[3]", "-")} IS NULL THEN 'invalid' ELSE 'ok' END AS status FROM p)
+SELECT partition, "offset", CASE WHEN status = 'ok' THEN f[1] END AS user_id,
+       CASE WHEN status = 'ok' THEN f[2] END AS action,
+       CASE WHEN status = 'ok' THEN {utc(minute_time("f[3]", "-"))} END AS action_time, status
+FROM s
+"""
+
+CITY_ACTIVITY_SQL = _ACTIONS + f"""
+SELECT {batch_start("timestamp", 10)} AS batch_start, bucket || ' ' || coalesce(city, 'null') AS row_key,
+       bucket, city, count(*) AS count FROM e GROUP BY ALL
+"""
+
+CITY_ACTIVITY_CUMULATIVE_SQL = _ACTIONS + """
+SELECT bucket || ' ' || coalesce(city, 'null') AS row_key, bucket, city, count(*) AS count FROM e GROUP BY ALL
+"""
+
+CITY_ACTIVITY_DISTINCT_USERS_SQL = _ACTIONS + """
+SELECT bucket || ' ' || coalesce(city, 'null') AS row_key, bucket, city, count(DISTINCT user_id) AS users
+FROM e GROUP BY ALL
+"""
+
+CITY_ACTIVITY_STORE_SQL = _ACTIONS + f"""
+, b AS (SELECT {batch_start("timestamp", 10)} AS batch_start, bucket || ' ' || coalesce(city, 'null') AS row_key,
+               count(*) AS n FROM e GROUP BY ALL)
+SELECT row_key, 'info' AS family, 'city' AS qualifier, CAST(arg_max(n, batch_start) AS VARCHAR) AS value,
+       max(batch_start) AS batch_start FROM b GROUP BY row_key
+"""
+
+CITY_ACTIVITY_ASOF_SQL = _ACTIONS + f"""
+, v AS (SELECT row_key AS user_id, version, value FROM cells WHERE family = 'info' AND qualifier = 'city'),
+x AS (SELECT g.*, (SELECT arg_max(v.value, v.version) FROM v
+                    WHERE v.user_id = g.user_id AND v.version <= epoch_ms(g.timestamp)) AS city FROM good g)
+SELECT {bucket_start("ts")} AS bucket_start, city, count(*) AS count FROM x GROUP BY ALL
+"""

@@ -58,3 +58,66 @@ def resumable_consumer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages the 'city-activity' group delivers on restart from 'actions'."""
     return unread_messages(_log(spark, tables_dir), _ledger(spark, tables_dir),
                            RESUME_GROUP, RESUME_TOPIC)
+
+
+_POSITIONS = """
+WITH st AS (SELECT group_id, topic, partition, max(coalesce(until_offset, from_offset)) AS stored
+            FROM offset_ledger GROUP BY ALL),
+gt AS (SELECT DISTINCT group_id, topic FROM offset_ledger),
+lp AS (SELECT topic, partition, min("offset") AS low, max("offset") + 1 AS end_offset, count(*) AS messages
+       FROM topic_log GROUP BY ALL),
+allp AS (SELECT group_id, topic, partition FROM st
+         UNION SELECT gt.group_id, gt.topic, lp.partition FROM gt JOIN lp USING (topic)),
+pos AS (SELECT a.group_id, a.topic, a.partition, coalesce(st.stored, lp.low) AS next_offset
+        FROM allp a LEFT JOIN st USING (group_id, topic, partition) LEFT JOIN lp USING (topic, partition))
+"""
+
+# Expected results as DuckDB SQL over offset_ledger and topic_log.
+RESUME_POSITIONS_SQL = _POSITIONS + "SELECT group_id, topic, partition, next_offset FROM pos"
+
+RESUME_REPLAY_SQL = """
+SELECT group_id, topic, partition,
+       arg_max(from_offset, (batch_id, committed_at, from_offset)) AS replay_offset
+FROM offset_ledger GROUP BY ALL
+"""
+
+CONSUMER_LAG_SQL = _POSITIONS + """
+SELECT p.group_id, p.topic, p.partition, p.next_offset, lp.end_offset,
+       (SELECT count(*) FROM topic_log t WHERE t.topic = p.topic AND t.partition = p.partition
+          AND t."offset" >= p.next_offset) AS lag
+FROM pos p LEFT JOIN lp USING (topic, partition)
+"""
+
+OFFSET_LEDGER_CHECK_SQL = _POSITIONS + """
+, e AS (SELECT group_id, topic, partition, count(*) AS entries,
+               count(*) FILTER (WHERE until_offset IS NULL) AS open_entries FROM offset_ledger GROUP BY ALL),
+d AS (SELECT group_id, topic, partition, count(*) AS n FROM (SELECT DISTINCT * FROM offset_ledger) GROUP BY ALL),
+u AS (SELECT p.group_id, p.topic, p.partition, count(t."offset") AS uncovered
+      FROM pos p JOIN topic_log t ON t.topic = p.topic AND t.partition = p.partition AND t."offset" < p.next_offset
+      WHERE NOT EXISTS (SELECT 1 FROM offset_ledger l WHERE l.group_id = p.group_id AND l.topic = p.topic
+            AND l.partition = p.partition AND t."offset" >= l.from_offset
+            AND t."offset" < coalesce(l.until_offset, l.from_offset + 1))
+      GROUP BY ALL)
+SELECT e.group_id, e.topic, e.partition, e.entries, e.entries - d.n AS repeated, e.open_entries,
+       coalesce(u.uncovered, 0) AS uncovered
+FROM e JOIN d USING (group_id, topic, partition) LEFT JOIN u USING (group_id, topic, partition)
+"""
+
+OFFSET_LEDGER_BUILD_SQL = """
+WITH m AS (SELECT partition, "offset", to_timestamp((epoch_us(timestamp) - epoch_us(timestamp) % 10000000) // 1000000) AS b
+           FROM topic_log WHERE topic = 'actions'),
+ids AS (SELECT b, row_number() OVER (ORDER BY b) - 1 AS batch_id FROM (SELECT DISTINCT b FROM m))
+SELECT 'city-activity' AS group_id, 'actions' AS topic, partition, batch_id, min("offset") AS from_offset,
+       max("offset") + 1 AS until_offset
+FROM m JOIN ids USING (b) GROUP BY ALL
+"""
+
+RESUMABLE_CONSUMER_SQL = """
+WITH l AS (SELECT * FROM offset_ledger WHERE group_id = 'city-activity' AND topic = 'actions'),
+st AS (SELECT partition, max(coalesce(until_offset, from_offset)) AS stored FROM l GROUP BY ALL),
+lp AS (SELECT partition, min("offset") AS low FROM topic_log WHERE topic = 'actions' GROUP BY ALL),
+pos AS (SELECT partition, coalesce(stored, low) AS next_offset FROM lp FULL JOIN st USING (partition))
+SELECT t.topic, t.partition, t."offset", decode(t.key) AS key_text, decode(t.value) AS value_text
+FROM topic_log t JOIN pos USING (partition) WHERE t.topic = 'actions' AND t."offset" >= pos.next_offset
+  AND EXISTS (SELECT 1 FROM l)
+"""

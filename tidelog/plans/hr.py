@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidelog.operators.records import parse_departments, parse_staff
 from tidelog.sources.sinks import write_avro, write_parquet
 from tidelog.tables import read_table
+from tidelog.sqltext import fields, int32, minute_time, utc
 
 ROSTER_COLUMNS = ["Eno", "Ename", "Esex", "Dname", "Daddr"]
 
@@ -125,3 +126,24 @@ def run_department_match_count(spark: SparkSession, tables_dir: str, out_path: s
     write_parquet(match_count(staff, depts), out_path)
     return {"rejected_staff": rejected_lines(staff).count(),
             "rejected_departments": rejected_lines(depts).count()}
+
+
+_S = f"(SELECT {fields('value', ',')} AS f FROM staff_lines)"
+_D = f"(SELECT {fields('value', ',')} AS f FROM dept_lines)"
+_PAIRS = f"""
+WITH s AS (SELECT f[1] AS Eno, f[2] AS Ename, f[3] AS Esex, f[4] AS Dno FROM {_S} WHERE len(f) >= 4),
+d AS (SELECT f[1] AS Dno, f[2] AS Dname, f[3] AS Daddr FROM {_D} WHERE len(f) >= 3),
+p AS (SELECT s.Eno, s.Ename, s.Esex, d.Dname, d.Daddr FROM s JOIN d ON s.Dno = d.Dno)
+"""
+
+# Expected results as DuckDB SQL over the line tables.
+EMPLOYEE_ROSTER_SQL = _PAIRS + "SELECT Eno, Ename, Esex, Dname, Daddr FROM p"
+
+DEPARTMENT_HEADCOUNT_SQL = _PAIRS + """
+SELECT Dname, count(*) AS Number FROM p WHERE Esex = 'M' GROUP BY Dname
+"""
+
+DEPARTMENT_MATCH_COUNT_SQL = _PAIRS + """
+SELECT Dname AS name, count(*) AS count FROM p
+WHERE contains(concat_ws(',', Eno, Ename, Esex, Dname, Daddr), 'M') GROUP BY Dname
+"""

@@ -71,3 +71,45 @@ def write_store(content: DataFrame, path: str) -> None:
     """Write a store's content; a repeated run with the same input writes the
     same rows, so it replaces the folder."""
     content.write.mode("overwrite").parquet(path)
+
+
+_LATEST = """
+SELECT row_key, family, qualifier, arg_max(value, version) AS value, max(version) AS version
+FROM {src} GROUP BY row_key, family, qualifier
+"""
+
+# Expected results as DuckDB SQL over cells and cell_changes.
+CELL_LATEST_SQL = _LATEST.format(src="cells")
+
+CELL_UPSERT_SQL = _LATEST.format(src="""(
+  SELECT row_key, family, qualifier, value, version FROM cells
+  UNION ALL SELECT row_key, family, qualifier, value, version FROM cell_changes WHERE op = 'put')""")
+
+CELL_DELETE_SQL = "SELECT * FROM (" + _LATEST.format(src="cells") + """) c
+WHERE NOT EXISTS (SELECT 1 FROM cell_changes d WHERE d.op = 'delete' AND d.row_key = c.row_key
+                  AND d.family = c.family AND d.qualifier = c.qualifier)"""
+
+CELL_APPLY_CHANGES_SQL = """
+WITH u AS (SELECT row_key, family, qualifier, value, version, 'put' AS op FROM cells
+           UNION ALL SELECT row_key, family, qualifier, value, version, op FROM cell_changes),
+w AS (SELECT row_key, family, qualifier, arg_max(value, version) AS value, arg_max(op, version) AS op,
+             max(version) AS version FROM u GROUP BY row_key, family, qualifier)
+SELECT row_key, family, qualifier, value, version FROM w WHERE op = 'put'
+"""
+
+_CITY = """(SELECT row_key, arg_max(value, version) AS value FROM cells
+            WHERE family = 'info' AND qualifier = 'city' GROUP BY row_key)"""
+
+CELL_LOOKUP_SQL = f"""
+SELECT k.row_key, c.value FROM (SELECT DISTINCT row_key FROM cell_changes) k
+LEFT JOIN {_CITY} c ON k.row_key = c.row_key
+"""
+
+COLUMN_SCAN_SQL = f"SELECT row_number() OVER (ORDER BY row_key) AS position, row_key, value FROM {_CITY} c"
+
+FAMILY_SCAN_SQL = f"""
+SELECT r.row_key, c.value AS city FROM (SELECT DISTINCT row_key FROM cells WHERE family = 'info') r
+LEFT JOIN {_CITY} c ON r.row_key = c.row_key
+"""
+
+USER_CITY_DIMENSION_SQL = f"SELECT row_key AS user_id, value AS city FROM {_CITY} c"

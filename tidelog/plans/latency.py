@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidelog.functions.times import batch_floor
 from tidelog.operators.records import access_fields
 from tidelog.plans.messages import ACCESS, topic_log, unwrapped
+from tidelog.sqltext import batch_start, envelope_payload, envelope_status, fields, int32
 
 BATCH_SECONDS = 5
 
@@ -55,3 +56,27 @@ def topic_url_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     batch = batch_floor(F.col("timestamp"), BATCH_SECONDS).alias("batch_start")
     good = _access(spark, tables_dir).where("good")
     return good.groupBy(batch, F.col("url_text").alias("url")).agg(F.count(F.lit(1)).alias("hits"))
+
+
+_ACCESS_MSGS = f"""
+WITH m AS (SELECT timestamp, {envelope_status("value")} AS env, {envelope_payload("value")} AS payload
+           FROM topic_log WHERE topic = 'access'),
+p AS (SELECT timestamp, env, {fields("payload", " ")} AS f FROM m),
+g AS (SELECT timestamp, f[5] AS url, {int32("split_part(f[6], 'm', 1)")} AS lat FROM p
+      WHERE env = 'ok' AND len(f) >= 6),
+ok AS (SELECT * FROM g WHERE lat IS NOT NULL)
+"""
+
+# Expected results as DuckDB SQL over topic_log.
+TOPIC_URL_LATENCY_SQL = _ACCESS_MSGS + f"""
+SELECT {batch_start("timestamp", 5)} AS batch_start, url, CAST(sum(lat) AS BIGINT) // count(*) AS mean_latency
+FROM ok GROUP BY ALL
+"""
+
+TOPIC_URL_LATENCY_CUMULATIVE_SQL = _ACCESS_MSGS + """
+SELECT url, CAST(sum(lat) AS BIGINT) // count(*) AS mean_latency, count(*) AS messages FROM ok GROUP BY url
+"""
+
+TOPIC_URL_HITS_SQL = _ACCESS_MSGS + f"""
+SELECT {batch_start("timestamp", 5)} AS batch_start, url, count(*) AS hits FROM ok GROUP BY ALL
+"""

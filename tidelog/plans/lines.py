@@ -15,6 +15,7 @@ from tidelog.functions.text import field, split_fields
 from tidelog.functions.times import parse_minute_time
 from tidelog.operators.records import tokens
 from tidelog.tables import read_table
+from tidelog.sqltext import bucket_label, fields, minute_time
 
 NAN_LABEL = "NAN"
 
@@ -64,3 +65,20 @@ def stream_visit_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_visit_count_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visit_counts(read_table(spark, tables_dir, "visit_lines"))
+
+
+_WORDS = "(SELECT path, unnest({f}) AS tok FROM word_lines)"
+
+# Expected results as DuckDB SQL over word_lines and visit_lines.
+STREAM_WORD_COUNT_SQL = f"SELECT path, tok AS word, count(*) AS count FROM {_WORDS.format(f=fields('value', ' '))} GROUP BY ALL"
+STREAM_WORD_COUNT_CUMULATIVE_SQL = f"SELECT tok AS word, count(*) AS count FROM {_WORDS.format(f=fields('value', ' '))} GROUP BY ALL"
+STREAM_FIELD_COUNT_SQL = f"SELECT path, tok AS token, count(*) AS count FROM {_WORDS.format(f=fields('value', ','))} GROUP BY ALL"
+STREAM_FIELD_COUNT_CUMULATIVE_SQL = f"SELECT tok AS token, count(*) AS count FROM {_WORDS.format(f=fields('value', ','))} GROUP BY ALL"
+
+_VISIT_BUCKETS = f"""
+WITH s AS (SELECT path, {fields("value", ",")} AS f FROM visit_lines),
+t AS (SELECT path, {minute_time("f[3]", "/")} AS ts FROM s),
+b AS (SELECT path, coalesce({bucket_label("ts", "/")}, 'NAN') AS bucket FROM t)
+"""
+STREAM_VISIT_COUNT_SQL = _VISIT_BUCKETS + "SELECT path, bucket, count(*) AS count FROM b GROUP BY ALL"
+STREAM_VISIT_COUNT_CUMULATIVE_SQL = _VISIT_BUCKETS + "SELECT bucket, count(*) AS count FROM b GROUP BY ALL"

@@ -14,6 +14,7 @@ from tidelog.functions.envelope import unwrap_envelope
 from tidelog.functions.text import field, split_fields, strict_int, text_before
 from tidelog.functions.times import parse_minute_time, utc_date
 from tidelog.tables import read_table
+from tidelog.sqltext import envelope_payload, envelope_status, fields, int32, minute_time
 
 VISITS, ACTIONS, ACCESS = "visits", "actions", "access"
 
@@ -83,3 +84,36 @@ def archive_rows(log: DataFrame) -> DataFrame:
 def topic_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows a first archive run writes: every message, decoded."""
     return archive_rows(topic_log(spark, tables_dir))
+
+
+_STATUS = envelope_status("value")
+_PAYLOAD = envelope_payload("value")
+
+# Expected results as DuckDB SQL over topic_log.
+ENVELOPE_UNWRAP_SQL = f"""
+SELECT topic, partition, "offset", decode(key) AS key_text, {_PAYLOAD} AS payload, {_STATUS} AS status
+FROM topic_log
+"""
+
+_VF = fields("payload", ",")
+_AF = fields("payload", " ")
+ENVELOPE_REJECT_REPORT_SQL = f"""
+WITH m AS (SELECT topic, {_STATUS} AS env, {_PAYLOAD} AS payload FROM topic_log),
+p AS (SELECT topic, env, {_VF} AS vf, {_AF} AS af FROM m),
+s AS (SELECT topic, CASE
+   WHEN env <> 'ok' THEN env
+   WHEN topic = 'visits' THEN CASE WHEN len(vf) <> 7 THEN 'arity'
+        WHEN {minute_time("vf[3]", "/")} IS NULL THEN 'invalid' ELSE 'ok' END
+   WHEN topic = 'actions' THEN CASE WHEN len(vf) <> 3 THEN 'arity'
+        WHEN {minute_time("vf[3]", "-")} IS NULL THEN 'invalid' ELSE 'ok' END
+   WHEN topic = 'access' THEN CASE WHEN len(af) < 6 THEN 'arity'
+        WHEN {int32("split_part(af[6], 'm', 1)")} IS NULL THEN 'invalid' ELSE 'ok' END
+   ELSE 'ok' END AS status FROM p)
+SELECT topic, status, count(*) AS count FROM s GROUP BY topic, status
+"""
+
+TOPIC_ARCHIVE_SQL = """
+SELECT topic, partition, "offset", decode(key) AS key_text, decode(value) AS value_text, timestamp,
+       CAST(timezone('UTC', timestamp) AS DATE) AS day
+FROM topic_log
+"""

@@ -9,6 +9,7 @@ from tidelog.operators.ordering import global_rank
 from tidelog.operators.records import parse_people
 from tidelog.sources.sinks import write_parquet
 from tidelog.tables import read_table
+from tidelog.sqltext import fields, int32, minute_time, utc
 
 
 def people_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,3 +33,11 @@ def run_sorted_people(spark: SparkSession, tables_dir: str, out_path: str) -> di
     people = people_table(spark, tables_dir)
     write_parquet(sort_people(people).orderBy("rank"), out_path)
     return {"rejected": people.where(F.col("status") != "ok").count()}
+
+
+# Expected result as DuckDB SQL over people_lines.
+SORTED_PEOPLE_SQL = f"""
+WITH s AS (SELECT {fields('value', '|')} AS f FROM people_lines),
+t AS (SELECT f[2] || ' ' || f[1] AS name, {int32('f[3]')} AS age FROM s WHERE len(f) >= 3)
+SELECT row_number() OVER (ORDER BY name, age) AS rank, name, age FROM t WHERE age IS NOT NULL
+"""

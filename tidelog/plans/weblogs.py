@@ -15,6 +15,7 @@ from tidelog.operators.fold import pairwise_fold
 from tidelog.operators.records import access_fields, access_status, parse_access_log
 from tidelog.sources.sinks import write_pair_text, write_parquet, write_quarantine
 from tidelog.tables import read_table
+from tidelog.sqltext import fields, int32, minute_time, utc
 
 
 def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,3 +86,35 @@ def run_access_log_load(spark: SparkSession, tables_dir: str, table_path: str,
     parsed = access_log_load(spark, tables_dir)
     write_parquet(parsed, table_path)
     write_quarantine(parsed.where(F.col("status") != "ok"), quarantine_path)
+
+
+_ACCESS = f"""
+WITH s AS (SELECT path, line_no, {fields('value', ' ')} AS f FROM access_lines),
+a AS (SELECT path, line_no, len(f) AS n, f[5] AS url, {int32("split_part(f[6], 'm', 1)")} AS lat FROM s)
+"""
+
+# Expected results as DuckDB SQL over access_lines.
+ACCESS_LOG_LOAD_SQL = _ACCESS + """
+, t AS (SELECT *, CASE WHEN n < 6 THEN 'arity'
+                       WHEN NOT starts_with(url, '/') OR lat IS NULL THEN 'invalid' ELSE 'ok' END AS status FROM a)
+SELECT path, line_no, CASE WHEN status = 'ok' THEN url END AS url,
+       CASE WHEN status = 'ok' THEN lat END AS latency_ms, status FROM t
+"""
+
+URL_LATENCY_SQL = _ACCESS + """
+SELECT url, CAST(sum(lat) AS BIGINT) // count(*) AS mean_latency FROM a
+WHERE n >= 6 AND lat IS NOT NULL GROUP BY url
+"""
+
+URL_HIT_COUNT_SQL = _ACCESS + """
+SELECT url, count(*) AS hits FROM a WHERE n >= 6 AND starts_with(url, '/') GROUP BY url
+"""
+
+URL_LATENCY_PAIRWISE_SQL = _ACCESS + """
+, v AS (SELECT * FROM a WHERE n >= 6 AND starts_with(url, '/') AND lat IS NOT NULL)
+SELECT url, list_reduce(list(CAST(lat AS BIGINT) ORDER BY path, line_no),
+                        lambda r, x: CAST(trunc((r + x) / 2) AS BIGINT)) AS latency
+FROM v GROUP BY url
+UNION ALL
+SELECT 'NAN', 1 WHERE EXISTS (SELECT 1 FROM a WHERE NOT (n >= 6 AND starts_with(url, '/') AND lat IS NOT NULL))
+"""
