@@ -1,0 +1,21 @@
+"""Joins to dimension tables.
+
+A static dimension is broadcast only after its row count was checked against
+a limit; beyond the limit the join stays a shuffle join, where adaptive
+execution splits skewed partitions in batch queries.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left",
+                   max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join ``facts`` to a static ``dimension`` on ``key``. Counting stops
+    early: only up to ``max_broadcast_rows`` + 1 rows are taken."""
+    small = dimension.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+    return facts.join(F.broadcast(dimension) if small else dimension, key, how)

@@ -139,7 +139,7 @@ WITH m AS (SELECT partition, "offset", timestamp, {envelope_status("value")} AS
 p AS (SELECT *, {fields("payload", ",")} AS f FROM m),
 a AS (SELECT *, CASE WHEN env = 'ok' AND len(f) = 3 THEN {minute_time("f[3]", "-")} END AS ts FROM p),
 good AS (SELECT partition, "offset", timestamp, f[1] AS user_id, ts FROM a WHERE ts IS NOT NULL),
-city AS (SELECT row_key AS user_id, arg_max(value, version) AS city FROM cells
+city AS (SELECT row_key AS user_id, arg_max_null(value, version) AS city FROM cells
          WHERE family = 'info' AND qualifier = 'city' GROUP BY row_key),
 e AS (SELECT g.*, c.city, {bucket_label("g.ts", "-")} AS bucket FROM good g LEFT JOIN city c USING (user_id))
 """

@@ -74,7 +74,7 @@ def write_store(content: DataFrame, path: str) -> None:
 
 
 _LATEST = """
-SELECT row_key, family, qualifier, arg_max(value, version) AS value, max(version) AS version
+SELECT row_key, family, qualifier, arg_max_null(value, version) AS value, max(version) AS version
 FROM {src} GROUP BY row_key, family, qualifier
 """
 
@@ -92,12 +92,12 @@ WHERE NOT EXISTS (SELECT 1 FROM cell_changes d WHERE d.op = 'delete' AND d.row_k
 CELL_APPLY_CHANGES_SQL = """
 WITH u AS (SELECT row_key, family, qualifier, value, version, 'put' AS op FROM cells
            UNION ALL SELECT row_key, family, qualifier, value, version, op FROM cell_changes),
-w AS (SELECT row_key, family, qualifier, arg_max(value, version) AS value, arg_max(op, version) AS op,
+w AS (SELECT row_key, family, qualifier, arg_max_null(value, version) AS value, arg_max_null(op, version) AS op,
              max(version) AS version FROM u GROUP BY row_key, family, qualifier)
 SELECT row_key, family, qualifier, value, version FROM w WHERE op = 'put'
 """
 
-_CITY = """(SELECT row_key, arg_max(value, version) AS value FROM cells
+_CITY = """(SELECT row_key, arg_max_null(value, version) AS value FROM cells
             WHERE family = 'info' AND qualifier = 'city' GROUP BY row_key)"""
 
 CELL_LOOKUP_SQL = f"""
