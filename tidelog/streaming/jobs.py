@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidelog.functions.times import batch_floor
+from tidelog.functions.times import batch_floor, floor_minutes
 from tidelog.operators import keyed
 from tidelog.operators.relational import join_dimension
 from tidelog.plans import city, latency, lines, visits
@@ -88,17 +88,27 @@ def visit_count_topic_running(messages: DataFrame, sink_dir: str, checkpoint_dir
 
 
 def visit_count_watermarked(messages: DataFrame, sink_dir: str, checkpoint_dir: str,
-                            delay: str = "10 minutes", **opts) -> StreamingQuery:
-    """Running counts per five-minute bucket; rows later than the watermark
-    are dropped by the stateful aggregation."""
+                            delay_minutes: int = visits.WATERMARK_DELAY_MINUTES,
+                            **opts) -> StreamingQuery:
+    """Running counts of good visit messages that drop messages later than
+    the watermark. Spark treats an event time at or below its watermark as
+    late; a delay of one extra millisecond makes that "earlier than latest
+    event time minus the delay". State is kept per event time (minutes), so
+    state at or below the watermark is evicted; buckets are summed on read
+    (see :func:`read_watermarked_counts`)."""
     good = visits.parsed_visits(messages.where(F.col("topic") == visits.VISITS)).where(
         F.col("status") == "ok")
-    counts = (good.withWatermark("visit_time", delay)
-              .groupBy(F.window("visit_time", "5 minutes").start.alias("bucket_start"))
-              .agg(F.count(F.lit(1)).alias("count")))
+    counts = (good.withWatermark("visit_time", f"{delay_minutes} minutes 1 millisecond")
+              .groupBy("visit_time").agg(F.count(F.lit(1)).alias("count")))
     return start_running_aggregate(counts, sink_dir, checkpoint_dir, **opts)
 
 
+def read_watermarked_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
+    minutes = read_running(spark, sink_dir, ["visit_time"])
+    return minutes.groupBy(floor_minutes(F.col("visit_time"), 5).alias("bucket_start")).agg(
+        F.sum("count").alias("count"))
+
+
 def url_latency_topic(messages: DataFrame, sink_dir: str, checkpoint_dir: str,
                       rejects_dir: str, **opts) -> StreamingQuery:
     """Per micro-batch mean latency per URL; rejected messages are counted
@@ -217,6 +227,7 @@ def resumable_consumer(spark: SparkSession, messages: DataFrame, log: DataFrame,
 __all__ = [
     "apply_cell_changes", "city_activity_running", "city_activity_store", "ledger_rows",
     "read_cell_store", "read_city_running", "read_city_store", "read_url_latency_running",
+    "read_watermarked_counts",
     "resumable_consumer", "url_latency_running", "url_latency_topic", "visit_count_per_batch",
     "visit_count_running", "visit_count_topic", "visit_count_topic_running", "visit_count_watermarked",
     "word_count_per_batch", "word_count_running",
