@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.tables import envelope, lines, message, write
 from tidelog.functions.text import split_fields, strict_int
-from tidelog.functions.times import parse_minute_time
+from tidelog.functions.times import with_minute_time
 from tidelog.plans import city, consumers, hr, keyed_store, messages, people, visits, weblogs
 
 UTC = dt.timezone.utc
@@ -35,8 +35,8 @@ def test_minute_times(spark):
     texts = ["2018/5/4 19:04", "2026/03/02 09:05", "2026/13/1 1:00", "2026/2/30 1:00",
              "2026/3/2 9:05:00", "26/3/2 9:05", "2026-3-2 9:05", "", "2026/3/2 24:00"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    t = parse_minute_time(F.col("t"), "/")
-    got = [tuple(r) for r in df.select(t.bucket_label("/"), t.ts).collect()]
+    parsed = with_minute_time(df, F.col("t"), "/", "ts", bucket_label="label")
+    got = [tuple(r) for r in parsed.select("label", "ts").collect()]
     assert got[0] == ("2018/05/04 19:00", dt.datetime(2018, 5, 4, 19, 4))
     assert got[1][0] == "2026/03/02 9:05"
     assert all(r == (None, None) for r in got[2:])

@@ -3,21 +3,17 @@ so they stay inside whole-stage code generation."""
 
 from tidelog.functions.envelope import unwrap_envelope
 from tidelog.functions.text import field, split_fields, strict_int, text_before
-from tidelog.functions.times import (
-    MinuteTime,
-    batch_floor,
-    parse_minute_time,
-    utc_date,
-)
+from tidelog.functions.times import batch_floor, floor_minutes, minute_shape, utc_date, with_minute_time
 
 __all__ = [
-    "MinuteTime",
     "batch_floor",
     "field",
-    "parse_minute_time",
+    "floor_minutes",
+    "minute_shape",
     "split_fields",
     "strict_int",
     "text_before",
     "unwrap_envelope",
     "utc_date",
+    "with_minute_time",
 ]

@@ -26,11 +26,9 @@ def split_fields(line: Column | str, delimiter: str) -> Column:
     trailing empty fields dropped."""
     line = F.col(line) if isinstance(line, str) else line
     quoted = _quoted(delimiter)
-    stripped = F.regexp_replace(line, f"(?:{quoted})+$", "")
-    only_delimiters = (F.length(line) > 0) & (F.length(stripped) == 0)
-    return F.when(line.isNull(), F.lit(None)).when(
-        only_delimiters, F.array().cast("array<string>")
-    ).otherwise(F.split(stripped, quoted))
+    return (F.when(line.isNull(), F.lit(None))
+            .when(line.rlike(f"^(?:{quoted})+$"), F.array().cast("array<string>"))
+            .otherwise(F.split(F.regexp_replace(line, f"(?:{quoted})+$", ""), quoted)))
 
 
 def field(fields: Column, index: int) -> Column:

@@ -5,53 +5,47 @@ Event times arrive as ``yyyy/M/d H:mm`` (visits) or ``yyyy-M-d H:mm``
 minute, no seconds. A time is valid only if it names a real date and time,
 read as UTC. Buckets are five minutes counted from midnight. Labels are built
 from the parsed parts, so they do not depend on the session time zone.
+
+The parsed parts are added as a column of their own before anything reads
+them, so the text is matched and split once per row.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
+BUCKET_MINUTES = 5
 
 
-@dataclass(frozen=True)
-class MinuteTime:
-    """A parsed minute time: ``ts`` is null unless the text is valid."""
-
-    ts: Column
-    bucket_start: Column
-    parts: Column
-
-    def bucket_label(self, date_sep: str) -> Column:
-        """Bucket as ``yyyy{sep}MM{sep}dd H:mm`` with the hour not padded;
-        null for an invalid time."""
-        p = self.parts
-        fmt = f"%04d{date_sep}%02d{date_sep}%02d %d:%02d"
-        label = F.format_string(fmt, p[0], p[1], p[2], p[3], p[4] - p[4] % 5)
-        return F.when(self.ts.isNotNull(), label)
-
-
-def parse_minute_time(text: Column, date_sep: str, bucket_minutes: int = 5) -> MinuteTime:
-    """Parse ``yyyy{sep}M{sep}d H:mm`` text as a UTC timestamp."""
+def minute_shape(date_sep: str) -> str:
+    """Regular expression of the accepted minute-time text."""
     sep = "/" if date_sep == "/" else "-"
-    shape = rf"^[0-9]{{4}}{sep}[0-9]{{1,2}}{sep}[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{1,2}}$"
-    parts = F.when(
-        text.rlike(shape),
-        F.transform(F.split(text, rf"[{sep} :]"), lambda s: s.cast("int")),
-    )
-    utc = F.lit("UTC")
-    ts = F.try_make_timestamp(parts[0], parts[1], parts[2], parts[3], parts[4],
-                              F.lit(0), utc)
-    start_minute = parts[4] - parts[4] % bucket_minutes
-    bucket_start = F.when(
-        ts.isNotNull(),
-        F.try_make_timestamp(parts[0], parts[1], parts[2], parts[3], start_minute,
-                             F.lit(0), utc),
-    )
-    return MinuteTime(ts=ts, bucket_start=bucket_start, parts=parts)
+    return rf"^[0-9]{{4}}{sep}[0-9]{{1,2}}{sep}[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{1,2}}$"
+
+
+def with_minute_time(df: DataFrame, text: Column, date_sep: str | None, ts: str,
+                     bucket_start: str | None = None, bucket_label: str | None = None,
+                     shape_ok: Column | None = None) -> DataFrame:
+    """Add ``ts`` (UTC timestamp of the text, null unless valid) and
+    optionally ``bucket_start`` and ``bucket_label`` (``yyyy{sep}MM{sep}dd
+    H:mm``, hour not padded). ``shape_ok`` replaces the shape test when the
+    accepted separator depends on the row."""
+    ok = shape_ok if shape_ok is not None else text.rlike(minute_shape(date_sep))
+    staged = df.withColumn("_mt_parts", F.when(
+        ok, F.transform(F.split(text, "[/: -]"), lambda s: s.cast("int"))))
+    p = F.col("_mt_parts")
+    staged = staged.withColumn(ts, F.try_make_timestamp(p[0], p[1], p[2], p[3], p[4], F.lit(0),
+                                                        F.lit("UTC")))
+    if bucket_start:
+        staged = staged.withColumn(bucket_start, floor_minutes(F.col(ts), BUCKET_MINUTES))
+    if bucket_label:
+        sep = date_sep or "/"
+        fmt = f"%04d{sep}%02d{sep}%02d %d:%02d"
+        label = F.format_string(fmt, p[0], p[1], p[2], p[3], p[4] - p[4] % BUCKET_MINUTES)
+        staged = staged.withColumn(bucket_label, F.when(F.col(ts).isNotNull(), label))
+    return staged.drop("_mt_parts")
 
 
 def batch_floor(ts: Column, seconds: int) -> Column:

@@ -123,34 +123,30 @@ def merged_ranges(ledger: DataFrame) -> DataFrame:
 def ledger_audit(ledger: DataFrame, log: DataFrame) -> DataFrame:
     """Per (group_id, topic, partition) with entries: entries, repeated
     (rows minus distinct rows), open_entries (no until_offset) and uncovered
-    (messages below the resume point inside no entry's range)."""
+    (messages below the resume point inside no entry's range).
+
+    With C(x) the number of messages below offset x and the entry ranges
+    merged into disjoint [lo, hi) clipped to the resume point ``next``,
+    uncovered = C(next) - sum of (C(hi) - C(lo)). All points are counted in
+    one pass and summed with their sign."""
     stats = ledger.groupBy(*GROUP_KEY).agg(
         F.count(F.lit(1)).alias("entries"),
-        F.sum(F.when(F.col("until_offset").isNull(), 1).otherwise(0)).cast("long").alias("open_entries"))
+        F.count(F.when(F.col("until_offset").isNull(), 1)).alias("open_entries"))
     distinct_rows = ledger.distinct().groupBy(*GROUP_KEY).agg(F.count(F.lit(1)).alias("_distinct"))
     positions = stored_position(ledger).groupBy(*GROUP_KEY).agg(F.max("position").alias("next_offset"))
-    # Covered ranges clipped to the resume point; messages inside them count once.
     ranges = merged_ranges(ledger).join(positions, GROUP_KEY).select(
         *GROUP_KEY, "lo", F.least("hi", "next_offset").alias("hi")).where(F.col("hi") > F.col("lo"))
-    points = (ranges.select(*PARTITION_KEY, F.col("lo").alias("point"))
-              .unionByName(ranges.select(*PARTITION_KEY, F.col("hi").alias("point")))
-              .unionByName(positions.select(*PARTITION_KEY, F.col("next_offset").alias("point"))))
-    below = count_below(log, points.distinct())
-    lo_count = below.select(*PARTITION_KEY, F.col("point").alias("lo"), F.col("below").alias("_lo_below"))
-    hi_count = below.select(*PARTITION_KEY, F.col("point").alias("hi"), F.col("below").alias("_hi_below"))
-    covered = (ranges.join(lo_count, PARTITION_KEY + ["lo"]).join(hi_count, PARTITION_KEY + ["hi"])
-               .groupBy(*GROUP_KEY).agg(F.sum(F.col("_hi_below") - F.col("_lo_below")).alias("_covered")))
-    total_below = positions.join(
-        below.select(*PARTITION_KEY, F.col("point").alias("next_offset"), F.col("below").alias("_all")),
-        PARTITION_KEY + ["next_offset"], "left")
+    signed = (positions.select(*GROUP_KEY, F.col("next_offset").alias("point"), F.lit(1).alias("sign"))
+              .unionByName(ranges.select(*GROUP_KEY, F.col("hi").alias("point"), F.lit(-1).alias("sign")))
+              .unionByName(ranges.select(*GROUP_KEY, F.col("lo").alias("point"), F.lit(1).alias("sign"))))
+    below = count_below(log, signed.select(*PARTITION_KEY, "point").distinct())
+    uncovered = signed.join(below, PARTITION_KEY + ["point"]).groupBy(*GROUP_KEY).agg(
+        F.sum(F.col("sign") * F.col("below")).cast("long").alias("uncovered"))
     return (stats.join(distinct_rows, GROUP_KEY)
-            .join(total_below, GROUP_KEY, "left")
-            .join(covered, GROUP_KEY, "left")
+            .join(uncovered, GROUP_KEY, "left")
             .select(*GROUP_KEY, "entries",
                     (F.col("entries") - F.col("_distinct")).alias("repeated"),
-                    "open_entries",
-                    (F.coalesce("_all", F.lit(0)) - F.coalesce("_covered", F.lit(0))).cast("long")
-                    .alias("uncovered")))
+                    "open_entries", F.coalesce("uncovered", F.lit(0).cast("long")).alias("uncovered")))
 
 
 def ledger_from_batches(log: DataFrame, group_id: str, topic: str, batch_seconds: int) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.functions.text import field, split_fields, strict_int, text_before
-from tidelog.functions.times import parse_minute_time
+from tidelog.functions.times import with_minute_time
 
 STAFF_FIELDS = ("Eno", "Ename", "Esex", "Dno")
 DEPT_FIELDS = ("Dno", "Dname", "Daddr")
@@ -106,13 +106,9 @@ def parse_visit_record(df: DataFrame, value: str = "value") -> DataFrame:
     """Seven comma fields, field 2 a time ``yyyy/M/d H:mm``. Adds every
     visit field (null unless 'ok'), ``bucket_start``, ``bucket`` (label
     ``yyyy/MM/dd H:mm``) and ``status``."""
-    staged = with_fields(df, ",", value=value)
-    t = parse_minute_time(field(F.col("fields"), 2), "/")
-    staged = (staged
-              .withColumn("_n", F.size("fields"))
-              .withColumn("_ts", t.ts)
-              .withColumn("_bucket_start", t.bucket_start)
-              .withColumn("_bucket", t.bucket_label("/")))
+    staged = with_fields(df, ",", value=value).withColumn("_n", F.size("fields"))
+    staged = with_minute_time(staged, field(F.col("fields"), 2), "/", "_ts",
+                              bucket_start="_bucket_start", bucket_label="_bucket")
     status = (F.when(F.col("_n").isNull() | (F.col("_n") != 7), F.lit("arity"))
               .when(F.col("_ts").isNull(), F.lit("invalid"))
               .otherwise(F.lit("ok")))
@@ -132,13 +128,9 @@ def parse_action_record(df: DataFrame, value: str = "payload") -> DataFrame:
     """Three comma fields user_id,action,time with time ``yyyy-M-d H:mm``.
     Adds user_id, action, action_time, bucket_start, bucket (label
     ``yyyy-MM-dd H:mm``) and ``status`` ('arity', 'invalid' or 'ok')."""
-    staged = with_fields(df, ",", value=value)
-    t = parse_minute_time(field(F.col("fields"), 2), "-")
-    staged = (staged
-              .withColumn("_n", F.size("fields"))
-              .withColumn("_ts", t.ts)
-              .withColumn("_bucket_start", t.bucket_start)
-              .withColumn("_bucket", t.bucket_label("-")))
+    staged = with_fields(df, ",", value=value).withColumn("_n", F.size("fields"))
+    staged = with_minute_time(staged, field(F.col("fields"), 2), "-", "_ts",
+                              bucket_start="_bucket_start", bucket_label="_bucket")
     status = (F.when(F.col("_n").isNull() | (F.col("_n") != 3), F.lit("arity"))
               .when(F.col("_ts").isNull(), F.lit("invalid"))
               .otherwise(F.lit("ok")))

@@ -36,8 +36,16 @@ def parsed_actions(log: DataFrame) -> DataFrame:
                            .otherwise(F.col("status")))
 
 
-def good_actions(log: DataFrame) -> DataFrame:
-    return parsed_actions(log).where(F.col("status") == "ok")
+def actions_per_user(log: DataFrame, by: list | None = None) -> DataFrame:
+    """Good actions counted per (by..., bucket, bucket_start, user_id).
+
+    Rejects carry null fields and fall into one group per map task, which is
+    dropped after the aggregate. Filtering on the parse outcome before the
+    aggregate would let the optimizer copy the whole parse into the filter."""
+    msgs = parsed_actions(log)
+    ok = F.col("status") == "ok"
+    return (msgs.groupBy(*(by or []), "bucket", "bucket_start", "user_id")
+            .agg(F.count(F.when(ok, 1)).alias("_n")).where(F.col("_n") > 0))
 
 
 def row_key(bucket: str = "bucket", city: str = "city"):
@@ -45,26 +53,25 @@ def row_key(bucket: str = "bucket", city: str = "city"):
     return F.concat_ws(" ", F.col(bucket), F.coalesce(F.col(city), F.lit("null")))
 
 
-def counts_with_city(actions: DataFrame, dimension: DataFrame, by: list[str]) -> DataFrame:
-    """Actions per (by..., bucket, city): counted per user first, then the
-    per-user counts are enriched with the city and summed."""
-    per_user = actions.groupBy(*by, "bucket", "user_id").agg(F.count(F.lit(1)).alias("_n"))
+def counts_with_city(per_user: DataFrame, dimension: DataFrame, by: list[str]) -> DataFrame:
+    """Actions per (by..., bucket, city): the per-user counts are enriched
+    with the city and summed."""
     enriched = per_user.join(dimension, "user_id", "left")
     return (enriched.groupBy(*by, "bucket", "city").agg(F.sum("_n").cast("long").alias("count"))
             .withColumn("row_key", row_key()))
 
 
-def batch_city_counts(actions: DataFrame, dimension: DataFrame,
+def batch_city_counts(log: DataFrame, dimension: DataFrame,
                       batch_seconds: int = BATCH_SECONDS) -> DataFrame:
-    staged = actions.withColumn("batch_start", batch_floor(F.col("timestamp"), batch_seconds))
-    return counts_with_city(staged, dimension, ["batch_start"]).select(
+    per_user = actions_per_user(log, [batch_floor(F.col("timestamp"), batch_seconds).alias("batch_start")])
+    return counts_with_city(per_user, dimension, ["batch_start"]).select(
         "batch_start", "row_key", "bucket", "city", "count")
 
 
 def _inputs(spark, tables_dir):
-    actions = good_actions(topic_log(spark, tables_dir, ACTIONS))
+    log = topic_log(spark, tables_dir, ACTIONS)
     dimension = city_dimension(read_table(spark, tables_dir, "cells"))
-    return actions, dimension
+    return log, dimension
 
 
 def action_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,13 +85,14 @@ def city_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def city_activity_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return counts_with_city(*_inputs(spark, tables_dir), by=[]).select(
+    log, dimension = _inputs(spark, tables_dir)
+    return counts_with_city(actions_per_user(log), dimension, by=[]).select(
         "row_key", "bucket", "city", "count")
 
 
 def city_activity_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    actions, dimension = _inputs(spark, tables_dir)
-    pairs = actions.select("bucket", "user_id").distinct()
+    log, dimension = _inputs(spark, tables_dir)
+    pairs = actions_per_user(log).select("bucket", "user_id")
     enriched = pairs.join(dimension, "user_id", "left")
     return (enriched.groupBy("bucket", "city").agg(F.count(F.lit(1)).alias("users"))
             .withColumn("row_key", row_key()).select("row_key", "bucket", "city", "users"))
@@ -111,28 +119,26 @@ def count_cells(counts: DataFrame, version: str | None = None) -> DataFrame:
 
 def city_activity_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actions per bucket and the city the user had when the message arrived:
-    newest info:city version not above the message time in milliseconds."""
-    actions = good_actions(topic_log(spark, tables_dir, ACTIONS)).select(
-        "user_id", "bucket_start", F.unix_millis("timestamp").alias("msg_ms"))
+    newest info:city version not above the message time in milliseconds.
+    Actions are first counted per (user, bucket, arrival millisecond)."""
+    log = topic_log(spark, tables_dir, ACTIONS)
+    actions = actions_per_user(log, [F.unix_millis("timestamp").alias("msg_ms")])
     cells = read_table(spark, tables_dir, "cells").where(
         (F.col("family") == CITY_FAMILY) & (F.col("qualifier") == CITY_QUALIFIER))
     located = asof_lookup(actions, cells, key="user_id", fact_ms="msg_ms",
                           version_key="row_key", version_ms="version", value="value", result="city")
-    return located.groupBy("bucket_start", "city").agg(F.count(F.lit(1)).alias("count"))
+    return located.groupBy("bucket_start", "city").agg(F.sum("_n").cast("long").alias("count"))
 
 
 def approx_city_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct users per bucket and city, from mergeable sketches
-    combined per map task before the final shuffle."""
-    actions, dimension = _inputs(spark, tables_dir)
-    # (bucket, user) pairs are reduced in each map task before the join, so a
-    # hot user reaches the join once per bucket.
-    pairs = actions.select("bucket_start", "user_id").distinct()
-    enriched = pairs.join(dimension, "user_id", "left")
+    """Estimated distinct users per bucket and city, from mergeable sketches.
+    (bucket, user) pairs are reduced in each map task before the join, so a
+    hot user reaches the join once per bucket."""
+    log, dimension = _inputs(spark, tables_dir)
+    enriched = actions_per_user(log).join(dimension, "user_id", "left")
     return enriched.groupBy("bucket_start", "city").agg(
         F.approx_count_distinct("user_id", APPROX_RSD).cast("double").alias("users"))
 
-
 _ACTIONS = f"""
 WITH m AS (SELECT partition, "offset", timestamp, {envelope_status("value")} AS env,
                   {envelope_payload("value")} AS payload FROM topic_log WHERE topic = 'actions'),

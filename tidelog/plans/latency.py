@@ -27,16 +27,20 @@ def parsed_access(log: DataFrame) -> DataFrame:
 
 
 def latency_by(msgs: DataFrame, by: list) -> DataFrame:
-    good = msgs.where("good")
-    return good.groupBy(*by, F.col("url_text").alias("url")).agg(
-        F.sum(F.col("latency").cast("long")).alias("_sum"), F.count(F.lit(1)).alias("messages")
-    ).withColumn("mean_latency", F.expr("_sum div messages")).drop("_sum")
+    """Sum div count of good latencies per (by..., url). Rejects are counted
+    out inside the aggregate and empty groups dropped after it, so the
+    envelope parsing is never copied into a pushed-down filter."""
+    good = F.col("good")
+    sums = msgs.groupBy(*by, F.col("url_text").alias("url")).agg(
+        F.sum(F.when(good, F.col("latency").cast("long"))).alias("_sum"),
+        F.count(F.when(good, 1)).alias("messages"))
+    return (sums.where(F.col("messages") > 0)
+            .withColumn("mean_latency", F.expr("_sum div messages")).drop("_sum"))
 
 
 def rejects_per_batch(msgs: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
-    return msgs.where(~F.col("good")).groupBy(
-        batch_floor(F.col("timestamp"), batch_seconds).alias("batch_start")).agg(
-        F.count(F.lit(1)).alias("rejected"))
+    return msgs.groupBy(batch_floor(F.col("timestamp"), batch_seconds).alias("batch_start")).agg(
+        F.count(F.when(~F.col("good"), 1)).alias("rejected"))
 
 
 def _access(spark, tables_dir):
@@ -54,8 +58,9 @@ def topic_url_latency_cumulative(spark: SparkSession, tables_dir: str) -> DataFr
 
 def topic_url_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     batch = batch_floor(F.col("timestamp"), BATCH_SECONDS).alias("batch_start")
-    good = _access(spark, tables_dir).where("good")
-    return good.groupBy(batch, F.col("url_text").alias("url")).agg(F.count(F.lit(1)).alias("hits"))
+    hits = _access(spark, tables_dir).groupBy(batch, F.col("url_text").alias("url")).agg(
+        F.count(F.when(F.col("good"), 1)).alias("hits"))
+    return hits.where(F.col("hits") > 0)
 
 
 _ACCESS_MSGS = f"""

@@ -8,11 +8,11 @@ produce them incrementally.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.text import field, split_fields
-from tidelog.functions.times import parse_minute_time
+from tidelog.functions.times import with_minute_time
 from tidelog.operators.records import tokens
 from tidelog.tables import read_table
 from tidelog.sqltext import bucket_label, fields, minute_time
@@ -27,16 +27,17 @@ def word_counts(lines: DataFrame, delimiter: str = " ", token: str = "word",
     return toks.groupBy(*by, token).agg(F.count(F.lit(1)).alias("count"))
 
 
-def visit_bucket(value: Column) -> Column:
-    """Bucket label 'yyyy/MM/dd H:mm' of a received visit line (time in
-    field 2, field count not checked), or 'NAN'."""
-    t = parse_minute_time(field(split_fields(value, ","), 2), "/")
-    return F.coalesce(t.bucket_label("/"), F.lit(NAN_LABEL))
+def with_visit_bucket(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``bucket``: the label 'yyyy/MM/dd H:mm' of a received visit line
+    (time in field 2, field count not checked), or 'NAN'."""
+    staged = lines.withColumn("_fields", split_fields(F.col(value), ","))
+    staged = with_minute_time(staged, field(F.col("_fields"), 2), "/", "_ts", bucket_label="_label")
+    return staged.withColumn("bucket", F.coalesce("_label", F.lit(NAN_LABEL))).drop(
+        "_fields", "_ts", "_label")
 
 
 def visit_counts(lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    return lines.groupBy(*by, visit_bucket(F.col("value")).alias("bucket")).agg(
-        F.count(F.lit(1)).alias("count"))
+    return with_visit_bucket(lines).groupBy(*by, "bucket").agg(F.count(F.lit(1)).alias("count"))
 
 
 def _words(spark, tables_dir):

@@ -2,17 +2,17 @@
 
 Shared by every topic job: a message is unwrapped (see
 ``tidelog.functions.envelope``), then its payload line is parsed by the
-topic's record format. ``message_status`` combines both outcomes.
+topic's record format. ``with_message_status`` combines both outcomes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.envelope import unwrap_envelope
 from tidelog.functions.text import field, split_fields, strict_int, text_before
-from tidelog.functions.times import parse_minute_time, utc_date
+from tidelog.functions.times import minute_shape, utc_date, with_minute_time
 from tidelog.tables import read_table
 from tidelog.sqltext import envelope_payload, envelope_status, fields, int32, minute_time
 
@@ -29,34 +29,31 @@ def unwrapped(log: DataFrame) -> DataFrame:
     return unwrap_envelope(log)
 
 
-def visit_payload_status(payload: Column) -> Column:
-    fields = split_fields(payload, ",")
-    t = parse_minute_time(field(fields, 2), "/")
-    return (F.when(F.size(fields) != 7, F.lit("arity"))
-            .when(t.ts.isNull(), F.lit("invalid")).otherwise(F.lit("ok")))
-
-
-def action_payload_status(payload: Column) -> Column:
-    fields = split_fields(payload, ",")
-    t = parse_minute_time(field(fields, 2), "-")
-    return (F.when(F.size(fields) != 3, F.lit("arity"))
-            .when(t.ts.isNull(), F.lit("invalid")).otherwise(F.lit("ok")))
-
-
-def access_payload_status(payload: Column) -> Column:
-    fields = split_fields(payload, " ")
-    latency = strict_int(text_before(field(fields, 5), "m"))
-    return (F.when(F.size(fields) < 6, F.lit("arity"))
-            .when(latency.isNull(), F.lit("invalid")).otherwise(F.lit("ok")))
-
-
-def message_status(topic: Column, envelope_status: Column, payload: Column) -> Column:
-    """Envelope outcome, else the payload outcome for the message's topic."""
-    return (F.when(envelope_status != "ok", envelope_status)
-            .when(topic == VISITS, visit_payload_status(payload))
-            .when(topic == ACTIONS, action_payload_status(payload))
-            .when(topic == ACCESS, access_payload_status(payload))
-            .otherwise(F.lit("ok")))
+def with_message_status(msgs: DataFrame) -> DataFrame:
+    """Add ``status``: the envelope outcome, else the payload outcome for the
+    message's topic -- 'arity' for a wrong field count (visits exactly 7
+    comma fields, actions exactly 3, access at least 6 space fields),
+    'invalid' for a bad time (visits 'yyyy/M/d H:mm', actions
+    'yyyy-M-d H:mm') or a non-integer access latency, else 'ok'."""
+    topic = F.col("topic")
+    staged = msgs.withColumn("_fields", F.when(topic == ACCESS, split_fields(F.col("payload"), " "))
+                             .otherwise(split_fields(F.col("payload"), ",")))
+    time_text = field(F.col("_fields"), 2)
+    shape_ok = (F.when(topic == VISITS, time_text.rlike(minute_shape("/")))
+                .when(topic == ACTIONS, time_text.rlike(minute_shape("-"))))
+    staged = with_minute_time(staged, time_text, None, "_ts", shape_ok=shape_ok)
+    n = F.size("_fields")
+    latency = strict_int(text_before(field(F.col("_fields"), 5), "m"))
+    payload_status = (
+        F.when(topic == VISITS, F.when(n != 7, "arity").when(F.col("_ts").isNull(), "invalid")
+               .otherwise("ok"))
+        .when(topic == ACTIONS, F.when(n != 3, "arity").when(F.col("_ts").isNull(), "invalid")
+              .otherwise("ok"))
+        .when(topic == ACCESS, F.when(n < 6, "arity").when(latency.isNull(), "invalid")
+              .otherwise("ok"))
+        .otherwise(F.lit("ok")))
+    status = F.when(F.col("envelope_status") != "ok", F.col("envelope_status")).otherwise(payload_status)
+    return staged.withColumn("status", status).drop("_fields", "_ts")
 
 
 def envelope_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,9 +65,8 @@ def envelope_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def envelope_reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per topic and parse outcome."""
-    msgs = unwrapped(topic_log(spark, tables_dir))
-    status = message_status(F.col("topic"), F.col("envelope_status"), F.col("payload"))
-    return msgs.groupBy("topic", status.alias("status")).agg(F.count(F.lit(1)).alias("count"))
+    msgs = with_message_status(unwrapped(topic_log(spark, tables_dir)))
+    return msgs.groupBy("topic", "status").agg(F.count(F.lit(1)).alias("count"))
 
 
 def archive_rows(log: DataFrame) -> DataFrame:

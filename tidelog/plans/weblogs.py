@@ -25,16 +25,19 @@ def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mean_latency(lines: DataFrame) -> DataFrame:
     """(url, mean_latency): 64-bit sum div count over lines with 6+ fields
     and an integer latency; the URL is field 4 as written."""
-    usable = access_fields(lines).where((F.col("n_fields") >= 6) & F.col("latency").isNotNull())
-    sums = usable.groupBy(F.col("url_text").alias("url")).agg(
-        F.sum(F.col("latency").cast("long")).alias("_sum"), F.count(F.lit(1)).alias("_n"))
-    return sums.select("url", F.expr("_sum div _n").alias("mean_latency"))
+    usable = (F.col("n_fields") >= 6) & F.col("latency").isNotNull()
+    sums = access_fields(lines).groupBy(F.col("url_text").alias("url")).agg(
+        F.sum(F.when(usable, F.col("latency").cast("long"))).alias("_sum"),
+        F.count(F.when(usable, 1)).alias("_n"))
+    return sums.where(F.col("_n") > 0).select("url", F.expr("_sum div _n").alias("mean_latency"))
 
 
 def hit_count(lines: DataFrame) -> DataFrame:
     """(url, hits) over lines with 6+ fields and a URL starting with '/'."""
-    hits = access_fields(lines).where((F.col("n_fields") >= 6) & F.col("url_text").startswith("/"))
-    return hits.groupBy(F.col("url_text").alias("url")).agg(F.count(F.lit(1)).alias("hits"))
+    hit = (F.col("n_fields") >= 6) & F.col("url_text").startswith("/")
+    hits = access_fields(lines).groupBy(F.col("url_text").alias("url")).agg(
+        F.count(F.when(hit, 1)).alias("hits"))
+    return hits.where(F.col("hits") > 0)
 
 
 def pairwise_latency(lines: DataFrame) -> DataFrame:

@@ -96,10 +96,10 @@ def visit_count_watermarked(messages: DataFrame, sink_dir: str, checkpoint_dir:
     event time minus the delay". State is kept per event time (minutes), so
     state at or below the watermark is evicted; buckets are summed on read
     (see :func:`read_watermarked_counts`)."""
-    good = visits.parsed_visits(messages.where(F.col("topic") == visits.VISITS)).where(
-        F.col("status") == "ok")
-    counts = (good.withWatermark("visit_time", f"{delay_minutes} minutes 1 millisecond")
-              .groupBy("visit_time").agg(F.count(F.lit(1)).alias("count")))
+    parsed = visits.parsed_visits(messages.where(F.col("topic") == visits.VISITS))
+    counts = (parsed.withWatermark("visit_time", f"{delay_minutes} minutes 1 millisecond")
+              .groupBy("visit_time").agg(F.count(F.when(F.col("status") == "ok", 1)).alias("count"))
+              .where(F.col("count") > 0))
     return start_running_aggregate(counts, sink_dir, checkpoint_dir, **opts)
 
 
@@ -125,9 +125,11 @@ def url_latency_topic(messages: DataFrame, sink_dir: str, checkpoint_dir: str,
 def url_latency_running(messages: DataFrame, sink_dir: str, checkpoint_dir: str,
                         **opts) -> StreamingQuery:
     """Running sums and counts per URL in checkpointed state."""
-    parsed = latency.parsed_access(messages.where(F.col("topic") == latency.ACCESS)).where("good")
+    parsed = latency.parsed_access(messages.where(F.col("topic") == latency.ACCESS))
+    good = F.col("good")
     sums = parsed.groupBy(F.col("url_text").alias("url")).agg(
-        F.sum(F.col("latency").cast("long")).alias("total"), F.count(F.lit(1)).alias("messages"))
+        F.sum(F.when(good, F.col("latency").cast("long"))).alias("total"),
+        F.count(F.when(good, 1)).alias("messages")).where(F.col("messages") > 0)
     return start_running_aggregate(sums, sink_dir, checkpoint_dir, **opts)
 
 
@@ -148,8 +150,7 @@ def city_activity_store(messages: DataFrame, cells: DataFrame, store_dir: str, c
     dimension = city.city_dimension(cells)
 
     def per_batch(batch: DataFrame, batch_id: int) -> DataFrame:
-        actions = city.good_actions(batch.where(F.col("topic") == city.ACTIONS))
-        counts = city.batch_city_counts(actions, dimension)
+        counts = city.batch_city_counts(batch.where(F.col("topic") == city.ACTIONS), dimension)
         return counts.withColumn("version", F.lit(batch_id).cast("long"))
 
     return start_per_batch(messages, per_batch, store_dir, checkpoint_dir, **opts)
@@ -167,9 +168,11 @@ def city_activity_running(messages: DataFrame, cells: DataFrame, sink_dir: str,
     """Cumulative counts per bucket and city in checkpointed state, each
     batch's changed counts written idempotently by batch id."""
     dimension = city.city_dimension(cells)
-    actions = city.good_actions(messages.where(F.col("topic") == city.ACTIONS))
+    actions = city.parsed_actions(messages.where(F.col("topic") == city.ACTIONS))
     enriched = join_dimension(actions, dimension, "user_id")
-    counts = enriched.groupBy("bucket", "city").agg(F.count(F.lit(1)).alias("count"))
+    ok = F.col("status") == "ok"
+    counts = (enriched.groupBy("bucket", "city").agg(F.count(F.when(ok, 1)).alias("count"))
+              .where(F.col("count") > 0))
     return start_running_aggregate(counts, sink_dir, checkpoint_dir, **opts)
 
 
