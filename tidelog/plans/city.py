@@ -25,7 +25,8 @@ from tidelog.tables import read_table
 from tidelog.sqltext import batch_start, bucket_label, bucket_start, envelope_payload, envelope_status, fields, minute_time, utc
 
 BATCH_SECONDS = 10
-APPROX_RSD = 0.01
+# log2 of the sketch size: relative standard error about 0.8%, exact while small.
+SKETCH_LG_K = 14
 ACTION_COLUMNS = ["partition", "offset", "user_id", "action", "action_time", "status"]
 
 
@@ -48,6 +49,12 @@ def actions_per_user(log: DataFrame, by: list | None = None) -> DataFrame:
             .agg(F.count(F.when(ok, 1)).alias("_n")).where(F.col("_n") > 0))
 
 
+def sketch_key(col: str):
+    """Text fed to a distinct-count sketch: prefixed, so that the empty text
+    (which sketches skip) still counts as one value."""
+    return F.concat(F.lit("k:"), F.col(col))
+
+
 def row_key(bucket: str = "bucket", city: str = "city"):
     """'bucket city', with the text 'null' for a missing city."""
     return F.concat_ws(" ", F.col(bucket), F.coalesce(F.col(city), F.lit("null")))
@@ -137,7 +144,8 @@ def approx_city_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     log, dimension = _inputs(spark, tables_dir)
     enriched = actions_per_user(log).join(dimension, "user_id", "left")
     return enriched.groupBy("bucket_start", "city").agg(
-        F.approx_count_distinct("user_id", APPROX_RSD).cast("double").alias("users"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(sketch_key("user_id"), SKETCH_LG_K))
+        .cast("double").alias("users"))
 
 _ACTIONS = f"""
 WITH m AS (SELECT partition, "offset", timestamp, {envelope_status("value")} AS env,
