@@ -194,3 +194,21 @@ def test_offsets(spark, scratch):
     assert replay == {0: 2}
     audit = consumers.offset_ledger_check(spark, folder).first()
     assert (audit["entries"], audit["repeated"], audit["open_entries"], audit["uncovered"]) == (3, 1, 0, 0)
+
+
+def test_topic_archive_appends_only_new_messages(spark, scratch):
+    from tidelog.plans.archive import read_archive, run_topic_archive
+
+    first = [message("visits", 0, o, envelope("x"), "2024-01-01 23:59:59") for o in range(3)]
+    folder = write(spark, scratch + "/a", topic_log=first)
+    archive = scratch + "/archive"
+    assert run_topic_archive(spark, folder, archive) == {"run": 0, "archived": 3}
+    assert run_topic_archive(spark, folder, archive) == {"run": 1, "archived": 0}
+    more = first + [message("visits", 0, 3, None, "2024-01-02 00:00:01", key=None),
+                    message("actions", 1, 0, b"{}", "2024-01-02 00:00:02")]
+    folder2 = write(spark, scratch + "/b", topic_log=more)
+    assert run_topic_archive(spark, folder2, archive)["archived"] == 2
+    rows = read_archive(spark, archive).collect()
+    assert sorted((r["topic"], r["offset"], str(r["day"])) for r in rows) == [
+        ("actions", 0, "2024-01-02"), ("visits", 0, "2024-01-01"), ("visits", 1, "2024-01-01"),
+        ("visits", 2, "2024-01-01"), ("visits", 3, "2024-01-02")]
