@@ -138,43 +138,48 @@ def _sql_fold(values: str) -> F.Column:
                   "(r, x) -> (r + x) div 2)")
 
 
+def _summarize_series(values: pd.Series) -> pd.DataFrame:
+    rows = [_to_row(summarize([int(v) for v in vs])) for vs in values]
+    return pd.DataFrame(rows, columns=SUMMARY.fieldNames())
+
+
 def pairwise_fold(df: DataFrame, key: str, order: list[str], value: str,
                   result: str = "result", chunk_rows: int = CHUNK_ROWS,
                   fan_in: int = FAN_IN) -> DataFrame:
     """One row per ``key`` with the fold of ``value`` taken in ``order``.
 
     ``order`` columns give a total order within each key; the last one is the
-    finest (e.g. path, line_no). A key with at most ``chunk_rows`` values is
-    folded in one task by a built-in expression over its sorted values; a
-    longer key is cut into chunks that are summarised and combined."""
+    finest (e.g. path, line_no). Values are grouped once: a key with at most
+    ``chunk_rows`` values forms one group and is folded by a built-in
+    expression over its sorted values; a longer key is grouped by chunks of
+    its order, each chunk is summarised (Arrow-batched pandas UDF) and the
+    summaries are combined in order in rounds of bounded fan-in."""
     *coarse, fine = order
     rows = df.select(key, *order, F.col(value).cast("long").alias("_v"))
-    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    tagged = rows.join(sizes, key)
-
-    short = tagged.where(F.col("_n") <= chunk_rows)
-    ordered = F.array_sort(F.collect_list(F.struct(*order, "_v"))).alias("_seq")
-    short_folds = short.groupBy(key).agg(ordered).select(
-        key, _sql_fold("transform(_seq, s -> s._v)").alias(result))
-
-    long_rows = tagged.where(F.col("_n") > chunk_rows).withColumn(
-        "_chunk", F.floor(F.col(fine) / chunk_rows))
-    chunk_key = [key, *coarse, "_chunk"]
-    out_schema = T.StructType([T.StructField(c, long_rows.schema[c].dataType) for c in chunk_key]
-                              + list(SUMMARY.fields))
-
-    def summarize_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(fine, kind="stable")
-        run = summarize([int(v) for v in pdf["_v"].tolist()])
-        row = {c: pdf[c].iloc[0] for c in chunk_key}
-        row.update(_to_row(run))
-        return pd.DataFrame([row])
-
-    runs = long_rows.select(*chunk_key, fine, "_v").groupBy(*chunk_key).applyInPandas(
-        summarize_chunk, out_schema)
-    # Number the chunk summaries of each key in order (one row per chunk).
-    ranked = runs.withColumn("_seq", (F.row_number().over(
-        Window.partitionBy(key).orderBy(*coarse, "_chunk")) - 1).cast("long"))
+    # Keys longer than one chunk: at most rows / chunk_rows of them, so the
+    # tagging join broadcasts this small side once its size is measured.
+    long_keys = (rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+                 .where(F.col("_n") > chunk_rows).select(key, F.lit(True).alias("_long")))
+    tagged = rows.join(long_keys, key, "left").withColumn("_long", F.coalesce("_long", F.lit(False)))
+    is_long = F.col("_long")
+    group_cols = [F.when(is_long, F.col(c)).alias(f"_g_{c}") for c in coarse]
+    group_cols.append(F.when(is_long, F.floor(F.col(fine) / chunk_rows)).otherwise(F.lit(-1)).alias("_chunk"))
+    # ``_long`` is an aggregate output, not a grouping key, so the two
+    # filters below are not pushed under the aggregate and both branches
+    # share its shuffle.
+    grouped = tagged.groupBy(key, *group_cols).agg(
+        F.max("_long").alias("_long"),
+        F.array_sort(F.collect_list(F.struct(*order, "_v"))).alias("_seq")).withColumn(
+        "_vals", F.expr("transform(_seq, s -> s._v)")).drop("_seq")
+
+    short_folds = grouped.where(~is_long).select(key, _sql_fold("_vals").alias(result))
+
+    summarize_udf = F.pandas_udf(_summarize_series, SUMMARY)
+    runs = grouped.where(is_long).select(
+        key, *[f"_g_{c}" for c in coarse], "_chunk", summarize_udf("_vals").alias("_s"))
+    ranked = runs.select(key, F.col("_s.*"), (F.row_number().over(
+        Window.partitionBy(key).orderBy(*[f"_g_{c}" for c in coarse], "_chunk")) - 1)
+        .cast("long").alias("_seq"))
     level_schema = T.StructType([T.StructField(key, df.schema[key].dataType),
                                  T.StructField("_seq", T.LongType())] + list(SUMMARY.fields))
 
