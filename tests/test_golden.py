@@ -212,3 +212,25 @@ def test_topic_archive_appends_only_new_messages(spark, scratch):
     assert sorted((r["topic"], r["offset"], str(r["day"])) for r in rows) == [
         ("actions", 0, "2024-01-02"), ("visits", 0, "2024-01-01"), ("visits", 1, "2024-01-01"),
         ("visits", 2, "2024-01-01"), ("visits", 3, "2024-01-02")]
+
+
+def test_text_scan_keeps_file_order(spark, scratch):
+    import os
+
+    from tidelog.operators.records import parse_staff
+    from tidelog.sources.lines import text_scan
+
+    os.makedirs(scratch + "/in")
+    with open(scratch + "/in/a.csv", "w", encoding="utf-8") as fh:
+        fh.write("1,Tom,M,d1\n2,Mary,F,d1,\n\n,,\n")
+    lines = text_scan(spark, scratch + "/in").orderBy("path", "block", "position")
+    assert [r["value"] for r in lines.collect()] == ["1,Tom,M,d1", "2,Mary,F,d1,", "", ",,"]
+    parsed = parse_staff(lines, keep=["position"]).orderBy("position").collect()
+    assert [r["status"] for r in parsed] == ["ok", "ok", "arity", "arity"]
+
+
+def test_socket_source_builds_a_stream(spark):
+    from tidelog.sources.lines import socket_line_stream
+
+    # Only the plan is built; no connection is opened until a query starts.
+    assert socket_line_stream(spark, "localhost", 9999).isStreaming

@@ -17,10 +17,23 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
+# Characters that a one-character Java pattern must escape.
+_REGEX_SPECIALS = ".$|()[{^?*+\\"
+
+
 def _quoted(delimiter: str) -> str:
     return r"\Q" + delimiter + r"\E"
 
 
+def split_pattern(delimiter: str) -> str:
+    """The delimiter as a pattern that Java splits without compiling a regular
+    expression per row: the character itself, or backslash and the
+    character when it is special."""
+    if len(delimiter) != 1:
+        return _quoted(delimiter)
+    return "\\" + delimiter if delimiter in _REGEX_SPECIALS else delimiter
+
+
 def split_fields(line: Column | str, delimiter: str) -> Column:
     """Array of fields of ``line`` split on the literal ``delimiter``,
     trailing empty fields dropped."""
@@ -28,7 +41,7 @@ def split_fields(line: Column | str, delimiter: str) -> Column:
     quoted = _quoted(delimiter)
     return (F.when(line.isNull(), F.lit(None))
             .when(line.rlike(f"^(?:{quoted})+$"), F.array().cast("array<string>"))
-            .otherwise(F.split(F.regexp_replace(line, f"(?:{quoted})+$", ""), quoted)))
+            .otherwise(F.split(F.regexp_replace(line, f"(?:{quoted})+$", ""), split_pattern(delimiter))))
 
 
 def field(fields: Column, index: int) -> Column:

@@ -33,8 +33,10 @@ def with_minute_time(df: DataFrame, text: Column, date_sep: str | None, ts: str,
     H:mm``, hour not padded). ``shape_ok`` replaces the shape test when the
     accepted separator depends on the row."""
     ok = shape_ok if shape_ok is not None else text.rlike(minute_shape(date_sep))
-    staged = df.withColumn("_mt_parts", F.when(
-        ok, F.transform(F.split(text, "[/: -]"), lambda s: s.cast("int"))))
+    # Separators become commas first: a one-character split needs no regular
+    # expression per row, and the replacement pattern is compiled once.
+    digits = F.split(F.regexp_replace(text, "[/: -]", ","), ",")
+    staged = df.withColumn("_mt_parts", F.when(ok, F.transform(digits, lambda s: s.cast("int"))))
     p = F.col("_mt_parts")
     staged = staged.withColumn(ts, F.try_make_timestamp(p[0], p[1], p[2], p[3], p[4], F.lit(0),
                                                         F.lit("UTC")))

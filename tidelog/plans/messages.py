@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 from tidelog.functions.envelope import unwrap_envelope
 from tidelog.functions.text import field, split_fields, strict_int, text_before
 from tidelog.functions.times import minute_shape, utc_date, with_minute_time
-from tidelog.tables import read_table
+from tidelog.tables import read_table, spread
 from tidelog.sqltext import envelope_payload, envelope_status, fields, int32, minute_time
 
 VISITS, ACTIONS, ACCESS = "visits", "actions", "access"
 
 
 def topic_log(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
+    """Messages (of one topic) ready for envelope parsing."""
     log = read_table(spark, tables_dir, "topic_log")
-    return log if topic is None else log.where(F.col("topic") == topic)
+    return spread(log if topic is None else log.where(F.col("topic") == topic))
 
 
 def unwrapped(log: DataFrame) -> DataFrame:

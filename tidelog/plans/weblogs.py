@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from tidelog.operators.fold import pairwise_fold
 from tidelog.operators.records import access_fields, access_status, parse_access_log
 from tidelog.sources.sinks import write_pair_text, write_parquet, write_quarantine
-from tidelog.tables import read_table
+from tidelog.tables import read_table, spread
 from tidelog.sqltext import fields, int32, minute_time, utc
 
 
 def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "access_lines")
+    return spread(read_table(spark, tables_dir, "access_lines"))
 
 
 def mean_latency(lines: DataFrame) -> DataFrame:

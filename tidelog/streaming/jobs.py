@@ -16,6 +16,7 @@ from tidelog.functions.times import batch_floor, floor_minutes
 from tidelog.operators import keyed
 from tidelog.operators.relational import join_dimension
 from tidelog.plans import city, latency, lines, visits
+from tidelog.session import checkpoint_table
 from tidelog.sources.sinks import topic_messages
 from tidelog.streaming.batches import (
     read_per_batch,
@@ -141,13 +142,21 @@ def read_url_latency_running(spark: SparkSession, sink_dir: str) -> DataFrame:
 # ---- city activity into a keyed table ---------------------------------------
 
 
+def stored_dimension(cells: DataFrame) -> DataFrame:
+    """The user-to-city dimension resolved once and written as a table, so a
+    micro-batch reads one row per user instead of aggregating the store."""
+    return checkpoint_table(city.city_dimension(cells), cells.sparkSession, "city-dimension")
+
+
+
 def city_activity_store(messages: DataFrame, cells: DataFrame, store_dir: str, checkpoint_dir: str,
                         **opts) -> StreamingQuery:
     """Per micro-batch counts per bucket and city, stored as cells
     (row_key, info, city) = count; the batch id is the cell version, so a
     later batch overwrites the earlier count of the same row key. The city
-    dimension is a static table joined to each batch."""
-    dimension = city.city_dimension(cells)
+    dimension is resolved once, written under the work folder, and joined
+    to each batch."""
+    dimension = stored_dimension(cells)
 
     def per_batch(batch: DataFrame, batch_id: int) -> DataFrame:
         counts = city.batch_city_counts(batch.where(F.col("topic") == city.ACTIONS), dimension)
@@ -167,7 +176,7 @@ def city_activity_running(messages: DataFrame, cells: DataFrame, sink_dir: str,
                           checkpoint_dir: str, **opts) -> StreamingQuery:
     """Cumulative counts per bucket and city in checkpointed state, each
     batch's changed counts written idempotently by batch id."""
-    dimension = city.city_dimension(cells)
+    dimension = stored_dimension(cells)
     actions = city.parsed_actions(messages.where(F.col("topic") == city.ACTIONS))
     enriched = join_dimension(actions, dimension, "user_id")
     ok = F.col("status") == "ok"
