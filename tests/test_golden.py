@@ -202,8 +202,8 @@ def test_topic_archive_appends_only_new_messages(spark, scratch):
     first = [message("visits", 0, o, envelope("x"), "2024-01-01 23:59:59") for o in range(3)]
     folder = write(spark, scratch + "/a", topic_log=first)
     archive = scratch + "/archive"
-    assert run_topic_archive(spark, folder, archive) == {"run": 0, "archived": 3}
-    assert run_topic_archive(spark, folder, archive) == {"run": 1, "archived": 0}
+    assert run_topic_archive(spark, folder, archive)["archived"] == 3
+    assert run_topic_archive(spark, folder, archive)["archived"] == 0
     more = first + [message("visits", 0, 3, None, "2024-01-02 00:00:01", key=None),
                     message("actions", 1, 0, b"{}", "2024-01-02 00:00:02")]
     folder2 = write(spark, scratch + "/b", topic_log=more)

@@ -66,6 +66,8 @@ def test_failed_batch_is_rerun_and_overwrites(spark, scratch):
     _run(start_per_batch(file_line_stream(spark, src), per_batch, out, ck, trigger=NOW, side_outputs=[flaky]))
     rows = read_per_batch(spark, out).collect()
     assert sorted(r["batch_id"] for r in rows) == [0, 1]
+    attempts = spark.read.parquet(out).select("batch_id", "attempt").distinct()
+    assert attempts.where("batch_id = 1").count() == 2  # the failed attempt is kept, not read
     assert sorted((r["value"], r["count"]) for r in rows) == [("x y", 1), ("y", 1)]
 
 
@@ -82,7 +84,7 @@ def test_resumable_consumer_records_ledger(spark, scratch):
     stored = spark.createDataFrame([("g", "actions", 0, 0, 3, 7, ts)],
                                    "group_id string, topic string, partition int, from_offset long, "
                                    "until_offset long, batch_id long, committed_at timestamp")
-    stored.write.parquet(f"{ledger}/batch_id=7")
+    stored.drop("batch_id").write.parquet(f"{ledger}/batch_id=7/attempt=00000000000000000001-00000000")
     log = spark.read.schema(TOPIC_LOG).parquet(src)
     _run(jobs.resumable_consumer(spark, log_table_stream(spark, src), log, ledger, "g", "actions", out, ck,
                                  trigger=NOW))

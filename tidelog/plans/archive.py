@@ -1,11 +1,12 @@
 """Archive of the message log as decoded text rows, appending new messages.
 
-Layout: ``<archive>/topic=<t>/day=<yyyy-mm-dd>/run=<n>/`` Parquet files plus
-``<archive>/_ranges/run=<n>/``, the offset ranges each run archived per topic
-partition. A run archives the messages at or above the highest archived
-offset of their partition, writes them replacing only its own run's
-partitions (so a repeated run after a failure does not duplicate rows), and
-records its ranges last. Runs find their number from the recorded ranges.
+Layout: ``<archive>/topic=<t>/day=<yyyy-mm-dd>/run=<id>/`` Parquet files plus
+``<archive>/_ranges/run=<id>/``, the offset ranges each run archived per topic
+partition. A run archives the messages at or above the highest recorded
+offset of their partition and records its ranges last. Run ids are unique and
+time-ordered, so nothing is overwritten: rows of a run that failed before
+recording its ranges are ignored by readers and archived again by the next
+run.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.plans.messages import archive_rows, topic_log
+from tidelog.streaming.batches import attempt_id
 
 RANGES = "_ranges"
 
@@ -37,20 +39,18 @@ def new_messages(log: DataFrame, ranges: DataFrame | None) -> DataFrame:
 
 
 def run_topic_archive(spark: SparkSession, tables_dir: str, archive_dir: str) -> dict:
-    """Append the log's new messages to the archive; returns the run number
-    and the number of rows it archived."""
+    """Append the log's new messages to the archive; returns the run id and
+    the number of rows it archived."""
     ranges = read_ranges(spark, archive_dir)
-    last = None if ranges is None else ranges.agg(F.max("run")).first()[0]
-    run = 0 if last is None else int(last) + 1
+    run = attempt_id()
     rows = archive_rows(new_messages(topic_log(spark, tables_dir), ranges)).withColumn(
         "run", F.lit(run)).persist()
     try:
         count = rows.count()
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("topic", "day", "run").parquet(archive_dir))
+        rows.write.mode("append").partitionBy("topic", "day", "run").parquet(archive_dir)
         archived = rows.groupBy("topic", "partition").agg(
             F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"))
-        archived.write.mode("overwrite").parquet(f"{archive_dir}/{RANGES}/run={run}")
+        archived.write.mode("errorifexists").parquet(f"{archive_dir}/{RANGES}/run={run}")
     finally:
         rows.unpersist()
     return {"run": run, "archived": count}

@@ -68,9 +68,10 @@ def user_city_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_store(content: DataFrame, path: str) -> None:
-    """Write a store's content; a repeated run with the same input writes the
-    same rows, so it replaces the folder."""
-    content.write.mode("overwrite").parquet(path)
+    """Write a store's new content as a new folder (fails if it exists). The
+    content is a pure function of the store and the changes, so applying
+    the same changes again yields the same rows."""
+    content.write.mode("errorifexists").parquet(path)
 
 
 _LATEST = """

@@ -1,7 +1,16 @@
-"""Per-batch and running outputs of streaming queries."""
+"""Per-batch and running outputs of streaming queries.
+
+Outputs are append-only: every attempt of a micro-batch writes a new folder
+``<sink>/batch_id=<n>/attempt=<time-ordered id>``, and readers take the latest
+complete attempt of each batch. A batch that Spark re-runs after a failure
+therefore replaces, never adds to, its earlier output, and nothing is ever
+deleted.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +20,26 @@ from pyspark.sql.streaming import StreamingQuery
 BatchFn = Callable[[DataFrame, int], DataFrame]
 
 
+def attempt_id() -> str:
+    """Time-ordered, unique name of one write attempt."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def batch_folder(sink_dir: str, batch_id: int) -> str:
-    return f"{sink_dir.rstrip('/')}/batch_id={batch_id}"
+    return f"{sink_dir.rstrip('/')}/batch_id={batch_id}/attempt={attempt_id()}"
 
 
 def write_batch(df: DataFrame, sink_dir: str, batch_id: int) -> None:
-    """Replace the batch's output folder: a re-run batch overwrites, never adds."""
-    df.write.mode("overwrite").parquet(batch_folder(sink_dir, batch_id))
+    """Write one attempt of a batch's output into a new folder."""
+    df.write.mode("errorifexists").parquet(batch_folder(sink_dir, batch_id))
+
+
+def latest_attempts(rows: DataFrame) -> DataFrame:
+    """Rows of the latest attempt of each batch (one small row per batch
+    decides), without the attempt column."""
+    latest = rows.select("batch_id", "attempt").distinct().groupBy("batch_id").agg(
+        F.max("attempt").alias("attempt"))
+    return rows.join(latest, ["batch_id", "attempt"]).drop("attempt")
 
 
 def _writer(stream_df: DataFrame, checkpoint_dir: str, trigger: dict | None, name: str | None):
@@ -74,14 +96,14 @@ def start_running_aggregate(aggregated: DataFrame, sink_dir: str, checkpoint_dir
 
 
 def read_per_batch(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """All per-batch outputs, with their ``batch_id``."""
-    return spark.read.parquet(sink_dir)
+    """All per-batch outputs (latest attempt of each batch), with ``batch_id``."""
+    return latest_attempts(spark.read.parquet(sink_dir))
 
 
 def read_running(spark: SparkSession, sink_dir: str, keys: list[str]) -> DataFrame:
     """Current rows of a running aggregate: per key, the row written by the
     latest batch."""
-    rows = spark.read.parquet(sink_dir)
+    rows = read_per_batch(spark, sink_dir)
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
     newest = F.max(F.struct("batch_id", *values)).alias("_newest")
     return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_newest.{c}").alias(c) for c in values])

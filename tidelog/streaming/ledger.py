@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from tidelog.operators.offsets import resume_positions
-from tidelog.streaming.batches import batch_folder
+from tidelog.streaming.batches import batch_folder, latest_attempts
 
 
 def ledger_rows(batch_df: DataFrame, group_id: str, batch_id: int) -> DataFrame:
@@ -24,12 +24,12 @@ def ledger_rows(batch_df: DataFrame, group_id: str, batch_id: int) -> DataFrame:
 
 
 def record_offsets(ledger_dir: str, group_id: str, first_batch_id: int = 0):
-    """An ``after_output`` callback writing the batch's ranges, idempotently
-    per batch id."""
+    """An ``after_output`` callback writing the batch's ranges as a new
+    attempt of its batch id (readers keep the latest attempt)."""
 
     def record(batch_df: DataFrame, batch_id: int) -> None:
         stored_id = first_batch_id + batch_id
-        ledger_rows(batch_df, group_id, stored_id).write.mode("overwrite").parquet(
+        ledger_rows(batch_df, group_id, stored_id).drop("batch_id").write.mode("errorifexists").parquet(
             batch_folder(ledger_dir, stored_id))
 
     return record
@@ -38,7 +38,7 @@ def record_offsets(ledger_dir: str, group_id: str, first_batch_id: int = 0):
 def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame | None:
     """The stored ledger, or None before the first batch was recorded."""
     try:
-        stored = spark.read.parquet(ledger_dir)
+        stored = latest_attempts(spark.read.parquet(ledger_dir))
     except AnalysisException:
         return None
     return stored.select("group_id", "topic", "partition", "from_offset", "until_offset",
