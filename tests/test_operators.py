@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidelog.operators.asof import asof_lookup
 from tidelog.operators.fold import compose, half_step, pairwise_fold, summarize
 from tidelog.operators.offsets import count_below, merged_ranges
-from tidelog.operators.ordering import global_rank
+from tidelog.operators.ordering import global_rank, max_before
 
 
 def naive_fold(xs):
@@ -94,3 +94,16 @@ def test_merged_ranges(spark):
          for a, b in [(0, 5), (5, 8), (10, 12), (11, 15), (20, None), (30, 30)]])
     got = sorted((r["lo"], r["hi"]) for r in merged_ranges(ledger).collect())
     assert got == [(0, 8), (10, 15), (20, 21)]
+
+
+def test_max_before_matches_brute_force(spark):
+    import datetime as dt
+    rng = random.Random(11)
+    base = dt.datetime(2026, 3, 2)
+    times = sorted(rng.sample(range(0, 5 * 86_400), 300))
+    rows = [(base + dt.timedelta(seconds=t), rng.choice([None, rng.randint(-1000, 1000)])) for t in times]
+    df = spark.createDataFrame(rows, "t timestamp, v int")
+    got = {r["t"]: r["m"] for r in max_before(df, "t", "v", "m", block_seconds=3_600).collect()}
+    for i, (t, _) in enumerate(rows):
+        earlier = [v for _, v in rows[:i] if v is not None]
+        assert got[t] == (max(earlier) if earlier else None)

@@ -28,3 +28,25 @@ def global_rank(df: DataFrame, order: Sequence[Column | str], rank: str = "rank"
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_base"))
     ranked = placed.join(F.broadcast(offsets), "_part")
     return ranked.withColumn(rank, F.col("_base") + F.col("_pos") + 1).drop("_part", "_pos", "_base")
+
+
+def max_before(df: DataFrame, order: str, value: str, result: str,
+               block_seconds: int = 86_400) -> DataFrame:
+    """Add ``result``: the largest ``value`` over the rows whose timestamp
+    ``order`` is strictly earlier than the row's own; null if none.
+
+    Rows are cut into blocks of ``block_seconds``. Inside a block a window
+    partitioned by the block takes the running maximum, and a table with one
+    row per block (its maximum, so bounded by the time span divided by the
+    block width, not by data volume) supplies the maximum of all earlier
+    blocks. ``order`` values are expected to be distinct."""
+    width = block_seconds * 1_000_000
+    blocked = df.withColumn("_blk", F.floor(F.unix_micros(F.col(order)) / width))
+    per_block = blocked.groupBy("_blk").agg(F.max(value).alias("_bmax"))
+    earlier_blocks = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_block.select("_blk", F.max("_bmax").over(earlier_blocks).alias("_prior"))
+    within = Window.partitionBy("_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (blocked.withColumn("_inner", F.max(value).over(within))
+            .join(prior, "_blk")
+            .withColumn(result, F.greatest("_prior", "_inner"))
+            .drop("_blk", "_inner", "_prior"))
