@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tidelog.operators.asof import asof_lookup
 from tidelog.operators.fold import compose, half_step, pairwise_fold, summarize
-from tidelog.operators.offsets import count_below, merged_ranges
+from tidelog.operators.offsets import count_below, end_offset_at, merged_ranges
 from tidelog.operators.ordering import global_rank, max_before
+from tidelog.operators.quantiles import nearest_rank_percentiles
 
 
 def naive_fold(xs):
@@ -107,3 +108,44 @@ def test_max_before_matches_brute_force(spark):
     for i, (t, _) in enumerate(rows):
         earlier = [v for _, v in rows[:i] if v is not None]
         assert got[t] == (max(earlier) if earlier else None)
+
+
+def test_nearest_rank_percentiles_match_sorted_values(spark):
+    import math
+    rng = random.Random(5)
+    rows = []
+    for g, n in [("hot", 700), ("one", 1), ("ties", 40), ("nulls", 6)]:
+        for _ in range(n):
+            v = rng.choice([7, 7, 7, 9]) if g == "ties" else rng.randint(-20, 3000)
+            rows.append((g, None if g == "nulls" and rng.random() < 0.5 else v))
+    rows.append(("empty", None))
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = {r["g"]: r for r in nearest_rank_percentiles(df, ["g"], "v", (1, 50, 95, 99, 100)).collect()}
+    for g in {g for g, _ in rows}:
+        values = sorted(v for k, v in rows if k == g and v is not None)
+        if not values:
+            assert g not in got
+            continue
+        assert got[g]["messages"] == len(values)
+        for p in (1, 50, 95, 99, 100):
+            assert got[g][f"p{p}"] == values[math.ceil(p * len(values) / 100) - 1]
+
+
+def test_end_offset_at_matches_brute_force(spark):
+    import datetime as dt
+    rng = random.Random(3)
+    base = dt.datetime(2026, 3, 2)
+    msgs = []
+    for part, n in [(0, 300), (1, 20)]:
+        for off in range(n):
+            # Timestamps mostly rise with the offset, sometimes not.
+            jitter = rng.choice([0, 0, 0, -90, 45])
+            msgs.append(("t", part, off * 3, base + dt.timedelta(seconds=off * 7 + jitter)))
+    log = spark.createDataFrame(msgs, "topic string, partition int, offset long, timestamp timestamp")
+    points = [("t", p, base + dt.timedelta(seconds=s)) for p in (0, 1, 2) for s in (-500, 0, 7, 333, 1000, 5000)]
+    pts = spark.createDataFrame(points, "topic string, partition int, at timestamp")
+    got = {(r["partition"], r["at"]): r["end_offset"]
+           for r in end_offset_at(log, pts, chunk_seconds=120).collect()}
+    for _, p, at in points:
+        seen = [o for _, q, o, ts in msgs if q == p and ts <= at]
+        assert got[(p, at)] == (max(seen) + 1 if seen else None)

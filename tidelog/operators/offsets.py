@@ -102,6 +102,68 @@ def consumer_lag(ledger: DataFrame, log: DataFrame) -> DataFrame:
         (F.coalesce("messages", F.lit(0)) - F.col("below")).alias("lag"))
 
 
+def end_offset_at(log: DataFrame, points: DataFrame, at: str = "at",
+                  chunk_seconds: int = 60) -> DataFrame:
+    """For each distinct (topic, partition, ``at``) of ``points``, add
+    ``end_offset``: one past the highest offset among the partition's
+    messages with broker timestamp not after ``at``; null if there is none.
+
+    Broker timestamps do not always rise with offsets, so this is a running
+    maximum in time order. Time is cut into chunks per partition: the newest
+    chunks before a point's own contribute their maxima through a window over
+    one row per (partition, chunk), and only the messages of chunks holding a
+    point are ranked row by row, so a hot partition is spread over its
+    chunks."""
+    width = chunk_seconds * 1_000_000
+    chunk = lambda c: F.floor(F.unix_micros(F.col(c)) / width)
+    msgs = log.select(*PARTITION_KEY, F.col("timestamp").alias("_t"), "offset").withColumn("_c", chunk("_t"))
+    pts = points.select(*PARTITION_KEY, F.col(at).alias("_t")).where(
+        F.col("_t").isNotNull()).distinct().withColumn("_c", chunk("_t"))
+    chunk_max = msgs.groupBy(*PARTITION_KEY, "_c").agg(F.max("offset").alias("_cmax"))
+    point_chunks = pts.select(*PARTITION_KEY, "_c").distinct()
+    earlier = Window.partitionBy(*PARTITION_KEY).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
+    seeds = (chunk_max.join(point_chunks, PARTITION_KEY + ["_c"], "full")
+             .select(*PARTITION_KEY, "_c", F.max("_cmax").over(earlier).alias("_seed")))
+    # Inside a point's chunk, messages sort before points at the same time.
+    inner_msgs = msgs.join(point_chunks, PARTITION_KEY + ["_c"], "left_semi").select(
+        *PARTITION_KEY, "_c", "_t", F.lit(0).alias("_kind"), "offset")
+    inner_pts = pts.select(*PARTITION_KEY, "_c", "_t", F.lit(1).alias("_kind"),
+                           F.lit(None).cast("long").alias("offset"))
+    running = Window.partitionBy(*PARTITION_KEY, "_c").orderBy("_t", "_kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    inside = (inner_msgs.unionByName(inner_pts)
+              .withColumn("_in", F.max("offset").over(running))
+              .where(F.col("_kind") == 1))
+    found = inside.join(seeds, PARTITION_KEY + ["_c"], "left").select(
+        *PARTITION_KEY, F.col("_t").alias(at), (F.greatest("_in", "_seed") + 1).alias("end_offset"))
+    return points.join(found, PARTITION_KEY + [at], "left")
+
+
+def lag_history(ledger: DataFrame, log: DataFrame) -> DataFrame:
+    """Per (group_id, topic, partition, batch_id) with entries: when the
+    batch was stored (latest committed_at of its entries), next_offset (the
+    highest position stored up to and including that batch), end_offset
+    (one past the highest offset the log held at that time, by broker
+    timestamp) and lag, the messages in [next_offset, end_offset)."""
+    batches = stored_position(ledger).groupBy(*GROUP_KEY, "batch_id").agg(
+        F.max("committed_at").alias("committed_at"), F.max("position").alias("_pos"))
+    # One row per stored batch of a group partition: bounded by the time span.
+    upto = Window.partitionBy(*GROUP_KEY).orderBy("batch_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    stored = batches.withColumn("next_offset", F.max("_pos").over(upto)).drop("_pos")
+    ends = end_offset_at(log, stored.select(*PARTITION_KEY, "committed_at").distinct(), at="committed_at")
+    timed = stored.join(ends, PARTITION_KEY + ["committed_at"], "left")
+    points = (timed.select(*PARTITION_KEY, F.col("next_offset").alias("point"))
+              .unionByName(timed.select(*PARTITION_KEY, F.col("end_offset").alias("point"))))
+    below = count_below(log, points.where(F.col("point").isNotNull()).distinct())
+    at_next = below.select(*PARTITION_KEY, F.col("point").alias("next_offset"), F.col("below").alias("_bn"))
+    at_end = below.select(*PARTITION_KEY, F.col("point").alias("end_offset"), F.col("below").alias("_be"))
+    lag = F.greatest(F.coalesce(F.col("_be") - F.col("_bn"), F.lit(0)), F.lit(0)).cast("long")
+    return (timed.join(at_next, PARTITION_KEY + ["next_offset"], "left")
+            .join(at_end, PARTITION_KEY + ["end_offset"], "left")
+            .select(*GROUP_KEY, "batch_id", "committed_at", "next_offset", "end_offset", lag.alias("lag")))
+
+
 def merged_ranges(ledger: DataFrame) -> DataFrame:
     """Union of each group partition's entry ranges as disjoint [lo, hi)
     ranges; an entry without an end covers only its from_offset."""

@@ -147,6 +147,26 @@ def approx_city_users(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg(sketch_key("user_id"), SKETCH_LG_K))
         .cast("double").alias("users"))
 
+
+LATE_DELAY_MINUTES = 10
+
+
+def city_activity_late_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition and five-minute event-time bucket of the action
+    stream: good messages, how many arrived more than the watermark delay
+    (ten minutes) after their event time, how many arrived before it, and the
+    largest arrival delay in seconds. Sizes a watermark from the data: the
+    late share is what a stream with that delay would drop."""
+    msgs = parsed_actions(topic_log(spark, tables_dir, ACTIONS))
+    ok = F.col("status") == "ok"
+    delay = F.unix_micros("timestamp") - F.unix_micros("action_time")
+    counts = msgs.groupBy("partition", "bucket_start").agg(
+        F.count(F.when(ok, 1)).alias("messages"),
+        F.count(F.when(ok & (delay > LATE_DELAY_MINUTES * 60 * 1_000_000), 1)).alias("late"),
+        F.count(F.when(ok & (delay < 0), 1)).alias("early"),
+        (F.max(F.when(ok, delay)) / 1_000_000).alias("max_delay_seconds"))
+    return counts.where(F.col("messages") > 0)
+
 _ACTIONS = f"""
 WITH m AS (SELECT partition, "offset", timestamp, {envelope_status("value")} AS env,
                   {envelope_payload("value")} AS payload FROM topic_log WHERE topic = 'actions'),
@@ -198,3 +218,11 @@ x AS (SELECT g.*, (SELECT arg_max(v.value, v.version) FROM v
                     WHERE v.user_id = g.user_id AND v.version <= epoch_ms(g.timestamp)) AS city FROM good g)
 SELECT {bucket_start("ts")} AS bucket_start, city, count(*) AS count FROM x GROUP BY ALL
 """
+
+CITY_ACTIVITY_LATE_REPORT_SQL = _ACTIONS + f"""
+, d AS (SELECT partition, {bucket_start("ts")} AS bucket_start,
+               epoch_us(timestamp) - epoch_us(ts) AS delay FROM good)
+SELECT partition, bucket_start, count(*) AS messages, count(*) FILTER (WHERE delay > 600000000) AS late,
+       count(*) FILTER (WHERE delay < 0) AS early, max(delay) / 1000000 AS max_delay_seconds
+FROM d GROUP BY ALL
+"""

@@ -33,6 +33,12 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offsets.consumer_lag(_ledger(spark, tables_dir), _log(spark, tables_dir))
 
 
+def consumer_lag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lag of every group partition right after each stored batch: how far
+    behind the log each consumer was over time, not only now."""
+    return offsets.lag_history(_ledger(spark, tables_dir), _log(spark, tables_dir))
+
+
 def offset_ledger_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offsets.ledger_audit(_ledger(spark, tables_dir), _log(spark, tables_dir))
 
@@ -121,3 +127,15 @@ SELECT t.topic, t.partition, t."offset", decode(t.key) AS key_text, decode(t.val
 FROM topic_log t JOIN pos USING (partition) WHERE t.topic = 'actions' AND t."offset" >= pos.next_offset
   AND EXISTS (SELECT 1 FROM l)
 """
+
+CONSUMER_LAG_HISTORY_SQL = """
+WITH b AS (SELECT group_id, topic, partition, batch_id, max(committed_at) AS committed_at,
+                  max(coalesce(until_offset, from_offset)) AS pos FROM offset_ledger GROUP BY ALL),
+r AS (SELECT *, max(pos) OVER (PARTITION BY group_id, topic, partition ORDER BY batch_id) AS next_offset FROM b),
+e AS (SELECT r.*, (SELECT max(t."offset") + 1 FROM topic_log t WHERE t.topic = r.topic AND t.partition = r.partition
+                   AND t.timestamp <= r.committed_at) AS end_offset FROM r)
+SELECT group_id, topic, partition, batch_id, committed_at, next_offset, end_offset,
+       (SELECT count(*) FROM topic_log t WHERE t.topic = e.topic AND t.partition = e.partition
+          AND t."offset" >= e.next_offset AND t."offset" < e.end_offset) AS lag
+FROM e
+"""
