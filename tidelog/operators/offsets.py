@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidelog.session import checkpoint_table
+
 PARTITION_KEY = ["topic", "partition"]
 GROUP_KEY = ["group_id", "topic", "partition"]
 OFFSET_BLOCK = 4096
@@ -94,7 +96,9 @@ def count_below(log: DataFrame, points: DataFrame, point: str = "point",
 def consumer_lag(ledger: DataFrame, log: DataFrame) -> DataFrame:
     """Per (group_id, topic, partition): next_offset, end_offset (one past
     the highest logged offset) and lag, the messages at or above next_offset."""
-    positions = resume_positions(ledger, log)
+    # One row per group partition, read by several steps of the count below:
+    # written once so that the log is not rescanned for each of them.
+    positions = checkpoint_table(resume_positions(ledger, log), ledger.sparkSession, "lag-positions")
     extent = partition_extent(log)
     below = count_below(log, positions, point="next_offset")
     return below.join(extent, PARTITION_KEY, "left").select(
@@ -144,24 +148,33 @@ def lag_history(ledger: DataFrame, log: DataFrame) -> DataFrame:
     batch was stored (latest committed_at of its entries), next_offset (the
     highest position stored up to and including that batch), end_offset
     (one past the highest offset the log held at that time, by broker
-    timestamp) and lag, the messages in [next_offset, end_offset)."""
+    timestamp) and lag, the messages in [next_offset, end_offset).
+
+    The per-batch tables (one row per stored batch and partition, small next
+    to the log) are each read by several later steps, so they are written
+    once to the work folder; the log is then scanned twice for the end
+    offsets and twice for the counts, and the plan stays small."""
+    spark = ledger.sparkSession
     batches = stored_position(ledger).groupBy(*GROUP_KEY, "batch_id").agg(
         F.max("committed_at").alias("committed_at"), F.max("position").alias("_pos"))
     # One row per stored batch of a group partition: bounded by the time span.
     upto = Window.partitionBy(*GROUP_KEY).orderBy("batch_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    stored = batches.withColumn("next_offset", F.max("_pos").over(upto)).drop("_pos")
+    stored = checkpoint_table(batches.withColumn("next_offset", F.max("_pos").over(upto)).drop("_pos"),
+                              spark, "lag-batches")
     ends = end_offset_at(log, stored.select(*PARTITION_KEY, "committed_at").distinct(), at="committed_at")
-    timed = stored.join(ends, PARTITION_KEY + ["committed_at"], "left")
-    points = (timed.select(*PARTITION_KEY, F.col("next_offset").alias("point"))
-              .unionByName(timed.select(*PARTITION_KEY, F.col("end_offset").alias("point"))))
-    below = count_below(log, points.where(F.col("point").isNotNull()).distinct())
-    at_next = below.select(*PARTITION_KEY, F.col("point").alias("next_offset"), F.col("below").alias("_bn"))
-    at_end = below.select(*PARTITION_KEY, F.col("point").alias("end_offset"), F.col("below").alias("_be"))
-    lag = F.greatest(F.coalesce(F.col("_be") - F.col("_bn"), F.lit(0)), F.lit(0)).cast("long")
-    return (timed.join(at_next, PARTITION_KEY + ["next_offset"], "left")
-            .join(at_end, PARTITION_KEY + ["end_offset"], "left")
-            .select(*GROUP_KEY, "batch_id", "committed_at", "next_offset", "end_offset", lag.alias("lag")))
+    timed = checkpoint_table(stored.join(ends, PARTITION_KEY + ["committed_at"], "left"), spark, "lag-ends")
+    both = F.array(F.struct(F.lit(0).alias("end"), F.col("next_offset").alias("at")),
+                   F.struct(F.lit(1).alias("end"), F.col("end_offset").alias("at")))
+    points = timed.select(*GROUP_KEY, "batch_id", F.explode(both).alias("_p")).select(
+        *GROUP_KEY, "batch_id", F.col("_p.end").alias("_end"), F.col("_p.at").alias("point"))
+    counted = count_below(log, points)
+    # A null end (nothing logged yet) counts 0 below it, so the lag clamps to 0.
+    lag = counted.groupBy(*GROUP_KEY, "batch_id").agg(F.greatest(
+        F.sum(F.when(F.col("_end") == 1, F.col("below")).otherwise(-F.col("below"))), F.lit(0))
+        .cast("long").alias("lag"))
+    return timed.join(lag, GROUP_KEY + ["batch_id"]).select(
+        *GROUP_KEY, "batch_id", "committed_at", "next_offset", "end_offset", "lag")
 
 
 def merged_ranges(ledger: DataFrame) -> DataFrame:
@@ -201,6 +214,8 @@ def ledger_audit(ledger: DataFrame, log: DataFrame) -> DataFrame:
     signed = (positions.select(*GROUP_KEY, F.col("next_offset").alias("point"), F.lit(1).alias("sign"))
               .unionByName(ranges.select(*GROUP_KEY, F.col("hi").alias("point"), F.lit(-1).alias("sign")))
               .unionByName(ranges.select(*GROUP_KEY, F.col("lo").alias("point"), F.lit(1).alias("sign"))))
+    # Ledger-sized and read by every step of the count below: written once.
+    signed = checkpoint_table(signed, ledger.sparkSession, "audit-points")
     below = count_below(log, signed.select(*PARTITION_KEY, "point").distinct())
     uncovered = signed.join(below, PARTITION_KEY + ["point"]).groupBy(*GROUP_KEY).agg(
         F.sum(F.col("sign") * F.col("below")).cast("long").alias("uncovered"))
