@@ -146,3 +146,26 @@ def test_cell_change_stream_matches_batch_merge(spark, scratch):
     _run(jobs.apply_cell_changes(stream(), deltas, ck, trigger=NOW))
     store = sorted((r["row_key"], r["value"]) for r in jobs.read_cell_store(spark, base, deltas).collect())
     assert store == [("r2", "w")]
+
+
+def test_late_report_stream_matches_batch(spark, scratch):
+    from tidelog.plans import city
+    src, out, ck = f"{scratch}/log", f"{scratch}/out", f"{scratch}/ck"
+    first = [message("actions", 0, 0, envelope("1000000007,w,2026-3-2 10:00"), "2026-03-02 10:00:02"),
+             message("actions", 0, 1, envelope("1000000007,r,2026-3-2 9:40"), "2026-03-02 10:00:03"),
+             message("actions", 1, 0, b"not json", "2026-03-02 10:00:04")]
+    second = [message("actions", 0, 2, envelope("1000000008,d,2026-3-2 10:01"), "2026-03-02 10:00:05"),
+              message("actions", 1, 1, envelope("1000000009,l,2026-3-2 10:03"), "2026-03-02 10:02:00"),
+              message("actions", 0, 3, envelope("1000000009,l,2026-3-2 9:44"), "2026-03-02 10:02:01")]
+    _log_file(spark, src, first)
+    _run(jobs.late_report_running(log_table_stream(spark, src), out, ck, trigger=NOW))
+    _log_file(spark, src, second)
+    _run(jobs.late_report_running(log_table_stream(spark, src), out, ck, trigger=NOW))
+    keys = ["partition", "bucket_start"]
+    got = sorted(tuple(r) for r in read_running(spark, out, keys).select(
+        *keys, "messages", "late", "early", "max_delay_seconds").collect())
+    whole = spark.read.parquet(src)
+    want = sorted(tuple(r) for r in city.late_arrivals(whole).collect())
+    assert got == want
+    assert [(r[0], r[1].strftime("%H:%M"), r[2], r[3], r[4]) for r in got] == [
+        (0, "09:40", 2, 2, 0), (0, "10:00", 2, 0, 1), (1, "10:00", 1, 0, 1)]

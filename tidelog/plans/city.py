@@ -157,12 +157,19 @@ def city_activity_late_report(spark: SparkSession, tables_dir: str) -> DataFrame
     (ten minutes) after their event time, how many arrived before it, and the
     largest arrival delay in seconds. Sizes a watermark from the data: the
     late share is what a stream with that delay would drop."""
-    msgs = parsed_actions(topic_log(spark, tables_dir, ACTIONS))
+    return late_arrivals(topic_log(spark, tables_dir, ACTIONS))
+
+
+def late_arrivals(log: DataFrame, delay_minutes: int = LATE_DELAY_MINUTES) -> DataFrame:
+    """(partition, bucket_start, messages, late, early, max_delay_seconds)
+    over action messages; the same aggregate runs on a batch table or, with
+    running state, on a stream."""
+    msgs = parsed_actions(log)
     ok = F.col("status") == "ok"
     delay = F.unix_micros("timestamp") - F.unix_micros("action_time")
     counts = msgs.groupBy("partition", "bucket_start").agg(
         F.count(F.when(ok, 1)).alias("messages"),
-        F.count(F.when(ok & (delay > LATE_DELAY_MINUTES * 60 * 1_000_000), 1)).alias("late"),
+        F.count(F.when(ok & (delay > delay_minutes * 60 * 1_000_000), 1)).alias("late"),
         F.count(F.when(ok & (delay < 0), 1)).alias("early"),
         (F.max(F.when(ok, delay)) / 1_000_000).alias("max_delay_seconds"))
     return counts.where(F.col("messages") > 0)

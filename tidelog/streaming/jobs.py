@@ -104,6 +104,14 @@ def visit_count_watermarked(messages: DataFrame, sink_dir: str, checkpoint_dir:
     return start_running_aggregate(counts, sink_dir, checkpoint_dir, **opts)
 
 
+def late_report_running(messages: DataFrame, sink_dir: str, checkpoint_dir: str,
+                        **opts) -> StreamingQuery:
+    """Running late-arrival counts per action-topic partition and bucket:
+    how many good messages came more than the delay after their event time."""
+    report = city.late_arrivals(messages.where(F.col("topic") == city.ACTIONS))
+    return start_running_aggregate(report, sink_dir, checkpoint_dir, **opts)
+
+
 def read_watermarked_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
     minutes = read_running(spark, sink_dir, ["visit_time"])
     return minutes.groupBy(floor_minutes(F.col("visit_time"), 5).alias("bucket_start")).agg(
