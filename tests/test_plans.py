@@ -11,7 +11,8 @@ JVM_ONLY = [
     city.city_activity, city.city_activity_cumulative, city.city_activity_asof, city.approx_city_users,
     visits.topic_visit_count, visits.topic_visit_count_watermarked, latency.topic_url_latency,
     messages.envelope_reject_report, consumers.consumer_lag, consumers.offset_ledger_check,
-    lines.stream_word_count, lines.stream_visit_count,
+    lines.stream_word_count, lines.stream_visit_count, latency.topic_url_latency_percentiles,
+    city.city_activity_late_report, consumers.consumer_lag_history,
 ]
 
 
@@ -41,3 +42,16 @@ def test_topic_filter_and_pruning_reach_the_scan(spark, sf001):
 def test_cell_column_filters_reach_the_scan(spark, sf001):
     plan = _plan(keyed_store.user_city_dimension(spark, sf001))
     assert "EqualTo(family,info)" in plan and "EqualTo(qualifier,city)" in plan
+
+
+def test_percentile_nulls_are_not_filtered_before_the_aggregate(spark, sf001):
+    """The scan-side filter holds only the topic test, not a copy of the
+    envelope and line parsing."""
+    plan = latency.topic_url_latency_percentiles(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and all("from_json" not in line for line in filters)
+
+
+def test_lag_history_scans_the_log_a_fixed_number_of_times(spark, sf001):
+    plan = _plan(consumers.consumer_lag_history(spark, sf001))
+    assert plan.count("topic_log.parquet") <= 4
