@@ -19,10 +19,12 @@ def people_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sort_people(people: DataFrame) -> DataFrame:
     """(rank, name, age) of accepted rows, ranked by name in code point order
     (Spark compares strings as UTF-8 bytes, which is code point order), ties
-    by age."""
+    by age. Rows equal in both are interchangeable; the line's place in its
+    file breaks the tie only so that the range partitioner can split a name
+    shared by many rows instead of sending all of them to one task."""
     named = people.where(F.col("status") == "ok").select(
-        F.concat_ws(" ", "last_name", "first_name").alias("name"), "age")
-    return global_rank(named, ["name", "age"]).select("rank", "name", "age")
+        F.concat_ws(" ", "last_name", "first_name").alias("name"), "age", "path", "line_no")
+    return global_rank(named, ["name", "age", "path", "line_no"]).select("rank", "name", "age")
 
 
 def sorted_people(spark: SparkSession, tables_dir: str) -> DataFrame:
