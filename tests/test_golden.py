@@ -1,6 +1,7 @@
 """Small hand-made cases with known answers for every parsing rule."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -234,3 +235,34 @@ def test_socket_source_builds_a_stream(spark):
 
     # Only the plan is built; no connection is opened until a query starts.
     assert socket_line_stream(spark, "localhost", 9999).isStreaming
+
+
+def test_text_lines_round_trip_over_many_splits(spark, scratch):
+    import os
+
+    from tidelog.sources.lines import text_lines
+
+    rng = random.Random(9)
+    files = {}
+    for name in ("a.log", "b.log", "c.log"):
+        content = []
+        for i in range(rng.randint(0, 400)):
+            kind = rng.random()
+            if kind < 0.1:
+                content.append("")
+            elif kind < 0.15:
+                content.append("x" * rng.randint(100, 3000))
+            else:
+                content.append(f"{i} é,{'w ' * rng.randint(0, 5)},")
+        files[name] = content
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as fh:
+            fh.write("".join(line + "\n" for line in content))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        assert spark.read.text(scratch).rdd.getNumPartitions() > 3 * len(files)
+        got = [(os.path.basename(r["path"]), r["line_no"], r["value"]) for r in text_lines(spark, scratch).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    want = [(name, i + 1, v) for name, content in files.items() for i, v in enumerate(content)]
+    assert sorted(got) == sorted(want)

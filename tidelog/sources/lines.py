@@ -7,7 +7,7 @@ fields into nulls), keeping the file path and a within-file order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -22,6 +22,32 @@ def text_scan(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def text_lines(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Lines of the text files under ``path`` as a line table: (path,
+    line_no, value), line_no counting from 1 in each file, plus any partition
+    columns of the folder layout (typed by ``schema``, e.g. ``'value string,
+    day date'``, when given).
+
+    A large file is read as several splits in parallel. Each line belongs to
+    the split where it starts, and the rows of one split are consecutive in
+    their task, so a row's place in its split is its id minus the split's
+    first id. A table with one row per split (its first id and line count;
+    bounded by file size over split size) gives the lines of all earlier
+    splits of the same file."""
+    raw = (spark.read.schema(schema) if schema else spark.read).text(path)
+    extra = [c for c in raw.columns if c != "value"]
+    rows = raw.select(F.col("_metadata.file_path").alias("path"),
+                      F.col("_metadata.file_block_start").alias("_split"),
+                      F.monotonically_increasing_id().alias("_id"), "value", *extra)
+    splits = rows.groupBy("path", "_split").agg(F.min("_id").alias("_first"),
+                                                F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("path", "_split", "_first",
+                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    line_no = (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no")
+    return rows.join(starts, ["path", "_split"]).select("path", line_no, "value", *extra)
+
+
 def file_line_stream(spark: SparkSession, directory: str, files_per_batch: int = 1,
                      glob: str | None = None) -> DataFrame:
     """Stream the lines of files appearing in ``directory``, one file per
