@@ -37,12 +37,13 @@ def partition_extent(log: DataFrame) -> DataFrame:
     )
 
 
-def resume_positions(ledger: DataFrame, log: DataFrame) -> DataFrame:
+def resume_positions(ledger: DataFrame, log: DataFrame, extent: DataFrame | None = None) -> DataFrame:
     """next_offset per (group_id, topic, partition), for every partition of
-    each topic a group has entries for, whether or not it has entries."""
+    each topic a group has entries for, whether or not it has entries.
+    ``extent`` is the log's :func:`partition_extent` when already computed."""
     stored = stored_position(ledger).groupBy(*GROUP_KEY).agg(F.max("position").alias("stored"))
     group_topics = ledger.select("group_id", "topic").distinct()
-    extent = partition_extent(log).select(*PARTITION_KEY, "low_offset")
+    extent = (partition_extent(log) if extent is None else extent).select(*PARTITION_KEY, "low_offset")
     log_parts = group_topics.join(extent, "topic")
     rows = stored.join(log_parts, GROUP_KEY, "full")
     return rows.select(*GROUP_KEY, F.coalesce("stored", "low_offset").alias("next_offset"))
@@ -96,10 +97,11 @@ def count_below(log: DataFrame, points: DataFrame, point: str = "point",
 def consumer_lag(ledger: DataFrame, log: DataFrame) -> DataFrame:
     """Per (group_id, topic, partition): next_offset, end_offset (one past
     the highest logged offset) and lag, the messages at or above next_offset."""
-    # One row per group partition, read by several steps of the count below:
-    # written once so that the log is not rescanned for each of them.
-    positions = checkpoint_table(resume_positions(ledger, log), ledger.sparkSession, "lag-positions")
-    extent = partition_extent(log)
+    # One row per log partition and one per group partition, each read by
+    # several later steps: written once so that the log is not rescanned.
+    spark = ledger.sparkSession
+    extent = checkpoint_table(partition_extent(log), spark, "lag-extent")
+    positions = checkpoint_table(resume_positions(ledger, log, extent), spark, "lag-positions")
     below = count_below(log, positions, point="next_offset")
     return below.join(extent, PARTITION_KEY, "left").select(
         *GROUP_KEY, "next_offset", "end_offset",
@@ -238,6 +240,9 @@ def ledger_from_batches(log: DataFrame, group_id: str, topic: str, batch_seconds
         "partition", "offset", batch_floor(F.col("timestamp"), batch_seconds).alias("batch_start"))
     ranges = msgs.groupBy("batch_start", "partition").agg(
         F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"))
+    # One row per batch and partition, read twice below: written once so
+    # that the log is scanned once.
+    ranges = checkpoint_table(ranges, log.sparkSession, "ledger-ranges")
     batches = global_rank(ranges.select("batch_start").distinct(), ["batch_start"], rank="_rank")
     return ranges.join(batches, "batch_start").select(
         F.lit(group_id).alias("group_id"), F.lit(topic).alias("topic"), "partition",
