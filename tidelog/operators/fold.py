@@ -145,7 +145,7 @@ def _summarize_series(values: pd.Series) -> pd.DataFrame:
 
 def pairwise_fold(df: DataFrame, key: str, order: list[str], value: str,
                   result: str = "result", chunk_rows: int = CHUNK_ROWS,
-                  fan_in: int = FAN_IN) -> DataFrame:
+                  fan_in: int = FAN_IN, key_counts: DataFrame | None = None) -> DataFrame:
     """One row per ``key`` with the fold of ``value`` taken in ``order``.
 
     ``order`` columns give a total order within each key; the last one is the
@@ -153,13 +153,16 @@ def pairwise_fold(df: DataFrame, key: str, order: list[str], value: str,
     ``chunk_rows`` values forms one group and is folded by a built-in
     expression over its sorted values; a longer key is grouped by chunks of
     its order, each chunk is summarised (Arrow-batched pandas UDF) and the
-    summaries are combined in order in rounds of bounded fan-in."""
+    summaries are combined in order in rounds of bounded fan-in.
+    ``key_counts`` (key, ``_n``), the number of values per key, saves a pass
+    over ``df`` when the caller has already counted them."""
     *coarse, fine = order
     rows = df.select(key, *order, F.col(value).cast("long").alias("_v"))
     # Keys longer than one chunk: at most rows / chunk_rows of them, so the
     # tagging join broadcasts this small side once its size is measured.
-    long_keys = (rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-                 .where(F.col("_n") > chunk_rows).select(key, F.lit(True).alias("_long")))
+    if key_counts is None:
+        key_counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    long_keys = key_counts.where(F.col("_n") > chunk_rows).select(key, F.lit(True).alias("_long"))
     tagged = rows.join(long_keys, key, "left").withColumn("_long", F.coalesce("_long", F.lit(False)))
     is_long = F.col("_long")
     group_cols = [F.when(is_long, F.col(c)).alias(f"_g_{c}") for c in coarse]

@@ -13,16 +13,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidelog.session import checkpoint_table
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
 
 def global_rank(df: DataFrame, order: Sequence[Column | str], rank: str = "rank") -> DataFrame:
     """Add a 1-based ``rank`` following ``order`` over the whole DataFrame.
-    Rows equal in every order column get distinct, interchangeable ranks."""
+    Rows equal in every order column get distinct, interchangeable ranks.
+
+    The sorted rows are read twice (counted per partition, then numbered), so
+    they are written once to the work folder: the sort runs once, and a lost
+    executor re-reads the written rows instead of sorting again."""
     placed = (df.orderBy(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
                           - F.shiftleft(F.col("_part").cast("long"), _ROW_BITS)))
+    placed = checkpoint_table(placed, df.sparkSession, "ranked")
     counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_base"))

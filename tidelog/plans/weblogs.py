@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidelog.operators.fold import pairwise_fold
 from tidelog.operators.records import access_fields, access_status, parse_access_log
 from tidelog.sources.sinks import write_pair_text, write_parquet, write_quarantine
+from tidelog.session import checkpoint_table
 from tidelog.tables import read_table, spread
 from tidelog.sqltext import fields, int32, minute_time, utc
 
@@ -45,11 +46,17 @@ def pairwise_latency(lines: DataFrame) -> DataFrame:
     line_no) with r = (r + x) / 2 truncated; plus ('NAN', 1) when any line is
     invalid."""
     parsed = access_fields(lines).withColumn("status", access_status())
-    valid = parsed.where(F.col("status") == "ok").select(
-        F.col("url_text").alias("url"), "path", "line_no", "latency")
+    ok = F.col("status") == "ok"
+    # One pass counts valid lines per URL (which URLs need the chunked fold)
+    # and invalid lines (the flag); the small result is written once and read
+    # by both, so the lines are scanned once more, by the fold itself.
+    per_url = parsed.groupBy(F.when(ok, F.col("url_text")).alias("url")).agg(
+        F.count(F.when(ok, 1)).alias("_n"), F.count(F.when(~ok, 1)).alias("_bad"))
+    per_url = checkpoint_table(per_url, lines.sparkSession, "pairwise-urls")
+    valid = parsed.where(ok).select(F.col("url_text").alias("url"), "path", "line_no", "latency")
     folded = pairwise_fold(valid, key="url", order=["path", "line_no"], value="latency",
-                           result="latency")
-    flag = (parsed.where(F.col("status") != "ok").limit(1)
+                           result="latency", key_counts=per_url.where(F.col("_n") > 0).select("url", "_n"))
+    flag = (per_url.agg(F.sum("_bad").alias("_bad")).where(F.col("_bad") > 0)
             .select(F.lit("NAN").alias("url"), F.lit(1).cast("long").alias("latency")))
     return folded.unionByName(flag)
 
