@@ -266,3 +266,18 @@ def test_text_lines_round_trip_over_many_splits(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     want = [(name, i + 1, v) for name, content in files.items() for i, v in enumerate(content)]
     assert sorted(got) == sorted(want)
+
+
+def test_redelivery_report_counts_repeated_key_value_pairs(spark, scratch):
+    t = "2026-03-02 10:00:00"
+    rows = [message("actions", 0, 0, envelope("1,w,2026-3-2 10:00"), t),
+            message("actions", 0, 3, envelope("1,w,2026-3-2 10:00"), t),  # re-delivered copy
+            message("actions", 0, 4, envelope("1,w,2026-3-2 10:00"), t, key="v"),  # other key: distinct
+            message("actions", 0, 5, None, t),  # tombstones of one key repeat each other
+            message("actions", 0, 6, None, t),
+            message("actions", 1, 0, b"x", t, key=None),
+            message("actions", 1, 1, b"x", t, key=None),
+            message("visits", 0, 0, b"{}", t)]
+    folder = write(spark, scratch, topic_log=rows)
+    got = sorted(tuple(r) for r in messages.topic_redelivery_report(spark, folder).collect())
+    assert got == [("actions", 0, 5, 3, 2), ("actions", 1, 2, 1, 1), ("visits", 0, 1, 1, 0)]

@@ -12,7 +12,7 @@ JVM_ONLY = [
     visits.topic_visit_count, visits.topic_visit_count_watermarked, latency.topic_url_latency,
     messages.envelope_reject_report, consumers.consumer_lag, consumers.offset_ledger_check,
     lines.stream_word_count, lines.stream_visit_count, latency.topic_url_latency_percentiles,
-    city.city_activity_late_report, consumers.consumer_lag_history,
+    city.city_activity_late_report, consumers.consumer_lag_history, messages.topic_redelivery_report,
 ]
 
 

@@ -60,6 +60,7 @@ JOBS = {
     "topic_url_hits": latency.topic_url_hits,
     "topic_url_latency_percentiles": latency.topic_url_latency_percentiles,
     "envelope_unwrap": messages.envelope_unwrap,
+    "topic_redelivery_report": messages.topic_redelivery_report,
     "envelope_reject_report": messages.envelope_reject_report,
     "resume_positions": consumers.resume_positions,
     "resume_replay": consumers.resume_replay,

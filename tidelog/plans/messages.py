@@ -87,6 +87,25 @@ _STATUS = envelope_status("value")
 _PAYLOAD = envelope_payload("value")
 
 # Expected results as DuckDB SQL over topic_log.
+def redelivery_counts(log: DataFrame) -> DataFrame:
+    """Per (topic, partition): messages, distinct_messages (distinct key and
+    value pairs, a null key or value counting as one value) and redelivered,
+    the messages that repeat an earlier one's key and value. A producer
+    retry or a consumer replay shows up here; a consumer that needs each
+    message once keeps the first offset of each pair.
+
+    Both levels are partial aggregates: map tasks combine copies of a pair
+    before the shuffle, so a hot key spreads over its distinct values."""
+    pairs = log.groupBy("topic", "partition", "key", "value").agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy("topic", "partition").agg(
+        F.sum("_n").alias("messages"), F.count(F.lit(1)).alias("distinct_messages")).withColumn(
+        "redelivered", F.col("messages") - F.col("distinct_messages"))
+
+
+def topic_redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return redelivery_counts(read_table(spark, tables_dir, "topic_log"))
+
+
 ENVELOPE_UNWRAP_SQL = f"""
 SELECT topic, partition, "offset", decode(key) AS key_text, {_PAYLOAD} AS payload, {_STATUS} AS status
 FROM topic_log
@@ -114,3 +133,10 @@ SELECT topic, partition, "offset", decode(key) AS key_text, decode(value) AS val
        CAST(timezone('UTC', timestamp) AS DATE) AS day
 FROM topic_log
 """
+
+TOPIC_REDELIVERY_REPORT_SQL = """
+WITH g AS (SELECT topic, partition, key, value, count(*) AS n FROM topic_log GROUP BY ALL)
+SELECT topic, partition, CAST(sum(n) AS BIGINT) AS messages, count(*) AS distinct_messages,
+       CAST(sum(n) - count(*) AS BIGINT) AS redelivered
+FROM g GROUP BY ALL
+"""
