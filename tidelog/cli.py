@@ -28,6 +28,7 @@ JOBS = {
     "url_latency": weblogs.url_latency,
     "url_latency_pairwise": weblogs.url_latency_pairwise,
     "url_hit_count": weblogs.url_hit_count,
+    "url_latency_percentiles": weblogs.url_latency_percentiles,
     "access_log_load": weblogs.access_log_load,
     "staff_table_load": loads.staff_table_load,
     "dept_table_load": loads.dept_table_load,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.operators.fold import pairwise_fold
+from tidelog.operators.quantiles import nearest_rank_percentiles
 from tidelog.operators.records import access_fields, access_status, parse_access_log
 from tidelog.sources.sinks import write_pair_text, write_parquet, write_quarantine
 from tidelog.session import checkpoint_table
@@ -33,6 +34,18 @@ def mean_latency(lines: DataFrame) -> DataFrame:
     return sums.where(F.col("_n") > 0).select("url", F.expr("_sum div _n").alias("mean_latency"))
 
 
+def latency_percentiles(lines: DataFrame) -> DataFrame:
+    """(url, lines, p50, p95, p99): exact nearest-rank latency percentiles
+    per URL over the same lines as the mean (6+ fields, integer latency).
+    Lines are counted per (URL, latency) before the shuffle, so a hot URL is
+    one row per distinct latency."""
+    usable = (F.col("n_fields") >= 6) & F.col("latency").isNotNull()
+    timed = access_fields(lines).select(F.col("url_text").alias("url"),
+                                        F.when(usable, F.col("latency")).alias("latency"))
+    return nearest_rank_percentiles(timed, ["url"], "latency", count="lines").select(
+        "url", "lines", "p50", "p95", "p99")
+
+
 def hit_count(lines: DataFrame) -> DataFrame:
     """(url, hits) over lines with 6+ fields and a URL starting with '/'."""
     hit = (F.col("n_fields") >= 6) & F.col("url_text").startswith("/")
@@ -69,6 +82,10 @@ def url_latency_pairwise(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairwise_latency(access_lines(spark, tables_dir))
 
 
+def url_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return latency_percentiles(access_lines(spark, tables_dir))
+
+
 def url_hit_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hit_count(access_lines(spark, tables_dir))
 
@@ -116,6 +133,16 @@ SELECT url, CAST(sum(lat) AS BIGINT) // count(*) AS mean_latency FROM a
 WHERE n >= 6 AND lat IS NOT NULL GROUP BY url
 """
 
+URL_LATENCY_PERCENTILES_SQL = _ACCESS + """
+, v AS (SELECT url, lat, count(*) AS c FROM a WHERE n >= 6 AND lat IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, sum(c) OVER (PARTITION BY url ORDER BY lat) AS run, sum(c) OVER (PARTITION BY url) AS total FROM v)
+SELECT url, CAST(max(total) AS BIGINT) AS lines,
+       min(lat) FILTER (WHERE run >= (50 * total + 99) // 100) AS p50,
+       min(lat) FILTER (WHERE run >= (95 * total + 99) // 100) AS p95,
+       min(lat) FILTER (WHERE run >= (99 * total + 99) // 100) AS p99
+FROM r GROUP BY url
+"""
+
 URL_HIT_COUNT_SQL = _ACCESS + """
 SELECT url, count(*) AS hits FROM a WHERE n >= 6 AND starts_with(url, '/') GROUP BY url
 """
