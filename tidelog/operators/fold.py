@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidelog.session import checkpoint_table
+
 LOW = -(2 ** 31)
 HIGH = 2 ** 31 - 1
 RAW_LIMIT = 40      # runs shorter than this are kept as raw values
@@ -153,16 +155,26 @@ def pairwise_fold(df: DataFrame, key: str, order: list[str], value: str,
     ``chunk_rows`` values forms one group and is folded by a built-in
     expression over its sorted values; a longer key is grouped by chunks of
     its order, each chunk is summarised (Arrow-batched pandas UDF) and the
-    summaries are combined in order in rounds of bounded fan-in.
-    ``key_counts`` (key, ``_n``), the number of values per key, saves a pass
-    over ``df`` when the caller has already counted them."""
+    summaries are combined in order in rounds of at most ``fan_in`` until one
+    remains per key. ``key_counts`` (key, ``_n``), the number of values per
+    key, saves a pass over ``df`` when the caller has already counted them;
+    otherwise they are counted and written once to the work folder. Either
+    way the table is small (one row per key), and when no key is longer than
+    one chunk the fold is a single aggregate with no Python step."""
+    spark = df.sparkSession
     *coarse, fine = order
     rows = df.select(key, *order, F.col(value).cast("long").alias("_v"))
-    # Keys longer than one chunk: at most rows / chunk_rows of them, so the
-    # tagging join broadcasts this small side once its size is measured.
     if key_counts is None:
-        key_counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        key_counts = checkpoint_table(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")), spark, "fold-keys")
     long_keys = key_counts.where(F.col("_n") > chunk_rows).select(key, F.lit(True).alias("_long"))
+    ordered = F.array_sort(F.collect_list(F.struct(*order, "_v")))
+    if long_keys.limit(1).count() == 0:
+        grouped = rows.groupBy(key).agg(ordered.alias("_seq")).withColumn(
+            "_vals", F.expr("transform(_seq, s -> s._v)"))
+        return grouped.select(key, _sql_fold("_vals").alias(result))
+
+    # Keys longer than one chunk: at most rows / chunk_rows of them, so the
+    # tagging join broadcasts this small side once its size is measured.
     tagged = rows.join(long_keys, key, "left").withColumn("_long", F.coalesce("_long", F.lit(False)))
     is_long = F.col("_long")
     group_cols = [F.when(is_long, F.col(c)).alias(f"_g_{c}") for c in coarse]
@@ -171,8 +183,7 @@ def pairwise_fold(df: DataFrame, key: str, order: list[str], value: str,
     # filters below are not pushed under the aggregate and both branches
     # share its shuffle.
     grouped = tagged.groupBy(key, *group_cols).agg(
-        F.max("_long").alias("_long"),
-        F.array_sort(F.collect_list(F.struct(*order, "_v"))).alias("_seq")).withColumn(
+        F.max("_long").alias("_long"), ordered.alias("_seq")).withColumn(
         "_vals", F.expr("transform(_seq, s -> s._v)")).drop("_seq")
 
     short_folds = grouped.where(~is_long).select(key, _sql_fold("_vals").alias(result))
@@ -183,8 +194,12 @@ def pairwise_fold(df: DataFrame, key: str, order: list[str], value: str,
     ranked = runs.select(key, F.col("_s.*"), (F.row_number().over(
         Window.partitionBy(key).orderBy(*[f"_g_{c}" for c in coarse], "_chunk")) - 1)
         .cast("long").alias("_seq"))
+    # One row per chunk of a long key: written once, and its largest
+    # position tells how many combining rounds are needed.
+    level = checkpoint_table(ranked.select(key, "_seq", *SUMMARY.fieldNames()), spark, "fold-runs")
     level_schema = T.StructType([T.StructField(key, df.schema[key].dataType),
                                  T.StructField("_seq", T.LongType())] + list(SUMMARY.fields))
+    most_runs = (level.agg(F.max("_seq")).first()[0] or 0) + 1
 
     def combine(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_seq", kind="stable")
@@ -196,11 +211,16 @@ def pairwise_fold(df: DataFrame, key: str, order: list[str], value: str,
         row.update(_to_row(acc))
         return pd.DataFrame([row])
 
-    # Groups of ``fan_in`` consecutive summaries, then all that remain of a
-    # key: at most chunks / fan_in rows.
-    level = ranked.select(key, "_seq", *SUMMARY.fieldNames())
-    level = (level.withColumn("_grp", F.floor(F.col("_seq") / fan_in))
-             .groupBy(key, "_grp").applyInPandas(combine, level_schema))
+    # Each round combines groups of ``fan_in`` consecutive summaries; a
+    # combined row keeps the position of its first summary, so round i groups
+    # positions by fan_in ** i. The last round combines the at most
+    # ``fan_in`` summaries left per key.
+    width, remaining = 1, most_runs
+    while remaining > fan_in:
+        width *= fan_in
+        level = (level.withColumn("_grp", F.floor(F.col("_seq") / width))
+                 .groupBy(key, "_grp").applyInPandas(combine, level_schema))
+        remaining = -(-most_runs // width)
     level = level.groupBy(key).applyInPandas(combine, level_schema)
     long_folds = level.select(key, F.coalesce("start", _sql_fold("raw")).alias(result))
     return short_folds.unionByName(long_folds)
