@@ -37,7 +37,7 @@ def partition_extent(log: DataFrame) -> DataFrame:
     )
 
 
-def resume_positions(ledger: DataFrame, log: DataFrame, extent: DataFrame | None = None) -> DataFrame:
+def resume_positions(ledger: DataFrame, log: DataFrame | None, extent: DataFrame | None = None) -> DataFrame:
     """next_offset per (group_id, topic, partition), for every partition of
     each topic a group has entries for, whether or not it has entries.
     ``extent`` is the log's :func:`partition_extent` when already computed."""
@@ -57,51 +57,85 @@ def replay_positions(ledger: DataFrame) -> DataFrame:
         *GROUP_KEY, F.col("_last.from_offset").alias("replay_offset"))
 
 
-def count_below(log: DataFrame, points: DataFrame, point: str = "point",
-                block: int = OFFSET_BLOCK) -> DataFrame:
-    """For each row of ``points`` (topic, partition, ``point``), add
-    ``below``: the number of log messages of that partition with offset less
-    than the point. Exact; gaps in offsets are not counted.
+def offset_blocks(log: DataFrame, points: DataFrame, point: str = "point",
+                  block: int = OFFSET_BLOCK) -> DataFrame:
+    """One row per (topic, partition, block of ``block`` offsets) holding a
+    message or a point of ``points``: ``_n`` messages, ``_lo`` and ``_hi``
+    the lowest and highest offset (null without messages) and ``_offs`` the
+    offsets of a block holding a point (empty otherwise).
 
-    One pass over the log: messages are tagged when their block of offsets
-    holds a point (a join with one row per such block), and a partial
-    aggregate per block counts the messages and collects the offsets of
-    tagged blocks only (at most ``block`` of them). A window over one row
-    per block then gives the messages of all earlier blocks."""
+    One pass over the log: messages are tagged when their block holds a
+    point (a join with one row per such block), and a partial aggregate per
+    block counts them and collects the offsets of tagged blocks only."""
     log_blocks = log.select(*PARTITION_KEY, "offset").withColumn(
         "_block", F.floor(F.col("offset") / block))
-    pts = (points.select(*PARTITION_KEY, F.col(point).alias("_point"))
-           .where(F.col("_point").isNotNull()).distinct()
-           .withColumn("_block", F.floor(F.col("_point") / block)))
-    point_blocks = pts.select(*PARTITION_KEY, "_block").distinct().withColumn("_has", F.lit(True))
+    point_blocks = (points.select(*PARTITION_KEY, F.floor(F.col(point) / block).alias("_block"))
+                    .where(F.col("_block").isNotNull()).distinct().withColumn("_has", F.lit(True)))
     tagged = log_blocks.join(point_blocks, PARTITION_KEY + ["_block"], "left")
     per_block = tagged.groupBy(*PARTITION_KEY, "_block").agg(
-        F.count(F.lit(1)).alias("_n"), F.collect_list(F.when(F.col("_has"), F.col("offset"))).alias("_offs"))
+        F.count(F.lit(1)).alias("_n"), F.min("offset").alias("_lo"), F.max("offset").alias("_hi"),
+        F.collect_list(F.when(F.col("_has"), F.col("offset"))).alias("_offs"))
     # Blocks that hold a point but no message still need their prefix.
     empty = point_blocks.select(*PARTITION_KEY, "_block", F.lit(0).cast("long").alias("_n"),
+                                F.lit(None).cast("long").alias("_lo"), F.lit(None).cast("long").alias("_hi"),
                                 F.array().cast("array<bigint>").alias("_offs"))
-    blocks = per_block.unionByName(empty).groupBy(*PARTITION_KEY, "_block").agg(
-        F.sum("_n").alias("_n"), F.flatten(F.collect_list("_offs")).alias("_offs"))
+    return per_block.unionByName(empty).groupBy(*PARTITION_KEY, "_block").agg(
+        F.sum("_n").alias("_n"), F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"),
+        F.flatten(F.collect_list("_offs")).alias("_offs"))
+
+
+def extent_from_blocks(blocks: DataFrame) -> DataFrame:
+    """:func:`partition_extent` from the table of :func:`offset_blocks`."""
+    return blocks.groupBy(*PARTITION_KEY).agg(
+        F.min("_lo").alias("low_offset"), (F.max("_hi") + 1).alias("end_offset"),
+        F.sum("_n").alias("messages")).where(F.col("messages") > 0)
+
+
+def below_from_blocks(blocks: DataFrame, points: DataFrame, point: str = "point",
+                      block: int = OFFSET_BLOCK) -> DataFrame:
+    """Add ``below`` to ``points`` from the table of :func:`offset_blocks`.
+    A point whose block was not tagged counts only earlier blocks, which is
+    exact for a partition's lowest offset. A window over one row per block
+    gives the messages of all earlier blocks."""
+    pts = (points.select(*PARTITION_KEY, F.col(point).alias("_point"))
+           .where(F.col("_point").isNotNull()).distinct()
+           .withColumn("_block", F.floor(F.col("_point") / block)))
     earlier = Window.partitionBy(*PARTITION_KEY).orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     prefix = blocks.select(*PARTITION_KEY, "_block", "_offs",
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    below = pts.join(prefix, PARTITION_KEY + ["_block"]).select(
+    inside = F.coalesce(F.size(F.filter("_offs", lambda o: o < F.col("_point"))), F.lit(0))
+    below = pts.join(prefix, PARTITION_KEY + ["_block"], "left").select(
         *PARTITION_KEY, F.col("_point").alias(point),
-        (F.col("_before") + F.size(F.filter("_offs", lambda o: o < F.col("_point")))).cast("long").alias("below"))
+        (F.coalesce("_before", F.lit(0)) + inside).cast("long").alias("below"))
     return points.join(below, PARTITION_KEY + [point], "left").withColumn(
         "below", F.coalesce("below", F.lit(0).cast("long")))
 
 
+def count_below(log: DataFrame, points: DataFrame, point: str = "point",
+                block: int = OFFSET_BLOCK) -> DataFrame:
+    """For each row of ``points`` (topic, partition, ``point``), add
+    ``below``: the number of log messages of that partition with offset less
+    than the point. Exact; gaps in offsets are not counted. Reads the log
+    once (see :func:`offset_blocks`)."""
+    return below_from_blocks(offset_blocks(log, points, point, block), points, point, block)
+
+
 def consumer_lag(ledger: DataFrame, log: DataFrame) -> DataFrame:
     """Per (group_id, topic, partition): next_offset, end_offset (one past
-    the highest logged offset) and lag, the messages at or above next_offset."""
-    # One row per log partition and one per group partition, each read by
-    # several later steps: written once so that the log is not rescanned.
+    the highest logged offset) and lag, the messages at or above next_offset.
+
+    The log is read once, into the table of offset blocks tagged at the
+    stored positions; it is small (one row per block of offsets) and written
+    once, and the partition extent and the counts both come from it. A
+    partition without stored entries resumes at its lowest offset, below
+    which nothing lies."""
     spark = ledger.sparkSession
-    extent = checkpoint_table(partition_extent(log), spark, "lag-extent")
-    positions = checkpoint_table(resume_positions(ledger, log, extent), spark, "lag-positions")
-    below = count_below(log, positions, point="next_offset")
+    stored = stored_position(ledger).groupBy(*GROUP_KEY).agg(F.max("position").alias("next_offset"))
+    blocks = checkpoint_table(offset_blocks(log, stored, point="next_offset"), spark, "lag-blocks")
+    extent = extent_from_blocks(blocks)
+    positions = resume_positions(ledger, None, extent)
+    below = below_from_blocks(blocks, positions, point="next_offset")
     return below.join(extent, PARTITION_KEY, "left").select(
         *GROUP_KEY, "next_offset", "end_offset",
         (F.coalesce("messages", F.lit(0)) - F.col("below")).alias("lag"))
