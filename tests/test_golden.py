@@ -268,7 +268,7 @@ def test_text_lines_round_trip_over_many_splits(spark, scratch):
     assert sorted(got) == sorted(want)
 
 
-def test_redelivery_report_counts_repeated_key_value_pairs(spark, scratch):
+def test_redelivery_report_and_dedup_on_repeated_key_value_pairs(spark, scratch):
     t = "2026-03-02 10:00:00"
     rows = [message("actions", 0, 0, envelope("1,w,2026-3-2 10:00"), t),
             message("actions", 0, 3, envelope("1,w,2026-3-2 10:00"), t),  # re-delivered copy
@@ -281,3 +281,5 @@ def test_redelivery_report_counts_repeated_key_value_pairs(spark, scratch):
     folder = write(spark, scratch, topic_log=rows)
     got = sorted(tuple(r) for r in messages.topic_redelivery_report(spark, folder).collect())
     assert got == [("actions", 0, 5, 3, 2), ("actions", 1, 2, 1, 1), ("visits", 0, 1, 1, 0)]
+    kept = sorted((r["topic"], r["partition"], r["offset"]) for r in messages.topic_dedup(spark, folder).collect())
+    assert kept == [("actions", 0, 0), ("actions", 0, 4), ("actions", 0, 5), ("actions", 1, 0), ("visits", 0, 0)]

@@ -62,6 +62,7 @@ JOBS = {
     "topic_url_latency_percentiles": latency.topic_url_latency_percentiles,
     "envelope_unwrap": messages.envelope_unwrap,
     "topic_redelivery_report": messages.topic_redelivery_report,
+    "topic_dedup": messages.topic_dedup,
     "envelope_reject_report": messages.envelope_reject_report,
     "resume_positions": consumers.resume_positions,
     "resume_replay": consumers.resume_replay,

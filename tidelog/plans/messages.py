@@ -102,6 +102,24 @@ def redelivery_counts(log: DataFrame) -> DataFrame:
         "redelivered", F.col("messages") - F.col("distinct_messages"))
 
 
+def first_deliveries(log: DataFrame) -> DataFrame:
+    """The messages that do not repeat an earlier message's key and value in
+    their topic partition: the first offset of each pair. The pairs' first
+    offsets are a partial aggregate (copies combine map-side, so a hot pair
+    never gathers in one task), joined back on the unique (topic, partition,
+    offset)."""
+    firsts = log.groupBy("topic", "partition", "key", "value").agg(F.min("offset").alias("offset"))
+    return log.join(firsts.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_semi")
+
+
+def topic_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message log with re-delivered copies removed, decoded, for
+    consumers that must see each message once."""
+    kept = first_deliveries(read_table(spark, tables_dir, "topic_log"))
+    return kept.select("topic", "partition", "offset", F.col("key").cast("string").alias("key_text"),
+                       F.col("value").cast("string").alias("value_text"), "timestamp")
+
+
 def topic_redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return redelivery_counts(read_table(spark, tables_dir, "topic_log"))
 
@@ -140,3 +158,9 @@ SELECT topic, partition, CAST(sum(n) AS BIGINT) AS messages, count(*) AS distinc
        CAST(sum(n) - count(*) AS BIGINT) AS redelivered
 FROM g GROUP BY ALL
 """
+
+TOPIC_DEDUP_SQL = """
+WITH f AS (SELECT topic, partition, min("offset") AS "offset" FROM topic_log GROUP BY topic, partition, key, value)
+SELECT t.topic, t.partition, t."offset", decode(t.key) AS key_text, decode(t.value) AS value_text, t.timestamp
+FROM topic_log t JOIN f USING (topic, partition, "offset")
+"""
