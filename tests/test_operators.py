@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidelog.operators.asof import asof_lookup
 from tidelog.operators.fold import compose, half_step, pairwise_fold, summarize
-from tidelog.operators.offsets import count_below, end_offset_at, merged_ranges
+from tidelog.operators.offsets import below_from_blocks, count_below, end_offset_at, merged_ranges, offset_blocks
 from tidelog.operators.ordering import global_rank, max_before
 from tidelog.operators.quantiles import nearest_rank_percentiles
 
@@ -84,9 +84,12 @@ def test_count_below_matches_brute_force(spark):
     points = [("t", 0, p) for p in [0, 1, 5, 999, 1000, 1001, 2999, 3000, 5000]] + [("t", 1, 4), ("t", 2, 3)]
     pdf = spark.createDataFrame(points, "topic string, partition int, point long")
     got = {(r["partition"], r["point"]): r["below"] for r in count_below(log, pdf, block=64).collect()}
+    blocks = offset_blocks(log, pdf, block=64)
+    one_pass = {(r["partition"], r["point"]): r["below"]
+                for r in below_from_blocks(blocks, pdf, block=64).collect()}
     for _, part, p in points:
         pool = offsets if part == 0 else (list(range(10)) if part == 1 else [])
-        assert got[(part, p)] == sum(1 for o in pool if o < p)
+        assert got[(part, p)] == one_pass[(part, p)] == sum(1 for o in pool if o < p)
 
 
 def test_merged_ranges(spark):

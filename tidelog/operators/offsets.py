@@ -7,9 +7,9 @@ stored position; a partition of one of its topics with no entries starts at
 the lowest offset present in the log.
 
 Counting messages at or above a position uses per-block prefix counts: the
-log is reduced to one count per block of offsets, and only the offsets of a
-block holding the position are kept, so a hot partition is spread over many
-blocks instead of one task.
+log is reduced to one count per block of offsets, and only the block holding
+the position is looked at offset by offset, so a hot partition is spread over
+many blocks instead of one task.
 """
 
 from __future__ import annotations
@@ -116,9 +116,43 @@ def count_below(log: DataFrame, points: DataFrame, point: str = "point",
                 block: int = OFFSET_BLOCK) -> DataFrame:
     """For each row of ``points`` (topic, partition, ``point``), add
     ``below``: the number of log messages of that partition with offset less
-    than the point. Exact; gaps in offsets are not counted. Reads the log
-    once (see :func:`offset_blocks`)."""
-    return below_from_blocks(offset_blocks(log, points, point, block), points, point, block)
+    than the point. Exact; gaps in offsets are not counted.
+
+    Two passes over the log: one count per block of offsets, then only the
+    messages of blocks holding a point, ranked inside their block by a
+    window. With points in most blocks this is faster than collecting each
+    tagged block's offsets in one pass (:func:`offset_blocks`), which suits
+    few points."""
+    log_blocks = log.select(*PARTITION_KEY, "offset").withColumn(
+        "_block", F.floor(F.col("offset") / block))
+    pts = (points.select(*PARTITION_KEY, F.col(point).alias("_point"))
+           .where(F.col("_point").isNotNull()).distinct()
+           .withColumn("_block", F.floor(F.col("_point") / block)))
+    # Messages per block, with every block holding a point present (count 0
+    # when it holds no message), then the messages of all earlier blocks.
+    per_block = (log_blocks.groupBy(*PARTITION_KEY, "_block").agg(F.count(F.lit(1)).alias("_n"))
+                 .unionByName(pts.select(*PARTITION_KEY, "_block", F.lit(0).cast("long").alias("_n")))
+                 .groupBy(*PARTITION_KEY, "_block").agg(F.sum("_n").alias("_n")))
+    earlier = Window.partitionBy(*PARTITION_KEY).orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    prefix = per_block.select(*PARTITION_KEY, "_block",
+                              F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    # Inside a point's block: messages sorted with the points, a point sorting
+    # before a message at the same offset, count messages seen so far.
+    marks = pts.select(*PARTITION_KEY, "_block", F.col("_point").alias("_at"), F.lit(0).alias("_kind"))
+    msgs = log_blocks.join(pts.select(*PARTITION_KEY, "_block").distinct(),
+                           PARTITION_KEY + ["_block"], "left_semi").select(
+        *PARTITION_KEY, "_block", F.col("offset").alias("_at"), F.lit(1).alias("_kind"))
+    seen = Window.partitionBy(*PARTITION_KEY, "_block").orderBy("_at", "_kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    inside = (marks.unionByName(msgs)
+              .withColumn("_inside", F.sum("_kind").over(seen))
+              .where(F.col("_kind") == 0)
+              .select(*PARTITION_KEY, "_block", F.col("_at").alias(point), "_inside"))
+    below = inside.join(prefix, PARTITION_KEY + ["_block"]).select(
+        *PARTITION_KEY, point, (F.col("_before") + F.col("_inside")).cast("long").alias("below"))
+    return points.join(below, PARTITION_KEY + [point], "left").withColumn(
+        "below", F.coalesce("below", F.lit(0).cast("long")))
 
 
 def consumer_lag(ledger: DataFrame, log: DataFrame) -> DataFrame:
