@@ -169,3 +169,19 @@ def test_late_report_stream_matches_batch(spark, scratch):
     assert got == want
     assert [(r[0], r[1].strftime("%H:%M"), r[2], r[3], r[4]) for r in got] == [
         (0, "09:40", 2, 2, 0), (0, "10:00", 2, 0, 1), (1, "10:00", 1, 0, 1)]
+
+
+def test_dedup_stream_drops_redelivered_copies(spark, scratch):
+    src, out, ck = f"{scratch}/log", f"{scratch}/out", f"{scratch}/ck"
+    first = [message("actions", 0, 0, envelope("1,w,2026-3-2 10:00"), "2026-03-02 10:00:01"),
+             message("actions", 0, 1, envelope("1,r,2026-3-2 10:00"), "2026-03-02 10:00:02")]
+    # Offsets 2 and 3 repeat offset 0 in later batches, within the delay; the same
+    # pair in partition 1 is not a copy.
+    second = [message("actions", 0, 2, envelope("1,w,2026-3-2 10:00"), "2026-03-02 10:00:03"),
+              message("actions", 1, 0, envelope("1,w,2026-3-2 10:00"), "2026-03-02 10:00:04")]
+    third = [message("actions", 0, 3, envelope("1,w,2026-3-2 10:00"), "2026-03-02 10:03:00")]
+    for rows in (first, second, third):
+        _log_file(spark, src, rows)
+        _run(jobs.dedup_messages(log_table_stream(spark, src), out, ck, trigger=NOW))
+    got = sorted((r["partition"], r["offset"]) for r in read_per_batch(spark, out).collect())
+    assert got == [(0, 0), (0, 1), (1, 0)]

@@ -112,6 +112,21 @@ def late_report_running(messages: DataFrame, sink_dir: str, checkpoint_dir: str,
     return start_running_aggregate(report, sink_dir, checkpoint_dir, **opts)
 
 
+def dedup_messages(messages: DataFrame, sink_dir: str, checkpoint_dir: str,
+                   delay_minutes: int = 10, **opts) -> StreamingQuery:
+    """Pass each message on once: a message repeating the key and value of
+    an earlier one in its topic partition is dropped when it arrives within
+    ``delay_minutes`` of the broker-time watermark. Streaming state holds
+    the pairs seen within the delay only, not every pair ever seen."""
+    deduped = (messages.withWatermark("timestamp", f"{delay_minutes} minutes")
+               .dropDuplicatesWithinWatermark(["topic", "partition", "key", "value"]))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch.select("topic", "partition", "offset", F.col("key").cast("string").alias("key_text"),
+                            F.col("value").cast("string").alias("value_text"), "timestamp")
+    return start_per_batch(deduped, per_batch, sink_dir, checkpoint_dir, **opts)
+
+
 def read_watermarked_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
     minutes = read_running(spark, sink_dir, ["visit_time"])
     return minutes.groupBy(floor_minutes(F.col("visit_time"), 5).alias("bucket_start")).agg(
