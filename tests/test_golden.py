@@ -283,3 +283,6 @@ def test_redelivery_report_and_dedup_on_repeated_key_value_pairs(spark, scratch)
     assert got == [("actions", 0, 5, 3, 2), ("actions", 1, 2, 1, 1), ("visits", 0, 1, 1, 0)]
     kept = sorted((r["topic"], r["partition"], r["offset"]) for r in messages.topic_dedup(spark, folder).collect())
     assert kept == [("actions", 0, 0), ("actions", 0, 4), ("actions", 0, 5), ("actions", 1, 0), ("visits", 0, 0)]
+    hot = sorted((r["topic"], r["partition"], r["messages"], round(r["share"], 4))
+                 for r in messages.topic_partition_hotspots(spark, folder).collect())
+    assert hot == [("actions", 0, 5, round(5 / 7, 4)), ("actions", 1, 2, round(2 / 7, 4)), ("visits", 0, 1, 1.0)]

@@ -13,7 +13,7 @@ JVM_ONLY = [
     messages.envelope_reject_report, consumers.consumer_lag, consumers.offset_ledger_check,
     lines.stream_word_count, lines.stream_visit_count, latency.topic_url_latency_percentiles,
     city.city_activity_late_report, consumers.consumer_lag_history, messages.topic_redelivery_report,
-    weblogs.url_latency_percentiles, messages.topic_dedup,
+    weblogs.url_latency_percentiles, messages.topic_dedup, messages.topic_partition_hotspots,
 ]
 
 

@@ -63,6 +63,7 @@ JOBS = {
     "envelope_unwrap": messages.envelope_unwrap,
     "topic_redelivery_report": messages.topic_redelivery_report,
     "topic_dedup": messages.topic_dedup,
+    "topic_partition_hotspots": messages.topic_partition_hotspots,
     "envelope_reject_report": messages.envelope_reject_report,
     "resume_positions": consumers.resume_positions,
     "resume_replay": consumers.resume_replay,

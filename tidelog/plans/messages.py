@@ -7,12 +7,12 @@ topic's record format. ``with_message_status`` combines both outcomes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.envelope import unwrap_envelope
 from tidelog.functions.text import field, split_fields, strict_int, text_before
-from tidelog.functions.times import minute_shape, utc_date, with_minute_time
+from tidelog.functions.times import batch_floor, minute_shape, utc_date, with_minute_time
 from tidelog.tables import read_table, spread
 from tidelog.sqltext import envelope_payload, envelope_status, fields, int32, minute_time
 
@@ -120,6 +120,24 @@ def topic_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.col("value").cast("string").alias("value_text"), "timestamp")
 
 
+def partition_hotspots(log: DataFrame) -> DataFrame:
+    """Per topic, partition and hour of broker time: messages, bytes (key and
+    value) and the partition's share of its topic's messages that hour. A
+    partial aggregate, then a window over the few partitions of each topic
+    and hour."""
+    hour = batch_floor(F.col("timestamp"), 3600).alias("hour_start")
+    size = F.coalesce(F.octet_length("key"), F.lit(0)) + F.coalesce(F.octet_length("value"), F.lit(0))
+    counts = log.groupBy("topic", "partition", hour).agg(
+        F.count(F.lit(1)).alias("messages"), F.sum(size.cast("long")).alias("bytes"))
+    topic_hour = Window.partitionBy("topic", "hour_start")
+    return counts.withColumn("share", F.col("messages") / F.sum("messages").over(topic_hour))
+
+
+def topic_partition_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which partitions the hot key overloads, hour by hour."""
+    return partition_hotspots(read_table(spark, tables_dir, "topic_log"))
+
+
 def topic_redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return redelivery_counts(read_table(spark, tables_dir, "topic_log"))
 
@@ -164,3 +182,12 @@ WITH f AS (SELECT topic, partition, min("offset") AS "offset" FROM topic_log GRO
 SELECT t.topic, t.partition, t."offset", decode(t.key) AS key_text, decode(t.value) AS value_text, t.timestamp
 FROM topic_log t JOIN f USING (topic, partition, "offset")
 """
+
+TOPIC_PARTITION_HOTSPOTS_SQL = """
+WITH c AS (SELECT topic, partition,
+                  to_timestamp((epoch_us(timestamp) - epoch_us(timestamp) % 3600000000) // 1000000) AS hour_start,
+                  count(*) AS messages,
+                  CAST(sum(coalesce(octet_length(key), 0) + coalesce(octet_length(value), 0)) AS BIGINT) AS bytes
+           FROM topic_log GROUP BY ALL)
+SELECT *, messages / sum(messages) OVER (PARTITION BY topic, hour_start) AS share FROM c
+"""
