@@ -104,12 +104,12 @@ def redelivery_counts(log: DataFrame) -> DataFrame:
 
 def first_deliveries(log: DataFrame) -> DataFrame:
     """The messages that do not repeat an earlier message's key and value in
-    their topic partition: the first offset of each pair. The pairs' first
-    offsets are a partial aggregate (copies combine map-side, so a hot pair
-    never gathers in one task), joined back on the unique (topic, partition,
-    offset)."""
-    firsts = log.groupBy("topic", "partition", "key", "value").agg(F.min("offset").alias("offset"))
-    return log.join(firsts.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_semi")
+    their topic partition: per (topic, partition, key, value), the first
+    offset and its broker timestamp. One partial aggregate: copies combine
+    map-side, so a hot pair never gathers in one task, and the key and value
+    come out as the grouping keys, so nothing is joined back."""
+    return log.groupBy("topic", "partition", "key", "value").agg(
+        F.min("offset").alias("offset"), F.min_by("timestamp", "offset").alias("timestamp"))
 
 
 def topic_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
