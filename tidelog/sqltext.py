@@ -1,4 +1,4 @@
-"""DuckDB text for the reference SQL kept beside the jobs.
+"""DuckDB text for the expected-result SQL kept beside the jobs.
 
 Each job module states the expected result of its queries as DuckDB SQL over
 the input tables registered as views under their own names. These helpers
