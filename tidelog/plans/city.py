@@ -108,11 +108,12 @@ def city_activity_distinct_users(spark: SparkSession, tables_dir: str) -> DataFr
 def stored_counts(batch_counts: DataFrame) -> DataFrame:
     """Keyed table after storing each batch's counts in batch order: the
     count of the latest batch holding each row key."""
-    newest = F.max(F.struct("batch_start", "count")).alias("_newest")
-    return batch_counts.groupBy("row_key").agg(newest).select(
+    # max_by keeps a fixed-width buffer, so the aggregate stays a hash aggregate.
+    newest = batch_counts.groupBy("row_key").agg(
+        F.max_by("count", "batch_start").alias("_count"), F.max("batch_start").alias("batch_start"))
+    return newest.select(
         "row_key", F.lit(CITY_FAMILY).alias("family"), F.lit(CITY_QUALIFIER).alias("qualifier"),
-        F.col("_newest.count").cast("string").alias("value"),
-        F.col("_newest.batch_start").alias("batch_start"))
+        F.col("_count").cast("string").alias("value"), "batch_start")
 
 
 def city_activity_store(spark: SparkSession, tables_dir: str) -> DataFrame:
