@@ -286,3 +286,22 @@ def test_redelivery_report_and_dedup_on_repeated_key_value_pairs(spark, scratch)
     hot = sorted((r["topic"], r["partition"], r["messages"], round(r["share"], 4))
                  for r in messages.topic_partition_hotspots(spark, folder).collect())
     assert hot == [("actions", 0, 5, round(5 / 7, 4)), ("actions", 1, 2, round(2 / 7, 4)), ("visits", 0, 1, 1.0)]
+
+
+def test_dedup_matches_brute_force_with_a_hot_pair(spark, scratch):
+    rng = random.Random(13)
+    rows, seen, want = [], set(), set()
+    for off in range(600):
+        part = rng.choice([0, 1])
+        if off % 3 == 0:
+            key, value = "1000000007", None  # a third of all rows: one key's tombstones
+        else:
+            key, value = rng.choice(["a", "b", None]), envelope(f"{rng.randint(0, 40)},w,2026-3-2 10:00")
+        rows.append(message("actions", part, off, value, "2026-03-02 10:00:00", key=key))
+        pair = (part, key, value)
+        if pair not in seen:
+            seen.add(pair)
+            want.add((part, off))
+    folder = write(spark, scratch, topic_log=rows)
+    got = {(r["partition"], r["offset"]) for r in messages.topic_dedup(spark, folder).collect()}
+    assert got == want
