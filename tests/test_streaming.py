@@ -185,3 +185,21 @@ def test_dedup_stream_drops_redelivered_copies(spark, scratch):
         _run(jobs.dedup_messages(log_table_stream(spark, src), out, ck, trigger=NOW))
     got = sorted((r["partition"], r["offset"]) for r in read_per_batch(spark, out).collect())
     assert got == [(0, 0), (0, 1), (1, 0)]
+
+
+def test_hotspot_stream_matches_batch(spark, scratch):
+    from tidelog.plans import messages as message_plans
+    src, out, ck = f"{scratch}/log", f"{scratch}/out", f"{scratch}/ck"
+    first = [message("visits", 0, 0, b"{}", "2026-03-02 10:00:01"),
+             message("visits", 1, 0, b"{}", "2026-03-02 10:10:00", key=None),
+             message("actions", 0, 0, None, "2026-03-02 11:00:00")]
+    second = [message("visits", 0, 1, b"{}", "2026-03-02 10:59:59"),
+              message("visits", 0, 2, b"abc", "2026-03-02 11:00:00")]
+    for rows in (first, second):
+        _log_file(spark, src, rows)
+        _run(jobs.hotspots_running(log_table_stream(spark, src), out, ck, trigger=NOW))
+    cols = ["topic", "partition", "hour_start", "messages", "bytes", "share"]
+    got = sorted(tuple(r) for r in jobs.read_hotspots(spark, out).select(*cols).collect())
+    want = sorted(tuple(r) for r in message_plans.partition_hotspots(spark.read.parquet(src)).select(*cols).collect())
+    assert got == want
+    assert [(r[0], r[1], r[3]) for r in got] == [("actions", 0, 1), ("visits", 0, 2), ("visits", 0, 1), ("visits", 1, 1)]

@@ -120,19 +120,28 @@ def topic_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.col("value").cast("string").alias("value_text"), "timestamp")
 
 
-def partition_hotspots(log: DataFrame) -> DataFrame:
-    """Per topic, partition and hour of broker time: messages, bytes (key and
-    value) and the partition's share of its topic's messages that hour. A
-    partial aggregate, then a window over the few partitions of each topic
-    and hour."""
+def partition_hour_counts(log: DataFrame) -> DataFrame:
+    """Messages and bytes (key and value) per topic, partition and hour of
+    broker time; a partial aggregate that also runs on a stream."""
     hour = batch_floor(F.col("timestamp"), 3600).alias("hour_start")
     size = F.coalesce(F.octet_length("key"), F.lit(0)) + F.coalesce(F.octet_length("value"), F.lit(0))
-    counts = log.groupBy("topic", "partition", hour).agg(
+    return log.groupBy("topic", "partition", hour).agg(
         F.count(F.lit(1)).alias("messages"), F.sum(size.cast("long")).alias("bytes"))
+
+
+def with_share(counts: DataFrame) -> DataFrame:
+    """Add each partition's share of its topic's messages that hour: a window
+    over the few partitions of each topic and hour."""
     topic_hour = Window.partitionBy("topic", "hour_start")
     return counts.withColumn("share", F.col("messages") / F.sum("messages").over(topic_hour))
 
 
+def partition_hotspots(log: DataFrame) -> DataFrame:
+    """Per topic, partition and hour of broker time: messages, bytes and the
+    partition's share of its topic's messages that hour."""
+    return with_share(partition_hour_counts(log))
+
+
 def topic_partition_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which partitions the hot key overloads, hour by hour."""
     return partition_hotspots(read_table(spark, tables_dir, "topic_log"))

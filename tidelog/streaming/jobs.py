@@ -127,6 +127,22 @@ def dedup_messages(messages: DataFrame, sink_dir: str, checkpoint_dir: str,
     return start_per_batch(deduped, per_batch, sink_dir, checkpoint_dir, **opts)
 
 
+def hotspots_running(messages: DataFrame, sink_dir: str, checkpoint_dir: str, **opts) -> StreamingQuery:
+    """Running messages and bytes per topic partition and hour; the shares
+    are added when the stored counts are read (:func:`read_hotspots`)."""
+    from tidelog.plans import messages as message_plans
+
+    return start_running_aggregate(message_plans.partition_hour_counts(messages), sink_dir,
+                                   checkpoint_dir, **opts)
+
+
+def read_hotspots(spark: SparkSession, sink_dir: str) -> DataFrame:
+    from tidelog.plans import messages as message_plans
+
+    counts = read_running(spark, sink_dir, ["topic", "partition", "hour_start"])
+    return message_plans.with_share(counts)
+
+
 def read_watermarked_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
     minutes = read_running(spark, sink_dir, ["visit_time"])
     return minutes.groupBy(floor_minutes(F.col("visit_time"), 5).alias("bucket_start")).agg(
