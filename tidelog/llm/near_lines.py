@@ -119,25 +119,22 @@ def _near_lines(candidates: DataFrame) -> DataFrame:
     Groups of equal variants are reduced to their earliest line before anything is
     joined back, so a template with very many fillings yields one pair per line.
     """
-    place = F.struct("key", "digest", "line", "whole")
-    lines = candidates.select("whole", place.alias("place"))
-    variants = candidates.select("whole", place.alias("place"), F.posexplode("variants").alias("gone", "variant"))
+    lines = candidates.select("whole", "place")
+    variants = candidates.select("place", F.posexplode("variants").alias("gone", "variant"))
     # replaced: the same words are left when the same place is left out
     shared = variants.groupBy("variant", "gone").agg(
         F.min("place").alias("low"), F.max("place").alias("high")).where("low < high").select("variant", "gone", "low")
-    replaced = variants.join(shared, ["variant", "gone"]).select("whole", "place", "low")
+    replaced = variants.join(shared, ["variant", "gone"]).select("place", "low")
     # one word more or less: a variant of one line is the other line
     shorter = lines.select(F.col("whole").alias("variant"), F.col("place").alias("low"))
-    inserted = variants.join(shorter, "variant").select("whole", "place", "low")
+    inserted = variants.join(shorter, "variant").select("place", "low")
     longer = variants.join(lines.select(F.col("whole").alias("variant")), "variant", "left_semi").groupBy(
         "variant").agg(F.min("place").alias("low")).withColumnRenamed("variant", "whole")
-    deleted = lines.join(longer, "whole").select("whole", "place", "low")
-    pairs = replaced.union(inserted).union(deleted).where("low < place").select(
-        "whole", F.col("low.whole").alias("other")).distinct()
-    content = candidates.select("whole", "content")
-    return pairs.join(content, "whole").join(
-        content.select(F.col("whole").alias("other"), F.col("content").alias("earlier")), "other").where(
-        within_one_edit("content", "earlier")).select("whole").distinct()
+    deleted = lines.join(longer, "whole").select("place", "low")
+    pairs = replaced.union(inserted).union(deleted).where("low < place").distinct()
+    earlier = candidates.select(F.col("place").alias("low"), F.col("whole").alias("other"), F.col("content").alias("before"))
+    return pairs.join(candidates.select("place", "whole", "content"), "place").join(earlier, "low").where(
+        F.col("whole") != F.col("other")).where(within_one_edit("content", "before")).select("whole").distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -169,9 +166,9 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     paired = halves.join(shared, "half", "left_semi").select("whole").distinct()
     wanted = distinct.join(paired, "whole", "left_semi").groupBy("first.key", "first.digest").agg(
         F.collect_list("first.line").alias("wanted"))
-    # rows equal in key and text would emit the same lines again
-    candidates = checkpoint_table(
-        _variant_table(known.join(wanted, ["key", "digest"])).dropDuplicates(["whole"]), spark, "line-variants")
+    # numbers in the order of the lines: cheaper to compare and aggregate than their places
+    candidates = _variant_table(known.join(wanted, ["key", "digest"])).orderBy("key", "digest", "line")
+    candidates = checkpoint_table(candidates.withColumn("place", F.monotonically_increasing_id()), spark, "line-variants")
     near = _near_lines(candidates).withColumn("near", F.lit(True))
 
     marks = distinct.select("whole", "first", "last").join(near, "whole", "left").where("near or first < last")
