@@ -12,7 +12,7 @@ from tidelog.sources.lines import file_line_stream
 from tidelog.sources.topics import log_table_stream
 from tidelog.streaming import jobs
 from tidelog.streaming.batches import read_per_batch, read_running, start_per_batch
-from tidelog.streaming.ledger import read_ledger
+from tidelog.streaming.ledger import consumer_folder, read_ledger
 from tidelog.tables import TOPIC_LOG
 
 NOW = {"availableNow": True}
@@ -84,7 +84,8 @@ def test_resumable_consumer_records_ledger(spark, scratch):
     stored = spark.createDataFrame([("g", "actions", 0, 0, 3, 7, ts)],
                                    "group_id string, topic string, partition int, from_offset long, "
                                    "until_offset long, batch_id long, committed_at timestamp")
-    stored.drop("batch_id").write.parquet(f"{ledger}/batch_id=7/attempt=00000000000000000001-00000000")
+    stored = stored.selectExpr("*", "'elsewhere' AS checkpoint", "0L AS stream_batch")
+    stored.drop("batch_id").write.parquet(f"{consumer_folder(ledger, 'g', 'actions')}/batch_id=7/attempt=00000000000000000001-00000000")
     log = spark.read.schema(TOPIC_LOG).parquet(src)
     _run(jobs.resumable_consumer(spark, log_table_stream(spark, src), log, ledger, "g", "actions", out, ck,
                                  trigger=NOW))
@@ -203,3 +204,42 @@ def test_hotspot_stream_matches_batch(spark, scratch):
     want = sorted(tuple(r) for r in message_plans.partition_hotspots(spark.read.parquet(src)).select(*cols).collect())
     assert got == want
     assert [(r[0], r[1], r[3]) for r in got] == [("actions", 0, 1), ("visits", 0, 2), ("visits", 0, 1), ("visits", 1, 1)]
+
+
+def test_groups_share_a_ledger_and_keep_their_ids(spark, scratch):
+    src, ledger = f"{scratch}/log", f"{scratch}/ledger"
+    got = {}
+    for start in range(3):  # made-up messages, two more per topic before every start
+        _log_file(spark, src, [message(t, 0, 2 * start + o, envelope("u,w,2024-1-1 0:00"), "2024-01-01 00:00:00")
+                               for t in ("actions", "visits") for o in (0, 1)])
+        for group, topic in (("g1", "actions"), ("g2", "actions"), ("g1", "visits")):
+            out = f"{scratch}/out-{group}-{topic}"
+            log = spark.read.schema(TOPIC_LOG).parquet(src)
+            _run(jobs.resumable_consumer(spark, log_table_stream(spark, src), log, ledger, group, topic, out,
+                                         f"{out}-ck", trigger=NOW))
+            got[group, topic] = sorted(r["offset"] for r in read_per_batch(spark, out).collect())
+    assert all(offsets == list(range(6)) for offsets in got.values()) and len(got) == 3
+    ids = read_ledger(spark, ledger).groupBy("group_id", "topic").agg(F.sort_array(F.collect_list("batch_id")).alias("b"))
+    assert [r["b"] for r in ids.collect()] == [[0, 1, 2]] * 3
+
+
+def test_city_store_keeps_the_latest_interval_and_counts_rejects(spark, scratch):
+    src, store, ck, rejects = (f"{scratch}/{n}" for n in ("log", "store", "ck", "rejects"))
+    cells = spark.createDataFrame([("u1", "info", "city", "Oslo", 1)],
+                                  "row_key string, family string, qualifier string, value string, version long")
+    times = ["09:01:01"] * 9 + ["09:01:31"] * 10
+    rows = [message("actions", 0, i, envelope("u1,w,2018-5-17 09:01"), f"2018-05-17 {t}") for i, t in enumerate(times)]
+    _log_file(spark, src, rows + [message("actions", 0, 99, "no envelope at all", "2018-05-17 09:01:31")])
+    _run(jobs.city_activity_store(log_table_stream(spark, src), cells, store, ck, rejects_dir=rejects, trigger=NOW))
+    assert [r["value"] for r in jobs.read_city_store(spark, store).collect()] == ["10"]
+    assert [(r["status"], r["rejected"]) for r in read_per_batch(spark, rejects).collect()] == [("invalid", 1)]
+
+
+def test_line_jobs_without_a_path(spark, scratch):
+    spark.createDataFrame([("a,b,a",), ("t,u,2024/1/1 0:07,p,c,ip,item",)], "value string").write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema("value string").parquet(f"{scratch}/in")
+    _run(jobs.word_count_per_batch(stream, f"{scratch}/words", f"{scratch}/ck1", ",", trigger=NOW))
+    _run(jobs.visit_count_per_batch(stream, f"{scratch}/visits", f"{scratch}/ck2", trigger=NOW))
+    counts = {r["word"]: r["count"] for r in read_per_batch(spark, f"{scratch}/words").collect()}
+    assert counts["a"] == 2 and counts["b"] == 1
+    assert sum(r["count"] for r in read_per_batch(spark, f"{scratch}/visits").collect()) >= 1

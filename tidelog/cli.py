@@ -18,6 +18,7 @@ import sys
 from tidelog.plans import city, consumers, hr, keyed_store, latency, lines, loads, messages, people, visits, weblogs
 from tidelog.session import build_session
 from tidelog.sources.sinks import write_parquet
+from tidelog.tables import read_table
 
 JOBS = {
     "employee_roster": hr.employee_roster,
@@ -90,8 +91,16 @@ WRITERS = {
     "url_latency_pairwise": weblogs.run_url_latency_pairwise,
 }
 
-LOADS = {"staff_table_load", "dept_table_load", "people_table_load", "visit_load", "access_log_load",
-         "action_load"}
+# Loads with the table they parse and the columns that name one of its rows.
+LINE_KEYS = ["path", "line_no"]
+LOADS = {
+    "staff_table_load": ("staff_lines", LINE_KEYS),
+    "dept_table_load": ("dept_lines", LINE_KEYS),
+    "people_table_load": ("people_lines", LINE_KEYS),
+    "visit_load": ("visit_lines", LINE_KEYS),
+    "access_log_load": ("access_lines", LINE_KEYS),
+    "action_load": ("topic_log", ["partition", "offset"]),
+}
 
 
 def write_job(spark, name: str, tables: str, out: str, quarantine: str | None) -> dict:
@@ -104,7 +113,10 @@ def write_job(spark, name: str, tables: str, out: str, quarantine: str | None) -
     if name in LOADS:
         if not quarantine:
             raise SystemExit(f"{name} needs --quarantine")
-        loads.write_load(result, out, quarantine)
+        table, keys = LOADS[name]
+        source = (messages.topic_log(spark, tables, messages.ACTIONS) if table == "topic_log"
+                  else read_table(spark, tables, table))
+        loads.write_load(result, source, keys, out, quarantine)
         return {}
     write_parquet(result, out)
     return {}

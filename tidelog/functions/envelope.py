@@ -23,8 +23,12 @@ def unwrap_envelope(df: DataFrame, value: str = "value", status: str = "envelope
     parsed = df.withColumn("_env_text", text).withColumn(
         "_env",
         F.when(F.char_length("_env_text") >= MIN_ENVELOPE_CHARS,
-               F.from_json("_env_text", "payload variant")),
+               F.from_json(F.concat(F.lit("["), "_env_text", F.lit("]")), "array<struct<payload: variant>>",
+                           {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})),
     )
+    # read as an array, so that text after the object, or a second object, is seen
+    alone = (F.size("_env") == 1) & F.col("_env_text").rlike(r"\}\s*\z")
+    parsed = parsed.withColumn("_env", F.when(alone, F.get("_env", F.lit(0))))
     is_string = F.schema_of_variant(F.col("_env.payload")) == F.lit("STRING")
     state = (
         F.when(F.col("_env_text").isNull(), F.lit("invalid"))

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An integer is optional sign plus ASCII digits, nothing else.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# An integer is optional sign plus ASCII digits, nothing else. (A pattern that ends in
+# $ would also accept a final line ending.)
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 # Characters that a one-character Java pattern must escape.
@@ -40,8 +41,8 @@ def split_fields(line: Column | str, delimiter: str) -> Column:
     line = F.col(line) if isinstance(line, str) else line
     quoted = _quoted(delimiter)
     return (F.when(line.isNull(), F.lit(None))
-            .when(line.rlike(f"^(?:{quoted})+$"), F.array().cast("array<string>"))
-            .otherwise(F.split(F.regexp_replace(line, f"(?:{quoted})+$", ""), split_pattern(delimiter))))
+            .when(line.rlike(f"^(?:{quoted})+\\z"), F.array().cast("array<string>"))
+            .otherwise(F.split(F.regexp_replace(line, f"(?:{quoted})+\\z", ""), split_pattern(delimiter))))
 
 
 def field(fields: Column, index: int) -> Column:

@@ -22,7 +22,7 @@ BUCKET_MINUTES = 5
 def minute_shape(date_sep: str) -> str:
     """Regular expression of the accepted minute-time text."""
     sep = "/" if date_sep == "/" else "-"
-    return rf"^[0-9]{{4}}{sep}[0-9]{{1,2}}{sep}[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{1,2}}$"
+    return rf"^[0-9]{{4}}{sep}[0-9]{{1,2}}{sep}[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{1,2}}\z"
 
 
 def with_minute_time(df: DataFrame, text: Column, date_sep: str | None, ts: str,

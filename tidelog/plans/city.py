@@ -75,6 +75,13 @@ def batch_city_counts(log: DataFrame, dimension: DataFrame,
         "batch_start", "row_key", "bucket", "city", "count")
 
 
+def rejected_actions(log: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
+    """Messages per interval that are no usable action, by the reason."""
+    return parsed_actions(log).where(F.col("status") != "ok").groupBy(
+        batch_floor(F.col("timestamp"), batch_seconds).alias("batch_start"), "status").agg(
+        F.count(F.lit(1)).alias("rejected"))
+
+
 def _inputs(spark, tables_dir):
     log = topic_log(spark, tables_dir, ACTIONS)
     dimension = city_dimension(read_table(spark, tables_dir, "cells"))

@@ -51,17 +51,15 @@ def offset_ledger_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unread_messages(log: DataFrame, ledger: DataFrame, group_id: str, topic: str) -> DataFrame:
     """Messages of ``topic`` at or above the group's resume point, decoded:
     in a partition with stored entries from the highest stored position, in
-    one without from its first message. A group with no entries for the topic
-    has no resume point and gets nothing.
+    one without from its first message.
 
     The stored positions come from the ledger alone (one row per partition),
     so the log is read once."""
     group_ledger = ledger.where((F.col("group_id") == group_id) & (F.col("topic") == topic))
     stored = offsets.stored_position(group_ledger).groupBy("partition").agg(
         F.max("position").alias("next_offset"))
-    known = group_ledger.select("topic").distinct()
     topic_msgs = log.where(F.col("topic") == topic)
-    unread = (topic_msgs.join(known, "topic").join(stored, "partition", "left")
+    unread = (topic_msgs.join(F.broadcast(stored), "partition", "left")
               .where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))))
     return unread.select("topic", "partition", "offset",
                          F.col("key").cast("string").alias("key_text"),

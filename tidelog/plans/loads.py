@@ -35,11 +35,13 @@ def visit_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_visit_record(read_table(spark, tables_dir, "visit_lines")).select(*VISIT_COLUMNS)
 
 
-def write_load(parsed: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Write the typed rows, then the non-ok lines with path and line number."""
+def write_load(parsed: DataFrame, source: DataFrame, keys: list[str], table_path: str,
+               quarantine_path: str) -> None:
+    """Write the typed rows, then the rejected rows of ``source`` as they came,
+    with ``keys`` and status. Binary values are stored as they are."""
     write_parquet(parsed, table_path)
-    write_quarantine(parsed.where(F.col("status") != "ok").select("path", "line_no", "status"),
-                     quarantine_path)
+    rejected = parsed.where(F.col("status") != "ok").select(*keys, "status")
+    write_quarantine(source.select(*keys, "value").join(rejected, keys), quarantine_path)
 
 
 _STAFF_F = fields("value", ",")

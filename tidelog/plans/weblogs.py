@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from tidelog.operators.fold import pairwise_fold
 from tidelog.operators.quantiles import nearest_rank_percentiles
 from tidelog.operators.records import access_fields, access_status, parse_access_log
-from tidelog.sources.sinks import write_pair_text, write_parquet, write_quarantine
+from tidelog.sources.sinks import write_pair_text
 from tidelog.session import checkpoint_table
-from tidelog.tables import read_table, spread
+from tidelog.tables import read_table
 from tidelog.sqltext import fields, int32, minute_time, utc
 
 
 def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "access_lines"))
+    return read_table(spark, tables_dir, "access_lines")
 
 
 def mean_latency(lines: DataFrame) -> DataFrame:
@@ -108,13 +108,6 @@ def run_url_latency_pairwise(spark: SparkSession, tables_dir: str, out_path: str
     write_pair_text(pairwise_latency(access_lines(spark, tables_dir)), "url", "latency", out_path)
 
 
-def run_access_log_load(spark: SparkSession, tables_dir: str, table_path: str,
-                        quarantine_path: str) -> None:
-    parsed = access_log_load(spark, tables_dir)
-    write_parquet(parsed, table_path)
-    write_quarantine(parsed.where(F.col("status") != "ok"), quarantine_path)
-
-
 _ACCESS = f"""
 WITH s AS (SELECT path, line_no, {fields('value', ' ')} AS f FROM access_lines),
 a AS (SELECT path, line_no, len(f) AS n, f[5] AS url, {int32("split_part(f[6], 'm', 1)")} AS lat FROM s)

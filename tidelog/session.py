@@ -2,13 +2,11 @@
 
 Jobs never pick a machine-local scratch folder on a cluster: intermediate tables,
 stream checkpoints and staged outputs live under the folder the cluster names in
-``spark.checkpoint.dir``. Only a local session without that setting (tests, a
-laptop) gets a fresh temporary folder, which is then recorded in the session.
+``spark.checkpoint.dir``, or under the warehouse folder if it names none.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,22 +42,11 @@ def build_session(master: str | None = None, app_name: str = "tidelog",
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
-
-    Read from ``spark.checkpoint.dir``. A local session without it gets a new
-    temporary folder, which is stored back into the session so that every job
-    of the run shares it. A cluster session without it is an error.
-    """
+    """The shared folder for checkpoints and intermediate tables: what
+    ``spark.checkpoint.dir`` names, else a folder in the warehouse, which all
+    executors reach as well."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="tidelog-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder + "/rdd")
-    return folder
+    return (configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/work").rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:

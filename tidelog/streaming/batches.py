@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +34,12 @@ def write_batch(df: DataFrame, sink_dir: str, batch_id: int) -> None:
     df.write.mode("errorifexists").parquet(batch_folder(sink_dir, batch_id))
 
 
-def latest_attempts(rows: DataFrame) -> DataFrame:
+def latest_attempts(rows: DataFrame, batch: Sequence[str] = ("batch_id",)) -> DataFrame:
     """Rows of the latest attempt of each batch (one small row per batch
-    decides), without the attempt column."""
-    latest = rows.select("batch_id", "attempt").distinct().groupBy("batch_id").agg(
+    decides), without the attempt column. ``batch``: the columns that name one."""
+    latest = rows.select(*batch, "attempt").distinct().groupBy(*batch).agg(
         F.max("attempt").alias("attempt"))
-    return rows.join(latest, ["batch_id", "attempt"]).drop("attempt")
+    return rows.join(latest, [*batch, "attempt"]).drop("attempt")
 
 
 def _writer(stream_df: DataFrame, checkpoint_dir: str, trigger: dict | None, name: str | None):

@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidelog.functions.times import batch_floor, floor_minutes
 from tidelog.operators import keyed
-from tidelog.operators.relational import join_dimension
 from tidelog.plans import city, latency, lines, visits
 from tidelog.session import checkpoint_table
 from tidelog.sources.sinks import topic_messages
@@ -25,16 +24,21 @@ from tidelog.streaming.batches import (
     start_running_aggregate,
     write_batch,
 )
-from tidelog.streaming.ledger import ledger_rows, next_batch_id, read_ledger, record_offsets, unread
+from tidelog.streaming.ledger import batch_id_offset, ledger_rows, read_ledger, record_offsets, unread
 
 # ---- line streams ---------------------------------------------------------
 
 
+def _file(batch: DataFrame) -> tuple[str, ...]:
+    """Lines read from files are counted per file; lines from a socket have none."""
+    return ("path",) if "path" in batch.columns else ()
+
+
 def word_count_per_batch(line_stream: DataFrame, sink_dir: str, checkpoint_dir: str,
                          delimiter: str = " ", token: str = "word", **opts) -> StreamingQuery:
     """Counts per micro-batch and file; nothing carries over between batches."""
     def per_batch(batch: DataFrame, batch_id: int) -> DataFrame:
-        return lines.word_counts(batch, delimiter, token, by=("path",))
+        return lines.word_counts(batch, delimiter, token, by=_file(batch))
     return start_per_batch(line_stream, per_batch, sink_dir, checkpoint_dir, **opts)
 
 
@@ -48,7 +52,7 @@ def word_count_running(line_stream: DataFrame, sink_dir: str, checkpoint_dir: st
 def visit_count_per_batch(line_stream: DataFrame, sink_dir: str, checkpoint_dir: str,
                           **opts) -> StreamingQuery:
     def per_batch(batch: DataFrame, batch_id: int) -> DataFrame:
-        return lines.visit_counts(batch, by=("path",))
+        return lines.visit_counts(batch, by=_file(batch))
     return start_per_batch(line_stream, per_batch, sink_dir, checkpoint_dir, **opts)
 
 
@@ -189,26 +193,29 @@ def stored_dimension(cells: DataFrame) -> DataFrame:
 
 
 def city_activity_store(messages: DataFrame, cells: DataFrame, store_dir: str, checkpoint_dir: str,
-                        **opts) -> StreamingQuery:
-    """Per micro-batch counts per bucket and city, stored as cells
-    (row_key, info, city) = count; the batch id is the cell version, so a
-    later batch overwrites the earlier count of the same row key. The city
+                        rejects_dir: str | None = None, **opts) -> StreamingQuery:
+    """Counts per ten-second interval, bucket and city, stored as cells
+    (row_key, info, city) = count; the interval's start is the cell version, so a
+    later interval overwrites the earlier count of the same row key. The city
     dimension is resolved once, written under the work folder, and joined
-    to each batch."""
+    to each batch. Rejected messages are counted by interval and reason into
+    ``rejects_dir``."""
     dimension = stored_dimension(cells)
 
     def per_batch(batch: DataFrame, batch_id: int) -> DataFrame:
-        counts = city.batch_city_counts(batch.where(F.col("topic") == city.ACTIONS), dimension)
-        return counts.withColumn("version", F.lit(batch_id).cast("long"))
+        actions = batch.where(F.col("topic") == city.ACTIONS)
+        if rejects_dir is not None:
+            write_batch(city.rejected_actions(actions), rejects_dir, batch_id)
+        return city.batch_city_counts(actions, dimension)
 
     return start_per_batch(messages, per_batch, store_dir, checkpoint_dir, **opts)
 
 
 def read_city_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The keyed table: newest stored count per row key."""
-    rows = read_per_batch(spark, store_dir)
-    cells = city.count_cells(rows, version="version")
-    return keyed.latest_cells(cells)
+    """The keyed table: per row key the count of its latest interval. An interval
+    whose messages came in two micro-batches has the sum of both."""
+    counts = read_per_batch(spark, store_dir).groupBy("batch_start", "row_key").agg(F.sum("count").alias("count"))
+    return city.stored_counts(counts).withColumn("version", F.unix_millis("batch_start")).select(*keyed.CELL_COLUMNS)
 
 
 def city_activity_running(messages: DataFrame, cells: DataFrame, sink_dir: str,
@@ -217,7 +224,7 @@ def city_activity_running(messages: DataFrame, cells: DataFrame, sink_dir: str,
     batch's changed counts written idempotently by batch id."""
     dimension = stored_dimension(cells)
     actions = city.parsed_actions(messages.where(F.col("topic") == city.ACTIONS))
-    enriched = join_dimension(actions, dimension, "user_id")
+    enriched = actions.join(dimension, "user_id", "left")
     ok = F.col("status") == "ok"
     counts = (enriched.groupBy("bucket", "city").agg(F.count(F.when(ok, 1)).alias("count"))
               .where(F.col("count") > 0))
@@ -263,7 +270,7 @@ def resumable_consumer(spark: SparkSession, messages: DataFrame, log: DataFrame,
     stored positions are read before starting; batch ids continue after the
     last stored one."""
     ledger = read_ledger(spark, ledger_dir)
-    first_id = next_batch_id(ledger, group_id)
+    offset = batch_id_offset(spark, ledger_dir, group_id, topic, checkpoint_dir)
     pending = unread(messages, ledger, log, group_id, topic)
 
     def per_batch(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -272,7 +279,7 @@ def resumable_consumer(spark: SparkSession, messages: DataFrame, log: DataFrame,
                             F.col("value").cast("string").alias("value_text"))
 
     return start_per_batch(pending, per_batch, sink_dir, checkpoint_dir, console_rows=console_rows,
-                           after_output=record_offsets(ledger_dir, group_id, first_id), **opts)
+                           after_output=record_offsets(ledger_dir, group_id, topic, checkpoint_dir, offset), **opts)
 
 
 __all__ = [

@@ -68,17 +68,6 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's cores when the scan yields fewer
-    partitions (a small file with one row group is one task), before
-    per-row parsing with JSON or regular expressions. Large inputs already
-    scan in many partitions and are left alone."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder`` with its declared schema."""
     reader = spark.read
