@@ -31,7 +31,7 @@ from tidelog.llm.lattice import FALLBACK, Lattice, Vocabulary, shared_vocabulary
 SAMPLES = 2
 SEED = 5
 BLOCK_BYTES = 8 << 20
-BATCH_WORDS = 50_000
+BATCH_WORDS = 25_000
 COMMON_WORDS = 200_000
 
 # Sets of a mass below exp(-25) of the text's never come up among a few samples.
