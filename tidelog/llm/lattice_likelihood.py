@@ -16,6 +16,7 @@ not its tokens, to the tasks that count them, and gets their log probabilities b
 from __future__ import annotations
 
 import os
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,14 +64,13 @@ def _blocks(docs: DataFrame, buckets: int) -> DataFrame:
             pa.array([counts[s].tobytes() for s in spans], pa.binary()),
             pa.array([b" ".join(texts[s]) for s in spans], pa.binary()),
             nulls(kind), nulls(pa.bool_()), nulls(pa.binary())], names)
-        number = number.astype(np.int32)
         for part, text, low in zip(parts, found, offset):
             first = (text.first + low).tolist()
             n = len(part)
             yield pa.RecordBatch.from_arrays([
                 pa.array([block] * n, pa.int64()), pa.nulls(n, pa.int32()), *(pa.nulls(n, pa.binary()) for _ in range(3)),
                 part.column("key"), part.column("train"),
-                pa.array([number[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())], names)
+                pa.array([_packed(number[a:b]) for a, b in zip(first[:-1], first[1:])], pa.binary())], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size = TaskContext.get().partitionId() << 32, 0
@@ -95,6 +95,16 @@ def _blocks(docs: DataFrame, buckets: int) -> DataFrame:
     return docs.mapInArrow(run, f"{_BLOCK_FIELDS}, key {schema.simpleString()}, train boolean, numbers binary")
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed numbers below 2**24, all low bytes first: they are most of what is stored."""
+    return zlib.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(3, -1).astype(np.int32)
+    return planes[0] | planes[1] << 8 | planes[2] << 16
+
+
 def _arrow_type(kind) -> pa.DataType:
     from pyspark.sql.pandas.types import to_arrow_type
 
@@ -212,7 +222,7 @@ def _document_scores(rows: DataFrame, kind: str) -> DataFrame:
                 if table is None:
                     count = np.concatenate(counts).astype(float) if counts else np.zeros(0)
                     table = count > 0, np.log10(count + 0.1), np.concatenate(scores).astype(float) if scores else count
-                number = np.frombuffer(row["numbers"], np.int32)
+                number = _unpacked(row["numbers"])
                 keep.append(i)
                 out.append((len(number), int(table[0][number].sum()), table[1][number].sum(), table[2][number].sum()))
             picked = batch.take(pa.array(keep, pa.int64()))
