@@ -30,9 +30,9 @@ from tidelog.llm.lattice import FALLBACK, Lattice, Vocabulary, shared_vocabulary
 
 SAMPLES = 2
 SEED = 5
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 5 << 20
 BATCH_WORDS = 25_000
-COMMON_WORDS = 200_000
+COMMON_WORDS = 100_000
 
 # Sets of a mass below exp(-25) of the text's never come up among a few samples.
 _NEGLIGIBLE = -25.0
@@ -246,14 +246,15 @@ class Sampler:
         parts += [Choices.of(self.vocabulary, texts[i: i + BATCH_WORDS]) for i in range(0, len(texts), BATCH_WORDS)]
         if not parts:
             parts = [Choices.of(self.vocabulary, [])]
+        self.common = None  # part of the lattices now; one copy is enough
         lattices = Choices.joined(parts)
+        del parts
         lattice = place.copy()
         lattice[new] = len(self.known) + np.arange(len(new))
         room = max(0, COMMON_WORDS - len(self.known))
         again = new[count[new] > 1][:room]
-        if len(again):
-            self.common = lattices.subset(np.concatenate((np.arange(len(self.known)), lattice[again])))
-            self.known = np.concatenate((self.known, every[again]))
+        self.common = lattices.subset(np.concatenate((np.arange(len(self.known)), lattice[again])))
+        self.known = np.concatenate((self.known, every[again]))
         return lattices, np.split(lattice[number], offset[1:-1])
 
     def pieces(self, choices: Choices, arcs: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
