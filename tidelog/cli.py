@@ -15,7 +15,7 @@ import argparse
 import json
 import sys
 
-from tidelog.plans import city, consumers, hr, keyed_store, latency, lines, loads, messages, people, visits, weblogs
+from tidelog.plans import city, consumers, hr, keyed_store, latency, lines, loads, messages, people, users, visits, weblogs
 from tidelog.session import build_session
 from tidelog.sources.sinks import write_parquet
 from tidelog.tables import read_table
@@ -79,6 +79,16 @@ JOBS = {
     "stream_field_count_cumulative": lines.stream_field_count_cumulative,
     "stream_visit_count": lines.stream_visit_count,
     "stream_visit_count_cumulative": lines.stream_visit_count_cumulative,
+    "roster_exceptions": hr.roster_exceptions,
+    "url_latency_trend": weblogs.url_latency_trend,
+    "action_reject_batches": city.action_reject_batches,
+    "topic_visit_late_messages": visits.topic_visit_late_messages,
+    "offset_ledger_compact": consumers.offset_ledger_compact,
+    "user_sessions": users.user_sessions,
+    "action_last_visit": users.action_last_visit,
+    "user_profile": users.user_profile,
+    "visitor_retention": users.visitor_retention,
+    "user_city_history": users.user_city_history,
 }
 
 # Jobs with a sink of their own: (spark, tables, out) -> report.
@@ -89,6 +99,7 @@ WRITERS = {
     "sorted_people": people.run_sorted_people,
     "url_latency": weblogs.run_url_latency,
     "url_latency_pairwise": weblogs.run_url_latency_pairwise,
+    "topic_visit_count_watermarked": visits.run_topic_visit_count_watermarked,
 }
 
 # Loads with the table they parse and the columns that name one of its rows.

@@ -76,10 +76,11 @@ def batch_city_counts(log: DataFrame, dimension: DataFrame,
 
 
 def rejected_actions(log: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
-    """Messages per interval that are no usable action, by the reason."""
-    return parsed_actions(log).where(F.col("status") != "ok").groupBy(
+    """Messages per interval that are no usable action, by the reason. Good
+    ones are left out after the aggregate, not by a filter on the parsing."""
+    return parsed_actions(log).groupBy(
         batch_floor(F.col("timestamp"), batch_seconds).alias("batch_start"), "status").agg(
-        F.count(F.lit(1)).alias("rejected"))
+        F.count(F.when(F.col("status") != "ok", 1)).alias("rejected")).where(F.col("rejected") > 0)
 
 
 def _inputs(spark, tables_dir):
@@ -88,6 +89,12 @@ def _inputs(spark, tables_dir):
     return log, dimension
 
 
+def action_reject_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Action messages that the city activity stream rejects, per micro-batch and reason."""
+    rejected = rejected_actions(topic_log(spark, tables_dir, ACTIONS))
+    return rejected.withColumnsRenamed({"status": "reason", "rejected": "count"})
+
+
 def action_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed action rows with status 'ok', 'short', 'invalid' or 'arity'."""
     return parsed_actions(topic_log(spark, tables_dir, ACTIONS)).select(*ACTION_COLUMNS)
@@ -147,13 +154,14 @@ def city_activity_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_city_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct users per bucket and city, from mergeable sketches.
-    (bucket, user) pairs are reduced in each map task before the join, so a
-    hot user reaches the join once per bucket."""
+    Actions are joined to the city and sketched as they are: no step makes
+    distinct (bucket, user) pairs. Rejects carry no user and form one group,
+    dropped after the aggregate."""
     log, dimension = _inputs(spark, tables_dir)
-    enriched = actions_per_user(log).join(dimension, "user_id", "left")
+    enriched = parsed_actions(log).select("bucket_start", "user_id").join(dimension, "user_id", "left")
     return enriched.groupBy("bucket_start", "city").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(sketch_key("user_id"), SKETCH_LG_K))
-        .cast("double").alias("users"))
+        .cast("double").alias("users")).where(F.col("users") > 0)
 
 
 LATE_DELAY_MINUTES = 10
@@ -206,6 +214,16 @@ SELECT partition, "offset", CASE WHEN status = 'ok' THEN f[1] END AS user_id,
 FROM s
 """
 
+ACTION_REJECT_BATCHES_SQL = f"""
+WITH m AS (SELECT timestamp, {envelope_status("value")} AS env, {envelope_payload("value")} AS payload
+           FROM topic_log WHERE topic = 'actions'),
+p AS (SELECT *, {fields("payload", ",")} AS f FROM m),
+s AS (SELECT timestamp, CASE WHEN env <> 'ok' THEN env WHEN len(f) <> 3 THEN 'arity'
+                             WHEN {minute_time("f[3]", "-")} IS NULL THEN 'invalid' END AS reason FROM p)
+SELECT {batch_start("timestamp", 10)} AS batch_start, reason, count(*) AS count
+FROM s WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
 CITY_ACTIVITY_SQL = _ACTIONS + f"""
 SELECT {batch_start("timestamp", 10)} AS batch_start, bucket || ' ' || coalesce(city, 'null') AS row_key,
        bucket, city, count(*) AS count FROM e GROUP BY ALL

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.operators import offsets
@@ -48,6 +48,31 @@ def offset_ledger_build(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        LEDGER_BATCH_SECONDS)
 
 
+def merged_ranges(ledger: DataFrame) -> DataFrame:
+    """The ledger's offset ranges, merged where they overlap or touch.
+
+    An entry without an end is empty and lies at its start; entries that end
+    before they start are left out. Entries with one start are combined before
+    the ranges of a topic partition are put in order."""
+    place = ["group_id", "topic", "partition"]
+    starts = ledger.withColumn("until_offset", F.coalesce("until_offset", "from_offset")).where(
+        "until_offset >= from_offset").groupBy(*place, "from_offset").agg(
+        *[F.max(c).alias(c) for c in ("until_offset", "batch_id", "committed_at")])
+    in_order = Window.partitionBy(*place).orderBy("from_offset")
+    reached = F.max("until_offset").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = starts.withColumn("_opens", F.when(F.col("from_offset") <= reached, 0).otherwise(1)).withColumn(
+        "_range", F.sum("_opens").over(in_order))
+    return numbered.groupBy(*place, "_range").agg(
+        F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset"),
+        F.max("batch_id").alias("last_batch_id"), F.max("committed_at").alias("committed_at")).drop("_range")
+
+
+def offset_ledger_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The contiguous offset ranges that each consumer group has read, as a
+    smaller ledger to write beside the old one."""
+    return merged_ranges(_ledger(spark, tables_dir))
+
+
 def unread_messages(log: DataFrame, ledger: DataFrame, group_id: str, topic: str) -> DataFrame:
     """Messages of ``topic`` at or above the group's resume point, decoded:
     in a partition with stored entries from the highest stored position, in
@@ -145,3 +170,15 @@ SELECT group_id, topic, partition, batch_id, committed_at, next_offset, end_offs
           AND t."offset" >= e.next_offset AND t."offset" < e.end_offset) AS lag
 FROM e
 """
+
+OFFSET_LEDGER_COMPACT_SQL = """
+WITH l AS (SELECT group_id, topic, partition, from_offset AS a, coalesce(until_offset, from_offset) AS b, batch_id, committed_at
+           FROM offset_ledger WHERE coalesce(until_offset, from_offset) >= from_offset),
+o AS (SELECT *, coalesce(a > max(b) OVER (PARTITION BY group_id, topic, partition ORDER BY a, b
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS opens FROM l),
+n AS (SELECT *, sum(opens::INT) OVER (PARTITION BY group_id, topic, partition ORDER BY a, b
+                                      ROWS UNBOUNDED PRECEDING) AS n FROM o)
+SELECT group_id, topic, partition, min(a) AS from_offset, max(b) AS until_offset, max(batch_id) AS last_batch_id,
+       max(committed_at) AS committed_at
+FROM n GROUP BY group_id, topic, partition, n
+"""

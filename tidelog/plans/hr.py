@@ -63,6 +63,16 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != "ok").select("path", "line_no", "status")
 
 
+def roster_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staff lines that the roster drops or repeats: too few fields, or a
+    department number that no line or several lines define."""
+    defined = _ok(department_table(spark, tables_dir)).groupBy("Dno").agg(F.count(F.lit(1)).alias("_n"))
+    matched = staff_table(spark, tables_dir).join(defined, "Dno", "left").withColumn(
+        "matches", F.coalesce("_n", F.lit(0)))
+    problem = F.when(F.col("status") == "arity", "arity").when(F.col("matches") == 0, "unknown").otherwise("ambiguous")
+    return matched.where("matches != 1").select("path", "line_no", "Eno", "Dno", "matches", problem.alias("problem"))
+
+
 def employee_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each employee with the department's name and address."""
     return roster(staff_table(spark, tables_dir), department_table(spark, tables_dir))
@@ -147,3 +157,14 @@ DEPARTMENT_MATCH_COUNT_SQL = _PAIRS + """
 SELECT Dname AS name, count(*) AS count FROM p
 WHERE contains(concat_ws(',', Eno, Ename, Esex, Dname, Daddr), 'M') GROUP BY Dname
 """
+
+ROSTER_EXCEPTIONS_SQL = f"""
+WITH s AS (SELECT path, line_no, {fields("value", ",")} AS f FROM staff_lines),
+t AS (SELECT path, line_no, coalesce(len(f), 0) < 4 AS short, CASE WHEN len(f) >= 4 THEN f[1] END AS Eno,
+             CASE WHEN len(f) >= 4 THEN f[4] END AS Dno FROM s),
+d AS (SELECT f[1] AS Dno, count(*) AS n FROM (SELECT {fields("value", ",")} AS f FROM dept_lines)
+      WHERE len(f) >= 3 GROUP BY ALL)
+SELECT path, line_no, Eno, Dno, coalesce(n, 0) AS matches,
+       CASE WHEN short THEN 'arity' WHEN n IS NULL THEN 'unknown' ELSE 'ambiguous' END AS problem
+FROM t LEFT JOIN d USING (Dno) WHERE coalesce(n, 0) <> 1
+"""

@@ -95,8 +95,10 @@ def redelivery_counts(log: DataFrame) -> DataFrame:
     message once keeps the first offset of each pair.
 
     Both levels are partial aggregates: map tasks combine copies of a pair
-    before the shuffle, so a hot key spreads over its distinct values."""
-    pairs = log.groupBy("topic", "partition", "key", "value").agg(F.count(F.lit(1)).alias("_n"))
+    before the shuffle, so a hot key spreads over its distinct values. Keys
+    and values are shuffled as SHA-256 digests, whatever their length."""
+    digests = [F.unhex(F.sha2(c, 256)).alias(c) for c in ("key", "value")]
+    pairs = log.groupBy("topic", "partition", *digests).agg(F.count(F.lit(1)).alias("_n"))
     return pairs.groupBy("topic", "partition").agg(
         F.sum("_n").alias("messages"), F.count(F.lit(1)).alias("distinct_messages")).withColumn(
         "redelivered", F.col("messages") - F.col("distinct_messages"))

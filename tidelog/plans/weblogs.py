@@ -8,16 +8,18 @@ map task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidelog.functions.text import field
+from tidelog.functions.times import with_minute_time
 from tidelog.operators.fold import pairwise_fold
 from tidelog.operators.quantiles import nearest_rank_percentiles
-from tidelog.operators.records import access_fields, access_status, parse_access_log
+from tidelog.operators.records import access_fields, access_status, parse_access_log, with_fields
 from tidelog.sources.sinks import write_pair_text
 from tidelog.session import checkpoint_table
 from tidelog.tables import read_table
-from tidelog.sqltext import fields, int32, minute_time, utc
+from tidelog.sqltext import bucket_start, fields, int32, minute_time, utc
 
 
 def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,6 +56,31 @@ def hit_count(lines: DataFrame) -> DataFrame:
     return hits.where(F.col("hits") > 0)
 
 
+def latency_trend(lines: DataFrame, hours: int = 24) -> DataFrame:
+    """(url, bucket_start, mean_latency, baseline): the mean per five minutes
+    beside the URL's mean over the hours before. Both come from sums per URL
+    and five minutes, so a hot URL is one row for each."""
+    parts = with_fields(lines, " ")
+    day, minute = field(F.col("fields"), 0), field(F.col("fields"), 1)
+    shape = day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & minute.rlike(r"^[0-9]{2}:[0-9]{2}\z")
+    timed = access_fields(with_minute_time(parts, F.concat_ws(" ", day, minute), "-", "_ts",
+                                           bucket_start="bucket_start", shape_ok=shape))
+    usable = (access_status() == "ok") & F.col("_ts").isNotNull()
+    sums = timed.groupBy(F.col("url_text").alias("url"), "bucket_start").agg(
+        F.sum(F.when(usable, F.col("latency").cast("long"))).alias("_sum"),
+        F.count(F.when(usable, 1)).alias("_n")).where(F.col("_n") > 0)
+    before = Window.partitionBy("url").orderBy(F.unix_seconds("bucket_start")).rangeBetween(-hours * 3600, -1)
+    return sums.withColumn("_sum_before", F.sum("_sum").over(before)).withColumn(
+        "_n_before", F.sum("_n").over(before)).select(
+        "url", "bucket_start", F.expr("_sum div _n").alias("mean_latency"),
+        F.expr("_sum_before div _n_before").alias("baseline"))
+
+
+def url_latency_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean latency per URL and five minutes beside that of the day before, to spot slowdowns."""
+    return latency_trend(access_lines(spark, tables_dir))
+
+
 def pairwise_latency(lines: DataFrame) -> DataFrame:
     """(url, latency): per URL, valid latencies folded in file order (path,
     line_no) with r = (r + x) / 2 truncated; plus ('NAN', 1) when any line is
@@ -148,3 +175,18 @@ FROM v GROUP BY url
 UNION ALL
 SELECT 'NAN', 1 WHERE EXISTS (SELECT 1 FROM a WHERE NOT (n >= 6 AND starts_with(url, '/') AND lat IS NOT NULL))
 """
+
+URL_LATENCY_TREND_SQL = f"""
+WITH p AS (SELECT {fields("value", " ")} AS f FROM access_lines),
+t AS (SELECT f[5] AS url, {int32("split_part(f[6], 'm', 1)")} AS ms,
+             CASE WHEN regexp_full_match(f[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND regexp_full_match(f[2], '[0-9]{{2}}:[0-9]{{2}}')
+                  THEN try_strptime(f[1] || ' ' || f[2], '%Y-%m-%d %H:%M') END AS ts
+      FROM p WHERE len(f) >= 6 AND starts_with(f[5], '/')),
+b AS (SELECT url, {bucket_start("ts")} AS bucket_start, CAST(sum(ms) AS BIGINT) AS s, count(*) AS n
+      FROM t WHERE ms IS NOT NULL AND ts IS NOT NULL GROUP BY ALL)
+SELECT b.url, b.bucket_start, any_value(b.s) // any_value(b.n) AS mean_latency,
+       CAST(sum(o.s) AS BIGINT) // CAST(sum(o.n) AS BIGINT) AS baseline
+FROM b LEFT JOIN b o ON o.url = b.url AND o.bucket_start < b.bucket_start
+     AND o.bucket_start >= b.bucket_start - INTERVAL 24 HOUR
+GROUP BY b.url, b.bucket_start
+"""
