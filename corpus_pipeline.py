@@ -44,9 +44,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def sample_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Random segmentations of every document into subword pieces."""
+    """Random segmentations of every document into subword pieces, and the text decoded from each."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return segment_sampling.sample_segmentations(docs, model)
+    return segment_sampling.sample_segmentations(docs, model, decoded="text")
 
 
 STAGES = [

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidelog.llm.lattice import Lattice, shared_vocabulary
 from tidelog.llm.lattice_likelihood import document_likelihood
 from tidelog.llm.main_text import extract_main_text, main_text
-from tidelog.llm.segment_sampling import sample_segmentations
+from tidelog.llm.segment_sampling import decode_pieces, sample_segmentations
 from tidelog.llm.token_files import Sequences, read_documents, write_token_files
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -78,10 +78,10 @@ def test_likelihood(docs, no_docs, pieces):
 
 
 def test_segmentations_are_distinct_and_decode(docs, no_docs, pieces):
-    rows = sample_segmentations(docs, pieces, samples=3).collect()
-    texts = {r["doc_id"]: " ".join(WORD.findall(r["text"] or "")) for r in docs.collect()}
-    vocabulary = shared_vocabulary(pieces)
-    assert all(vocabulary.decode(r["ids"]) == texts[r["doc_id"]] for r in rows)
+    found = sample_segmentations(docs, pieces, samples=3)
+    rows = found.collect()
+    texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
+    assert all(r["text"] == texts[r["doc_id"]] for r in found.withColumn("text", decode_pieces("ids", pieces)).collect())
     seen = Counter((r["doc_id"], tuple(r["ids"])) for r in rows)
     assert set(seen.values()) == {1, 2} and {k for (k, _), n in seen.items() if n == 2} == {0}  # the repeated row
     again = sample_segmentations(docs.repartition(5), pieces, samples=3).collect()
@@ -89,6 +89,18 @@ def test_segmentations_are_distinct_and_decode(docs, no_docs, pieces):
     assert sample_segmentations(no_docs, pieces).count() == 0
 
 
+def test_segmentations_keep_white_space(spark, pieces):
+    from sentencepiece import SentencePieceProcessor
+
+    texts = ["a b\n\nc d\te ", "  two\n    indented;\r\n", " ", "\n", "\t\t x\v\f", "a\u3000b\u00a0c", "a ▁b▁ \x00", "no space"]
+    found = sample_segmentations(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), pieces, decoded="same")
+    rows = found.withColumn("text", decode_pieces("ids", pieces)).collect()
+    model = SentencePieceProcessor(model_file=pieces)
+    assert {r["doc_id"] for r in rows} == set(range(len(texts)))
+    for r in rows:
+        assert r["text"] == r["same"] == model.decode(r["ids"]) == texts[r["doc_id"]]
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("<script>x</script>", ""), ("just &lt;text&gt;", "just <text>"),
     ("<nav>menu</nav><article><h1>T</h1><p>a<br>b  c<div class='ad'>buy</div><p>d&amp</article><footer>f</footer>",

@@ -12,6 +12,8 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from tidelog.llm import words
 
@@ -41,15 +43,25 @@ class Vocabulary:
         pieces = [model.id_to_piece(i).encode() for i in usable]
         scores = np.array([model.get_score(i) for i in usable])
         self.text = {i: x for i, x in zip(usable, pieces)}
+        spelled = [b""] * size
+        for i, x in self.text.items():
+            spelled[i] = x.replace(MARK, b" ")
+        for x, i in enumerate(self.byte_ids):
+            spelled[i] = bytes([x])
+        self.spelled = pa.array(spelled, pa.large_binary())
         self.opens = np.zeros(size, dtype=bool)
         self.opens[usable] = [x.startswith(MARK) for x in pieces]
+        # white space that no piece holds: a text can be cut on both sides of it
+        joined = b"".join(pieces)
+        self.alone = np.zeros(256, dtype=bool)
+        self.alone[[x for x in range(9, 14) if x not in joined]] = True
         self.max_chars = max(len(x.decode()) for x in pieces)
         weight = 1 / (10 + np.argsort(np.argsort(-scores, kind="stable")))
         self.log_weight = np.full(size, -30.0)
         self.log_weight[usable] = np.log(weight / weight.sum())
         self.log_byte = float(np.log(weight.min() / weight.sum()))
         ends = np.cumsum([len(x) for x in pieces])
-        hashes = words.ByteHashes(np.frombuffer(b"".join(pieces), np.uint8)).of(
+        hashes = words.ByteHashes(np.frombuffer(joined, np.uint8)).of(
             np.concatenate(([0], ends[:-1])), ends)
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(usable, dtype=np.int32)[order]
@@ -71,18 +83,24 @@ class Vocabulary:
             at = np.where(hit, at, np.minimum(at + 1, len(self.hashes) - 1))
         return place[hit], self.ids[at[hit]]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of pieces, with single spaces between words."""
-        numbers = {int(x): i for i, x in enumerate(self.byte_ids)}
-        return b"".join(self.text.get(i) or bytes([numbers[i]]) for i in ids).replace(MARK, b" ")[1:].decode()
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The texts of lists of pieces, without the space that opens each text."""
+        ids = ids.cast(pa.large_list(pa.int32())).fill_null([])
+        data = self.spelled.take(ids.flatten())
+        _, offsets, content = data.buffers()
+        ends = np.concatenate(([0], np.cumsum(np.asarray(ids.value_lengths(), dtype=np.int64))))
+        bounds = np.frombuffer(offsets, np.int64)[ends] if len(data) else np.zeros(len(ends), np.int64)
+        texts = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(bounds), content])
+        return pc.utf8_slice_codeunits(texts.cast(pa.large_string()), 1).cast(pa.string())
 
 
 class Lattice:
-    """The arcs of many words. Word i has the nodes from first_node[i] to last_node[i]."""
+    """The arcs of many words. Word i has the nodes from first_node[i] to last_node[i].
+    Every word begins with `mark`; without one, the words hold their own marks."""
 
-    def __init__(self, vocabulary: Vocabulary, texts: list[bytes]):
-        joined = np.frombuffer(b"".join(MARK + x for x in texts), dtype=np.uint8)
-        length = np.fromiter(map(len, texts), np.int64, len(texts)) + len(MARK)
+    def __init__(self, vocabulary: Vocabulary, texts: list[bytes], mark: bytes = MARK):
+        joined = np.frombuffer(b"".join(mark + x for x in texts), dtype=np.uint8)
+        length = np.fromiter(map(len, texts), np.int64, len(texts)) + len(mark)
         ends = np.cumsum(length)
         self.data = joined
         char = np.flatnonzero((joined & 0xC0) != 0x80)

@@ -1,5 +1,9 @@
 """Distinct random segmentations of texts into subword pieces, without replacement.
 
+Pieces spell the whole text, white space included, so that decoding gives it back. A text
+is handled as words, each with the spaces before it. No piece reaches from one word into
+the next, and line breaks and tabs that no piece holds are words of their own.
+
 Every segmentation of a text has a probability: its words are independent, and each
 word's lattice of pieces gives its own. Perturbing all log probabilities with Gumbel
 noise and taking the k largest draws k distinct segmentations without replacement. The
@@ -22,11 +26,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.llm import words
-from tidelog.llm.lattice import FALLBACK, Lattice, Vocabulary, shared_vocabulary
+from tidelog.llm.lattice import FALLBACK, MARK, Lattice, Vocabulary, shared_vocabulary
 
 SAMPLES = 2
 SEED = 5
@@ -38,6 +43,27 @@ COMMON_WORDS = 100_000
 _NEGLIGIBLE = -25.0
 _LEAST = 1e-6
 
+# A mark that a text itself holds is no space: it is hidden from the pieces behind a first
+# byte that UTF-8 does not use, and spelled in bytes.
+_HIDDEN = b"\xff" + MARK[1:]
+
+
+class SpacedTexts(words.Texts):
+    """Texts opened by a space, as the model reads them, cut into words with their spaces."""
+
+    def __init__(self, texts: pa.Array, vocabulary: Vocabulary):
+        texts = texts.cast(pa.large_string()).fill_null("")
+        spaced = pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), texts, pa.scalar("", pa.large_string()))
+        super().__init__(pc.if_else(pc.equal(texts, ""), texts, spaced))
+        begin = np.zeros(len(self.data) + 1, dtype=bool)
+        begin[self.bounds] = True
+        begin = begin[:-1]
+        space, alone = self.data == 32, vocabulary.alone[self.data]
+        begin[1:] |= space[1:] & ~space[:-1] | (alone[1:] != alone[:-1])
+        self.start = np.flatnonzero(begin)
+        self.end = np.append(self.start[1:], len(self.data))[: len(self.start)]
+        self.first = np.searchsorted(self.start, self.bounds)
+
 
 class Choices:
     """The arcs of many words with the chance to take each.
@@ -51,7 +77,7 @@ class Choices:
 
     @classmethod
     def of(cls, vocabulary: Vocabulary, texts: list[bytes]) -> Choices:
-        lattice = Lattice(vocabulary, texts)
+        lattice = Lattice(vocabulary, [x.replace(MARK, _HIDDEN).replace(b" ", MARK) for x in texts], mark=b"")
         score = lattice.scores(vocabulary.log_weight, vocabulary.log_byte)
         total = lattice.sums(score, backward=True)
         chance = score + total[lattice.target] - total[lattice.source]
@@ -70,6 +96,7 @@ class Choices:
         for i in range(4):
             more = i < size
             char[bare[more]] |= lattice.data[at[more] + i].astype(np.uint32) << np.uint32(8 * i)
+        char[char == int.from_bytes(_HIDDEN, "little")] = int.from_bytes(MARK, "little")
         return cls(start.astype(np.int32), upto, lattice.target[order].astype(np.int32), piece, char,
                    chance[order].astype(np.float32), lattice.first_node.astype(np.int32), lattice.last_node.astype(np.int32))
 
@@ -283,13 +310,14 @@ def _row_seeds(keys: pa.Array, seed: int) -> np.ndarray:
 
 
 def sample_segmentations(docs: DataFrame, model_file: str, key: str = "doc_id", text: str = "text",
-                         samples: int = SAMPLES, seed: int = SEED) -> DataFrame:
+                         samples: int = SAMPLES, seed: int = SEED, decoded: str | None = None) -> DataFrame:
     """Up to `samples` distinct random segmentations of every text.
 
     Returns one row per input row and sample: the key, `sample` from 0, `ids` (pieces of
-    the model), `log_prob` (natural, given the text) and `log_inclusion`. Runs of white space
-    count as one space, and none is kept at the ends. A text with fewer segmentations has
-    fewer rows; null and empty texts have one without ids. Alternatives with a chance
+    the model), `log_prob` (natural, given the text) and `log_inclusion`. `decode_pieces`
+    turns the ids back into exactly the text; with `decoded`, a column of that name has it
+    already, which saves a second pass. A text with fewer segmentations has fewer
+    rows; null and empty texts have one without ids. Alternatives with a chance
     below one in a million at their step count as none. Equal keys with equal texts give
     equal samples, wherever and whenever they are drawn. Other columns are not read.
     """
@@ -298,7 +326,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, key: str = "doc_id",
         vocabulary = shared_vocabulary(model_file)
         sampler = _SAMPLERS.setdefault(model_file, Sampler(vocabulary))
         for parts in words.blocks(batches, "text", BLOCK_BYTES):
-            found = [words.Texts(p.column("text")) for p in parts]
+            found = [SpacedTexts(p.column("text"), vocabulary) for p in parts]
             choices, numbers = sampler.choices(found)
             for part, text, number in zip(parts, found, numbers):
                 seeds = _row_seeds(part.column("name"), seed)
@@ -314,19 +342,31 @@ def sample_segmentations(docs: DataFrame, model_file: str, key: str = "doc_id",
                         mass.append(log_prob), score.append(inclusion)
                 ids, length = sampler.pieces(choices, np.concatenate(arcs), np.fromiter(map(len, arcs), np.int64, len(arcs)))
                 offsets = np.concatenate(([0], np.cumsum(length))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    part.column("key").take(pa.array(rows)), pa.array(sample, pa.int32()),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32))),
-                    pa.array(mass), pa.array(score)], ["key", "sample", "ids", "log_prob", "log_inclusion"])
+                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32)))
+                columns = {"key": part.column("key").take(pa.array(rows)), "sample": pa.array(sample, pa.int32()),
+                           "ids": lists, "log_prob": pa.array(mass), "log_inclusion": pa.array(score)}
+                if decoded:
+                    columns["decoded"] = vocabulary.decode(lists)
+                yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col(key).alias("key"), F.col(key).cast("string").alias("name"),
                        F.col(text).cast("string").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(run, f"key {kind}, sample int, ids array<int>, log_prob double, log_inclusion double"
-                           ).withColumnRenamed("key", key)
+    found = rows.mapInArrow(run, f"key {kind}, sample int, ids array<int>, log_prob double, log_inclusion double"
+                            + (", decoded string" if decoded else ""))
+    return found.withColumnsRenamed({"key": key, "decoded": decoded} if decoded else {"key": key})
+
+
+def decode_pieces(ids: Column | str, model_file: str) -> Column:
+    """The text that pieces of the model spell; empty for null and for no pieces."""
+    @F.arrow_udf("string")
+    def decode(column: pa.Array) -> pa.Array:
+        return shared_vocabulary(model_file).decode(column)
+
+    return decode(ids)
 
 
 def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two distinct random segmentations of every document."""
+    """Two distinct random segmentations of every document, and the text decoded from each."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sample_segmentations(spark.read.parquet(f"{tables_dir}/documents.parquet"), model)
+    return sample_segmentations(spark.read.parquet(f"{tables_dir}/documents.parquet"), model, decoded="text")
