@@ -71,3 +71,12 @@ def test_leaks_with_other_values(spark, docs, no_docs):
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 1), (2, 1), (3, 1)]
     assert {r["doc_id"]: r["n_changed"] > 0 for r in found} == {1: False, 2: False, 3: True}
     assert template_leaks(docs, items).count() == template_leaks(no_docs, items).count() == 0
+
+
+def test_edited_leaks_at_any_place(spark):
+    item = sentence(random.Random(4), 20).split()
+    edited = [*item[:6], "other", *item[7:13], "other", *item[14:]]  # runs of six words are left
+    rows = [(i, " ".join(["before"] * i + edited)) for i in range(12)]
+    found = template_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                           spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["n_shared"]) for r in found) == [(i, 18) for i in range(12)]

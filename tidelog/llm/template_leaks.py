@@ -1,11 +1,11 @@
 """Benchmark items found in documents, also with other numbers, names and units.
 
 Numbers, names and units are replaced by a placeholder of their type. What is left,
-the template, is compared in windows of words: every window of an item is hashed, and
-of a document only every `WINDOW`-th, one after the other. A run of 2 * WINDOW - 1
-shared words always contains a whole document window, so no such run is missed while
-the documents emit few rows. For each match, item and document are laid side by side
-and the words counted, and the values behind the placeholders are compared: wherever
+the template, is compared in windows of words: every window of the items and of the
+documents is hashed, so a run of `WINDOW` shared words is found wherever it lies. The
+windows of the items are few and sent to all tasks; those of the documents are looked up
+where they arise, and only hits are moved. For each match, item and document are laid
+side by side and the words counted, and the values behind the placeholders are compared: wherever
 the item repeats a value, the document must repeat its own.
 
 Everything is an expression of DataFrame functions.
@@ -57,10 +57,10 @@ def template(word: Column) -> Column:
             .otherwise(word))
 
 
-def _windows(words: Column, step: int) -> Column:
-    """(place, hash) of windows, `step` words apart; none in a shorter text."""
+def _windows(words: Column) -> Column:
+    """(place, hash) of every window; none in a shorter text."""
     last = F.size(words) - F.lit(WINDOW)
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step))).otherwise(F.array().cast("array<int>"))
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
     return F.transform(starts, lambda i: F.struct(
         i.alias("place"), F.xxhash64(F.slice(words, i + 1, WINDOW)).alias("window")))
 
@@ -72,7 +72,8 @@ def template_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
 
     Returns one row per document and item: their keys, `n_words` of the item,
     `n_shared` of them found, and `n_changed`, the placeholders with another value.
-    A passage whose values contradict each other is not reported. Items of fewer than
+    A passage whose values contradict each other is not reported, nor one without
+    `WINDOW` shared words in a row. Items of fewer than
     `WINDOW` words, null texts and rows without a key have no matches; equal items
     are each reported. Rows that share a key count as one document. Other columns are
     not read.
@@ -81,12 +82,12 @@ def template_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     bench = items.select(F.col(item_key).alias("item"), marked_words(F.col(item_text)).alias("item_words"))
     bench = checkpoint_table(bench.where("item is not null").distinct(), spark, "benchmark-words")
     windows = checkpoint_table(bench.select("item", F.inline(
-        _windows(F.transform("item_words", template), 1))), spark, "benchmark-windows")
+        _windows(F.transform("item_words", template)))), spark, "benchmark-windows")
 
     known = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key is not null")
     words = known.select("key", F.transform(marked_words(F.col("text")), template).alias("words"))
-    chunks = words.select("key", F.inline(_windows(F.col("words"), WINDOW)))
-    hits = chunks.join(windows.select("window").distinct(), "window", "left_semi")
+    chunks = words.select("key", F.inline(_windows(F.col("words"))))
+    hits = chunks.join(F.broadcast(windows.select("window").distinct()), "window", "left_semi")
     hits = checkpoint_table(hits, spark, "benchmark-hits")
     spots = hits.join(windows.withColumnRenamed("place", "item_place"), "window").select(
         "key", "item", (F.col("place") - F.col("item_place")).alias("start")).distinct()
