@@ -19,6 +19,7 @@ from tidelog.llm.segment_sampling import decode_pieces, sample_segmentations
 from tidelog.llm.token_files import Sequences, read_documents, write_token_files
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+LONG = "long text " * 20 + "end"
 
 
 @pytest.fixture(scope="module")
@@ -107,6 +108,19 @@ def test_segmentations_keep_white_space(spark, pieces):
      "T\n\na b c\n\nd&"),
     ("<header>site</header><p>" + "long text " * 20 + "</p><div class='comments'><p>me too</p></div>", "long text " * 19 + "long text"),
     ("<article><p>x</p><aside>y</aside><form>z</form><p>w</p></article>", "x\n\nw"),
+    # the text in a div, teasers in article elements
+    (f"<article><p>Teaser</p></article><div><p>{LONG}</p></div><article><p>Teaser</p></article>", LONG),
+    # a headline and a short paragraph cut off by boxes
+    (f"<h1>Title</h1><div class='share'>x</div><p>Lead</p><div class='ad'>x</div><p>{LONG}</p><div class='ad'>x</div><p>Short</p>"
+     f"<div class='ad'>x</div><p>{LONG}</p>", f"Title\n\nLead\n\n{LONG}\n\nShort\n\n{LONG}"),
+    (f"<article><h1>Title</h1><div class='ad'>x</div><p>{LONG}</p><div class='ad'>x</div><p>End</p></article><p>Else</p>",
+     f"Title\n\n{LONG}\n\nEnd"),
+    # wrappers named after what they hold or lack
+    (f"<div class='has-sidebar'><div id=no-ads><p>{LONG}</p></div><div class='left sidebar'>x</div></div>", LONG),
+    (f"<div class='widget'><article><p>{LONG}</p></article></div>", LONG),
+    (f"<form><div class='widget'><p>{LONG}</p></div></form><div class='widget'>x</div>", LONG),
+    (f"<article><p>{LONG}</p></article><div id='comments'><p>{LONG * 3}</p></div>", LONG),
+    (f"<article><p>{LONG}</p></article><div id='comments'><article><p>{LONG}</p></article></div>", LONG),
 ])
 def test_main_text(page, text):
     assert main_text(page) == text

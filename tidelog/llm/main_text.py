@@ -4,13 +4,16 @@ Markup is stripped to lines, one per block element. Elements that never belong t
 article leave a gap of empty lines. The text lengths of `BLOCK` consecutive lines are
 summed at every line: a surge point is a line where the sum rises from zero, a dive
 point one where it has fallen to zero. Text between surge and dive points is kept if
-it is dense enough beside the densest stretch of the page.
+it is dense enough beside the densest stretch of the page. Article and main elements give
+their lines more weight. Short stretches are kept where they belong to dense ones: in the
+same article, between them, or from the headline on.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +21,7 @@ from pyspark.sql.types import StringType
 
 BLOCK = 3
 MIN_DENSITY = 0.2
+FRAME_WEIGHT = 2
 
 # Elements whose text is no running text of the page.
 SKIPPED = frozenset(
@@ -27,11 +31,14 @@ SKIPPED = frozenset(
 BLOCKS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure "
     "h1 h2 h3 h4 h5 h6 header hr html li main ol p pre section summary table tbody tfoot thead tr ul".split())
-# Words in class, id and role that mark what is not the article.
-MARKS = re.compile(
-    r"(?:^|[\s\"'_=-])(?:ad|ads|advert|adverts|advertisement|advertising|banner|breadcrumbs?|comments?|consent|"
-    r"cookies?|disqus|footer|masthead|menu|nav|navbar|navigation|newsletter|notice|popup|promo|promoted|"
-    r"related|share|sharing|sidebar|social|sponsor|sponsored|subscribe|widget)(?:$|[\s\"'_-])", re.I)
+# Names in class, id and role that mark what is not the article.
+MARKS = frozenset(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
+    "cookie cookies disqus footer masthead menu nav navbar navigation newsletter notice popup promo promoted "
+    "related share sharing sidebar social sponsor sponsored subscribe widget".split())
+# Readers may write more than the author: after an article, these go whatever they hold.
+REPLIES = frozenset(("comment", "comments", "disqus"))
+FRAMES = ("article", "main")
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|$)|<[!?][^>]*>"
@@ -40,27 +47,64 @@ _TAG = re.compile(
 _NAMING = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 
-def _lines(page: str) -> list[tuple[str, int, bool]]:
-    """(text, length outside links, inside an article element) of each line."""
+class Line(NamedTuple):
+    """Text, its length outside links, the article and main elements around it, and
+    whether it is a headline."""
+
+    text: str
+    loose: int
+    frames: tuple[int, ...]
+    headline: bool = False
+
+
+def _lines(page: str) -> list[Line]:
     tags = list(_TAG.finditer(page))
     closes: dict[int, int] = {}
     waiting: dict[str, list[int]] = {}
+    # text outside links, and article and main elements, before each tag
+    loose_before, frames_before = [0], [0]
+    at = link = 0
     for i, tag in enumerate(tags):
-        if name := tag[3]:
-            name = name.lower()
+        name = (tag[3] or "").lower()
+        loose_before.append(loose_before[-1] + (0 if link else len(page[at: tag.start()].strip())))
+        frames_before.append(frames_before[-1] + (name in FRAMES and not tag[2]))
+        at = tag.end()
+        if name == "a":
+            link = 0 if tag[2] else 1
+        if name:
             if not tag[2]:
                 waiting.setdefault(name, []).append(i)
             elif waiting.get(name):
                 closes[waiting[name].pop()] = i
-
-    lines: list[tuple[str, int, bool]] = []
+    all_loose = loose_before[-1] + len(page[at:].strip())
+
+    def foreign(i: int, name: str) -> bool:
+        """Whether the element that tag i opens is no part of the article."""
+        end = closes[i]
+        naming = _NAMING.findall(tags[i][4]) if "=" in tags[i][4] else ()
+        marks = MARKS.intersection(" ".join(x.strip("\"'") for x in naming).lower().split())
+        framed = frames_before[end] > frames_before[i]
+        if marks & REPLIES:
+            return not framed or frames_before[i] > 0
+        if framed:
+            return False
+        if name in SKIPPED and name != "form" or name == "header" and not frames:
+            return True
+        most = 2 * (loose_before[end + 1] - loose_before[i + 1]) > all_loose
+        return (name == "form" or bool(marks)) and not most
+
+    lines: list[Line] = []
     text: list[str] = []
-    loose = article = link = 0
+    frames: tuple[int, ...] = ()
+    loose = link = 0
+    headline = False
 
-    def end_line() -> None:
+    def end_line(gap: bool = False) -> None:
         nonlocal loose
         if line := " ".join("".join(text).split()):
-            lines.append((line, loose, article > 0))
+            lines.append(Line(line, loose, frames, headline))
+        if gap:
+            lines.extend([Line("", 0, frames)] * BLOCK)
         text.clear()
         loose = 0
 
@@ -79,19 +123,17 @@ def _lines(page: str) -> list[tuple[str, int, bool]]:
         if not name:
             i += 1
             continue
-        if not tag[2] and i in closes and name not in ("html", "body", "article", "main"):
-            naming = " ".join(_NAMING.findall(tag[4])) if "=" in tag[4] else ""
-            if name in SKIPPED or naming and MARKS.search(naming) or name == "header" and not article:
-                end_line()
-                lines += [("", 0, article > 0)] * BLOCK
-                i = closes[i]
-                at = tags[i].end()
-                i += 1
-                continue
+        if not tag[2] and i in closes and name not in ("html", "body", *FRAMES) and foreign(i, name):
+            end_line(gap=True)
+            i = closes[i]
+            at = tags[i].end()
+            i += 1
+            continue
         if name in BLOCKS:
-            end_line()
-            if name in ("article", "main"):
-                article = max(0, article + (-1 if tag[2] else 1))
+            end_line(gap=name in FRAMES)
+            if name in FRAMES:
+                frames = frames[:-1] if tag[2] else (*frames, i)
+            headline = name == "h1" and not tag[2]
         elif name in ("br", "td", "th"):
             text.append(" ")
         elif name == "a":
@@ -101,30 +143,56 @@ def _lines(page: str) -> list[tuple[str, int, bool]]:
     return lines
 
 
+class Stretch(NamedTuple):
+    """Lines from a surge point to a dive point, and the largest block sum."""
+
+    low: int
+    high: int
+    peak: int
+    frames: tuple[int, ...]
+
+
+def _belongs(i: int, stretches: list[Stretch], dense: list[int], headlines: set[int]) -> bool:
+    """Whether a short stretch is part of the text that the dense ones hold."""
+    frames = stretches[i].frames
+    if frames and any(stretches[d].frames[: len(frames)] == frames for d in dense):
+        return True
+    # beside it: in no article, or each in an article of its own
+    beside = [d for d in dense if len(stretches[d].frames) == len(frames) and stretches[d].frames[:-1] == frames[:-1]]
+    if not beside or i > beside[-1]:
+        return False
+    if i > beside[0]:
+        return True
+    return not frames and (i == beside[0] - 1 or i >= max((h for h in headlines if h < beside[0]), default=beside[0]))
+
+
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks in page order, joined by an empty line.
 
-    If the page has an article or main element, all lines inside count as dense, and
-    lines outside as empty. An element that is never closed is not taken out.
+    An element that is never closed is not taken out, nor one that holds an article or
+    main element, or that only its name marks and that holds most of the text. Readers'
+    comments are taken out all the same.
     """
     if not page:
         return ""
     lines = _lines(page)
-    framed = any(text and inside for text, _, inside in lines)
-    sizes = [(len(text) if inside else 0) if framed else loose for text, loose, inside in lines]
+    # in an article, lines of links alone do not end a stretch
+    sizes = [FRAME_WEIGHT * x.loose + bool(x.text) if x.frames else x.loose for x in lines]
     sums = [sum(sizes[i: i + BLOCK]) for i in range(len(sizes))]
-    stretches: list[tuple[int, int, int]] = []
+    stretches: list[Stretch] = []
     surge = None
     for i, total in enumerate([*sums, 0]):
         if total and surge is None:
             surge = i
         elif not total and surge is not None:
-            stretches.append((surge, i, max(sums[surge:i])))
+            stretches.append(Stretch(surge, i, max(sums[surge:i]), lines[i - 1].frames))
             surge = None
-    least = 0 if framed else MIN_DENSITY * max((peak for _, _, peak in stretches), default=0)
+    least = MIN_DENSITY * max((s.peak for s in stretches), default=0)
+    dense = [i for i, s in enumerate(stretches) if s.peak >= least]
+    headlines = {i for i, s in enumerate(stretches) if not s.frames and any(x.headline for x in lines[s.low: s.high])}
     return "\n\n".join(
-        lines[i][0] for low, high, peak in stretches if peak >= least
-        for i in range(low, high) if lines[i][0] and (lines[i][2] or not framed))
+        line.text for i, s in enumerate(stretches) if s.peak >= least or _belongs(i, stretches, dense, headlines)
+        for line in lines[s.low: s.high] if line.text)
 
 
 def extract_main_text(pages: DataFrame, markup: str = "html", text: str = "text") -> DataFrame:
