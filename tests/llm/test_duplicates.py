@@ -1,9 +1,11 @@
 """Duplicate operators against plain versions that compare everything with everything."""
 
+import random
 import re
 
 import xxhash
 
+from tests.llm.conftest import sentence
 from tidelog.llm.near_lines import drop_repeated_lines
 from tidelog.llm.repeated_passages import drop_repeated_passages
 from tidelog.llm.simhash import Tree, near_duplicates
@@ -46,11 +48,33 @@ def test_tree_joins_what_is_near():
     assert len(pairs) == len(set(group.values())) == len(set(found.values()))
 
 
-def one_edit(a, b):
-    if len(a) == len(b):
-        return sum(x != y for x, y in zip(a, b)) <= 1
-    short, long = sorted((a, b), key=len)
-    return len(long) - len(short) == 1 and any(long[:i] + long[i + 1:] == short for i in range(len(long)))
+def near(a, b):
+    most = max(1, max(len(a), len(b)) // 20)
+    if min(len(a), len(b)) < 5 or abs(len(a) - len(b)) > most:
+        return False
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1] <= most
+
+
+def test_lines_with_more_edits(spark):
+    rng = random.Random(6)
+    long, short, template = (sentence(rng, n).split() for n in (97, 6, 60))
+    lines = [long, [*long[:30], "x", *long[31:60], *long[61:]], short, [*short[:2], "x", *short[3:]],
+             [*long[:9], *["x"] * 5, *long[14:]]]
+    for _ in range(60):  # copies of a template, some near each other only
+        copy = list(rng.choice([template, *lines[5:]]))
+        for _ in range(rng.randint(1, 4)):
+            at = rng.randrange(len(copy))
+            copy[at: at + rng.randint(0, 1)] = rng.choice([[], ["y"], [sentence(rng, 1)]])
+        lines.append(copy)
+    want = {i for i, x in enumerate(lines) if any(near(x, y) for y in lines[:i])}
+    assert {1, 3} <= want and 4 not in want
+    rows = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id long, text string")
+    assert {r["doc_id"] for r in drop_repeated_lines(rows).collect() if r["n_removed"]} == want
 
 
 def test_repeated_lines(docs, no_docs):
@@ -60,7 +84,7 @@ def test_repeated_lines(docs, no_docs):
         kept = []
         for line in text.split("\n") if text is not None else []:
             words = WORD.findall(line)
-            if not any(words == s or min(len(words), len(s)) >= 10 and one_edit(words, s) for s in seen if words):
+            if not any(words == s or near(words, s) for s in seen if words):
                 kept.append(line)
             seen.append(words)
         want[key] = "\n".join(kept) if text is not None else None

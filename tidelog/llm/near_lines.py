@@ -1,10 +1,15 @@
-"""Removal of lines that repeat an earlier line, exactly or with one word edited.
+"""Removal of lines that repeat an earlier line, exactly or with a few words edited.
 
-Lines are sequences of words, and edits insert, delete or replace one word. Two
-lines within one edit share a deletion variant: the same words remain when one word
-is left out of either line, or of the longer one. Variants are hashed and joined.
+Lines are sequences of words, and edits insert, delete or replace one word. One edit is
+allowed, and one for every `WORDS_PER_EDIT` words of a longer line. Two lines within one
+edit share a deletion variant: the same words remain when one word is left out of either
+line, or of the longer one. Variants are hashed and joined.
 
-Only lines that can have a partner emit variants. A single edit leaves the first or
+Lines within more edits share a run of at least `RUN` words. Of the windows of `SEED`
+words in every such run, the one with the smallest hash is a seed of its line, so both
+lines have it. Lines that share a seed are compared word by word.
+
+Of the others, only lines that can have a partner emit variants. A single edit leaves the first or
 the last half of the shorter line as it was, so a line that shares neither half with
 another distinct line has no partner. Nothing is lost by leaving it out.
 """
@@ -23,7 +28,11 @@ from pyspark.sql.types import BooleanType
 from tidelog.llm import words
 from tidelog.session import checkpoint_table
 
-MIN_WORDS = 10
+MIN_WORDS = 5
+WORDS_PER_EDIT = 20
+SEED = 6
+# Two edits leave three runs of a line of 2 * WORDS_PER_EDIT words; longer lines keep longer ones.
+RUN = -(-(2 * WORDS_PER_EDIT - 2) // 3)
 
 _HALVES = ["head", "tail", "short_head", "short_tail"]
 
@@ -40,8 +49,24 @@ def _lines(found: words.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return text[first], line[first], first, np.append(first[1:], len(text))
 
 
+def _seeds(hashes: words.SequenceHashes, n_words: int, first: np.ndarray, size: np.ndarray) -> pa.Array:
+    """The seeds of every line that can be within two edits of another."""
+    start = np.arange(max(0, n_words - SEED + 1))
+    window = hashes.of(start, start + SEED)
+    n_runs = np.where(size >= 2 * WORDS_PER_EDIT - 2, size - RUN + 1, 0)
+    run = words.ranges(first, n_runs)
+    least = window[run]
+    for i in range(1, RUN - SEED + 1):
+        least = np.minimum(least, window[run + i])
+    line = np.repeat(np.arange(len(size)), n_runs)
+    new = np.ones(len(run), dtype=bool)
+    new[1:] = (least[1:] != least[:-1]) | (line[1:] != line[:-1])
+    offsets = np.searchsorted(line[new], np.arange(len(size) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(least[new].view(np.int64)))
+
+
 def _line_table(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row per line with words: where it is, its hash, length and half hashes."""
+    """One row per line with words: where it is, its hash, length, half hashes and seeds."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,12 +83,13 @@ def _line_table(docs: DataFrame, min_words: int) -> DataFrame:
                     head = words.mix(hashes.of(first, first + half) + salt)
                     tail = words.mix(hashes.of(end - half, end) + salt + np.uint64(1))
                     columns += [pa.array(x.view(np.int64), mask=~kept) for x in (head, tail)]
-                yield pa.RecordBatch.from_arrays(columns, [*names, "line", "whole", "size", *_HALVES])
+                columns.append(_seeds(hashes, len(found.start), first, size))
+                yield pa.RecordBatch.from_arrays(columns, [*names, "line", "whole", "size", *_HALVES, "seeds"])
 
     names = ["key", "digest"]
     kind = docs.schema["key"].dataType.simpleString()
     return docs.mapInArrow(run, f"key {kind}, digest long, line long, whole long, size long, "
-                           + ", ".join(f"{x} long" for x in _HALVES))
+                           + ", ".join(f"{x} long" for x in _HALVES) + ", seeds array<long>")
 
 
 def _variant_table(docs: DataFrame) -> DataFrame:
@@ -98,23 +124,45 @@ def _variant_table(docs: DataFrame) -> DataFrame:
                            "variants array<long>")
 
 
+def within_edits(x: list[bytes], y: list[bytes], most: int) -> bool:
+    """Whether at most so many inserted, deleted or replaced words lead from x to y."""
+    if abs(len(x) - len(y)) > most:
+        return False
+    # how far x is matched, by how many more words of y are used
+    far: dict[int, int] = {}
+    for edits in range(most + 1):
+        now = {}
+        for more in range(-edits, edits + 1):
+            i = max(far.get(more, -1) + 1, far.get(more - 1, -1), far.get(more + 1, -1) + 1)
+            i = min(i, len(x), len(y) - more)
+            while i < len(x) and i + more < len(y) and x[i] == y[i + more]:
+                i += 1
+            if i == len(x) and i + more == len(y):
+                return True
+            now[more] = i
+        far = now
+    return False
+
+
 @F.pandas_udf(BooleanType())
-def within_one_edit(a, b):
-    """Whether two lines differ in at most one inserted, deleted or replaced word."""
+def near_enough(a, b):
+    """Whether two lines differ in no more words than their length allows."""
     def near(x: str, y: str) -> bool:
         x, y = x.encode().split(), y.encode().split()
-        if abs(len(x) - len(y)) > 1:
-            return False
-        short = min(len(x), len(y))
-        head = next((i for i in range(short) if x[i] != y[i]), short)
-        tail = next((i for i in range(short - head) if x[-1 - i] != y[-1 - i]), short - head)
-        return head + tail >= max(len(x), len(y)) - 1
+        return within_edits(x, y, max(1, max(len(x), len(y)) // WORDS_PER_EDIT))
 
     return pd.Series([near(x, y) for x, y in zip(a, b)], dtype=bool)
 
 
+def _verified(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The later lines, by place, of the pairs (place, low) that are near enough."""
+    earlier = candidates.select(F.col("place").alias("low"), F.col("whole").alias("other"), F.col("content").alias("before"))
+    return pairs.join(candidates.select("place", "whole", "content"), "place").join(earlier, "low").where(
+        F.col("whole") != F.col("other")).where(near_enough("content", "before")).select("place", "whole").distinct()
+
+
 def _near_lines(candidates: DataFrame) -> DataFrame:
-    """The distinct lines with an earlier line within one edit.
+    """The distinct lines with an earlier line within one edit, and some within more.
 
     Groups of equal variants are reduced to their earliest line before anything is
     joined back, so a template with very many fillings yields one pair per line.
@@ -132,9 +180,28 @@ def _near_lines(candidates: DataFrame) -> DataFrame:
         "variant").agg(F.min("place").alias("low")).withColumnRenamed("variant", "whole")
     deleted = lines.join(longer, "whole").select("place", "low")
     pairs = replaced.union(inserted).union(deleted).where("low < place").distinct()
-    earlier = candidates.select(F.col("place").alias("low"), F.col("whole").alias("other"), F.col("content").alias("before"))
-    return pairs.join(candidates.select("place", "whole", "content"), "place").join(earlier, "low").where(
-        F.col("whole") != F.col("other")).where(within_one_edit("content", "before")).select("whole").distinct()
+    return _verified(pairs, candidates)
+
+
+def _near_long_lines(candidates: DataFrame, seeds: DataFrame, near: DataFrame) -> DataFrame:
+    """The distinct lines, besides those `near` one, with an earlier line that shares a seed
+    and is near enough.
+
+    Each line is compared with the earliest of its seeds first, which settles most copies
+    of a template; only what is left is compared with all earlier lines.
+    """
+    spark = candidates.sparkSession
+    sized = candidates.select("whole", "place", F.size("variants").alias("size"))
+    seeded = checkpoint_table(seeds.join(sized, "whole").select("seed", "place", "size"), spark, "line-seeds")
+    rest = seeded.join(near, "place", "left_anti")
+    least = seeded.groupBy("seed").agg(F.min("place").alias("low"))
+    first = checkpoint_table(_verified(rest.join(least, "seed").where("low < place").select("place", "low").distinct(), candidates),
+                             spark, "near-first-lines")
+    # every edit changes the length by one word at most
+    every = rest.join(first, "place", "left_anti").join(
+        seeded.select("seed", F.col("place").alias("low"), F.col("size").alias("low_size")), "seed").where(
+        f"low < place and abs(size - low_size) <= greatest(1, floor(greatest(size, low_size) / {WORDS_PER_EDIT}))")
+    return first.union(_verified(every.select("place", "low").distinct(), candidates))
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -144,7 +211,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     Earlier means a smaller key, then a smaller line number. Lines are split at line
     feeds and compared as sequences of words. A line goes if an earlier line has the
     same words, or, where both have at least `min_words` words, the same but for one
-    edit. Lines are judged on the input, not on what is left of it. Lines without
+    edit, or for one in `WORDS_PER_EDIT` words of the longer line. Lines are judged on the input, not on what is left of it. Lines without
     words stay. Returns all columns of `docs`, with `text` shortened, and the number
     of removed lines as `n_removed` (an input column of that name is replaced). Null
     texts stay null. Rows without a key, and rows equal in key and text, are not
@@ -158,18 +225,23 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     lines = checkpoint_table(_line_table(known, min_words), spark, "lines")
     place = F.struct("key", "digest", "line")
     distinct = checkpoint_table(lines.groupBy("whole").agg(
-        F.min(place).alias("first"), F.max(place).alias("last"), *[F.max(x).alias(x) for x in _HALVES]),
+        F.min(place).alias("first"), F.max(place).alias("last"), *[F.max(x).alias(x) for x in _HALVES],
+        F.first("seeds").alias("seeds")),
         spark, "distinct-lines")
 
     halves = distinct.select("whole", F.explode(F.array(*_HALVES)).alias("half")).where("half is not null")
     shared = halves.groupBy("half").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a < b")
-    paired = halves.join(shared, "half", "left_semi").select("whole").distinct()
+    seeds = distinct.select("whole", F.explode("seeds").alias("seed"))
+    common = seeds.groupBy("seed").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a < b")
+    seeds = checkpoint_table(seeds.join(common, "seed", "left_semi").distinct(), spark, "shared-seeds")
+    paired = halves.join(shared, "half", "left_semi").select("whole").union(seeds.select("whole")).distinct()
     wanted = distinct.join(paired, "whole", "left_semi").groupBy("first.key", "first.digest").agg(
         F.collect_list("first.line").alias("wanted"))
     # numbers in the order of the lines: cheaper to compare and aggregate than their places
     candidates = _variant_table(known.join(wanted, ["key", "digest"])).orderBy("key", "digest", "line")
     candidates = checkpoint_table(candidates.withColumn("place", F.monotonically_increasing_id()), spark, "line-variants")
-    near = _near_lines(candidates).withColumn("near", F.lit(True))
+    near = checkpoint_table(_near_lines(candidates), spark, "near-lines")
+    near = near.union(_near_long_lines(candidates, seeds, near)).select("whole", F.lit(True).alias("near"))
 
     marks = distinct.select("whole", "first", "last").join(near, "whole", "left").where("near or first < last")
     gone = lines.select("whole", place.alias("place")).join(marks, "whole").where("near or place != first").groupBy(
