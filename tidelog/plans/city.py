@@ -190,7 +190,7 @@ def late_arrivals(log: DataFrame, delay_minutes: int = LATE_DELAY_MINUTES) -> Da
         (F.max(F.when(ok, delay)) / 1_000_000).alias("max_delay_seconds"))
     return counts.where(F.col("messages") > 0)
 
-_ACTIONS = f"""
+GOOD_ACTIONS = f"""
 WITH m AS (SELECT partition, "offset", timestamp, {envelope_status("value")} AS env,
                   {envelope_payload("value")} AS payload FROM topic_log WHERE topic = 'actions'),
 p AS (SELECT *, {fields("payload", ",")} AS f FROM m),
@@ -224,35 +224,35 @@ SELECT {batch_start("timestamp", 10)} AS batch_start, reason, count(*) AS count
 FROM s WHERE reason IS NOT NULL GROUP BY ALL
 """
 
-CITY_ACTIVITY_SQL = _ACTIONS + f"""
+CITY_ACTIVITY_SQL = GOOD_ACTIONS + f"""
 SELECT {batch_start("timestamp", 10)} AS batch_start, bucket || ' ' || coalesce(city, 'null') AS row_key,
        bucket, city, count(*) AS count FROM e GROUP BY ALL
 """
 
-CITY_ACTIVITY_CUMULATIVE_SQL = _ACTIONS + """
+CITY_ACTIVITY_CUMULATIVE_SQL = GOOD_ACTIONS + """
 SELECT bucket || ' ' || coalesce(city, 'null') AS row_key, bucket, city, count(*) AS count FROM e GROUP BY ALL
 """
 
-CITY_ACTIVITY_DISTINCT_USERS_SQL = _ACTIONS + """
+CITY_ACTIVITY_DISTINCT_USERS_SQL = GOOD_ACTIONS + """
 SELECT bucket || ' ' || coalesce(city, 'null') AS row_key, bucket, city, count(DISTINCT user_id) AS users
 FROM e GROUP BY ALL
 """
 
-CITY_ACTIVITY_STORE_SQL = _ACTIONS + f"""
+CITY_ACTIVITY_STORE_SQL = GOOD_ACTIONS + f"""
 , b AS (SELECT {batch_start("timestamp", 10)} AS batch_start, bucket || ' ' || coalesce(city, 'null') AS row_key,
                count(*) AS n FROM e GROUP BY ALL)
 SELECT row_key, 'info' AS family, 'city' AS qualifier, CAST(arg_max(n, batch_start) AS VARCHAR) AS value,
        max(batch_start) AS batch_start FROM b GROUP BY row_key
 """
 
-CITY_ACTIVITY_ASOF_SQL = _ACTIONS + f"""
+CITY_ACTIVITY_ASOF_SQL = GOOD_ACTIONS + f"""
 , v AS (SELECT row_key AS user_id, version, value FROM cells WHERE family = 'info' AND qualifier = 'city'),
 x AS (SELECT g.*, (SELECT arg_max(v.value, v.version) FROM v
                     WHERE v.user_id = g.user_id AND v.version <= epoch_ms(g.timestamp)) AS city FROM good g)
 SELECT {bucket_start("ts")} AS bucket_start, city, count(*) AS count FROM x GROUP BY ALL
 """
 
-CITY_ACTIVITY_LATE_REPORT_SQL = _ACTIONS + f"""
+CITY_ACTIVITY_LATE_REPORT_SQL = GOOD_ACTIONS + f"""
 , d AS (SELECT partition, {bucket_start("ts")} AS bucket_start,
                epoch_us(timestamp) - epoch_us(ts) AS delay FROM good)
 SELECT partition, bucket_start, count(*) AS messages, count(*) FILTER (WHERE delay > 600000000) AS late,

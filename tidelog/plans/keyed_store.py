@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tidelog.operators import keyed
 from tidelog.operators.ordering import global_rank
+from tidelog.functions.times import utc_date
+from tidelog.session import new_run_dir
+from tidelog.sources.cell_store import apply_to_store, create_store
 from tidelog.tables import read_table
 
 CITY_FAMILY, CITY_QUALIFIER = "info", "city"
@@ -74,6 +77,24 @@ def write_store(content: DataFrame, path: str) -> None:
     content.write.mode("errorifexists").parquet(path)
 
 
+def refresh_by_day(spark: SparkSession, root: str, changes: DataFrame) -> DataFrame:
+    """Apply a change feed to the store in `root`, one run per UTC date of its versions,
+    and report what each run changed."""
+    dated = changes.withColumn("day", utc_date(F.timestamp_millis("version")))
+    days = [r["day"] for r in dated.select("day").distinct().orderBy("day").collect()]
+    done = [(day, apply_to_store(spark, root, dated.where(F.col("day") == F.lit(day)))) for day in days]
+    return spark.createDataFrame([(day, *[n[k] for k in ("added", "removed", "replaced", "total")]) for day, n in done],
+                                 "day date, added long, removed long, replaced long, total long")
+
+
+def cell_store_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the cells, bring them up to date from the change feed day by day, and report
+    each day's changes."""
+    root = new_run_dir(spark, "cell-store")
+    create_store(spark, root, _cells(spark, tables_dir))
+    return refresh_by_day(spark, root, _changes(spark, tables_dir))
+
+
 _LATEST = """
 SELECT row_key, family, qualifier, arg_max_null(value, version) AS value, max(version) AS version
 FROM {src} GROUP BY row_key, family, qualifier
@@ -114,3 +135,19 @@ LEFT JOIN {_CITY} c ON r.row_key = c.row_key
 """
 
 USER_CITY_DIMENSION_SQL = f"SELECT row_key AS user_id, value AS city FROM {_CITY} c"
+
+CELL_STORE_REFRESH_SQL = """
+WITH d AS (SELECT DISTINCT CAST(make_timestamp(version * 1000) AS DATE) AS day FROM cell_changes),
+u AS (SELECT row_key, family, qualifier, value, version, 'put' AS op, 0 AS change, DATE '0001-01-01' AS day FROM cells
+      UNION ALL SELECT row_key, family, qualifier, value, version, op, 1, CAST(make_timestamp(version * 1000) AS DATE)
+      FROM cell_changes),
+s AS (SELECT r.day, row_key, family, qualifier, max(struct_pack(version, change, value, op)) AS now,
+             max(struct_pack(version, change, value, op)) FILTER (WHERE u.day < r.day) AS before
+      FROM d r JOIN u ON u.day <= r.day GROUP BY ALL),
+p AS (SELECT day, now, before, coalesce(now.op = 'put', false) AS is_there, coalesce(before.op = 'put', false) AS was_there FROM s)
+SELECT day, count(*) FILTER (WHERE is_there AND NOT was_there) AS added,
+       count(*) FILTER (WHERE was_there AND NOT is_there) AS removed,
+       count(*) FILTER (WHERE is_there AND was_there AND (now.version <> before.version OR now.value IS DISTINCT FROM before.value)) AS replaced,
+       count(*) FILTER (WHERE is_there) AS total
+FROM p GROUP BY day
+"""

@@ -55,7 +55,7 @@ def start_per_batch(stream_df: DataFrame, batch_fn: BatchFn, sink_dir: str, chec
                     trigger: dict | None = None, console_rows: int = 0,
                     side_outputs: list[Callable[[DataFrame, int], None]] | None = None,
                     after_output: Callable[[DataFrame, int], None] | None = None,
-                    name: str | None = None) -> StreamingQuery:
+                    name: str | None = None, output_mode: str = "append") -> StreamingQuery:
     """Run ``batch_fn`` on each micro-batch on its own (nothing carries over).
 
     The batch result is computed once and persisted for all outputs: printed
@@ -76,7 +76,7 @@ def start_per_batch(stream_df: DataFrame, batch_fn: BatchFn, sink_dir: str, chec
         if after_output is not None:
             after_output(batch_df, batch_id)
 
-    return _writer(stream_df, checkpoint_dir, trigger, name).foreachBatch(handle).start()
+    return _writer(stream_df, checkpoint_dir, trigger, name).outputMode(output_mode).foreachBatch(handle).start()
 
 
 def start_running_aggregate(aggregated: DataFrame, sink_dir: str, checkpoint_dir: str,
@@ -109,6 +109,11 @@ def read_running(spark: SparkSession, sink_dir: str, keys: list[str]) -> DataFra
     return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_newest.{c}").alias(c) for c in values])
 
 
+def read_totals(spark: SparkSession, sink_dir: str, keys: list[str], value: str) -> DataFrame:
+    """Sums of ``value`` over all batches, for outputs that hold differences."""
+    return read_per_batch(spark, sink_dir).groupBy(*keys).agg(F.sum(value).alias(value))
+
+
 def run_until_idle(query: StreamingQuery) -> None:
     """Process everything available, then stop (for ``availableNow`` runs)."""
     query.awaitTermination()
