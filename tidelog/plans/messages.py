@@ -30,12 +30,13 @@ def unwrapped(log: DataFrame) -> DataFrame:
     return unwrap_envelope(log)
 
 
-def with_message_status(msgs: DataFrame) -> DataFrame:
+def with_message_status(msgs: DataFrame, keep_parsed: bool = False) -> DataFrame:
     """Add ``status``: the envelope outcome, else the payload outcome for the
     message's topic -- 'arity' for a wrong field count (visits exactly 7
     comma fields, actions exactly 3, access at least 6 space fields),
     'invalid' for a bad time (visits 'yyyy/M/d H:mm', actions
-    'yyyy-M-d H:mm') or a non-integer access latency, else 'ok'."""
+    'yyyy-M-d H:mm') or a non-integer access latency, else 'ok'. With
+    ``keep_parsed``, also ``fields``, ``event_time`` and ``latency_ms``."""
     topic = F.col("topic")
     staged = msgs.withColumn("_fields", F.when(topic == ACCESS, split_fields(F.col("payload"), " "))
                              .otherwise(split_fields(F.col("payload"), ",")))
@@ -54,7 +55,10 @@ def with_message_status(msgs: DataFrame) -> DataFrame:
               .otherwise("ok"))
         .otherwise(F.lit("ok")))
     status = F.when(F.col("envelope_status") != "ok", F.col("envelope_status")).otherwise(payload_status)
-    return staged.withColumn("status", status).drop("_fields", "_ts")
+    staged = staged.withColumn("status", status)
+    if keep_parsed:
+        return staged.withColumn("latency_ms", latency).withColumnsRenamed({"_fields": "fields", "_ts": "event_time"})
+    return staged.drop("_fields", "_ts")
 
 
 def envelope_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,10 +164,11 @@ FROM topic_log
 
 _VF = fields("payload", ",")
 _AF = fields("payload", " ")
-ENVELOPE_REJECT_REPORT_SQL = f"""
-WITH m AS (SELECT topic, {_STATUS} AS env, {_PAYLOAD} AS payload FROM topic_log),
-p AS (SELECT topic, env, {_VF} AS vf, {_AF} AS af FROM m),
-s AS (SELECT topic, CASE
+# Messages with the outcome of parsing them.
+ENVELOPE_STATUS_ROWS = f"""
+WITH m AS (SELECT topic, timestamp, {_STATUS} AS env, {_PAYLOAD} AS payload FROM topic_log),
+p AS (SELECT topic, timestamp, env, {_VF} AS vf, {_AF} AS af FROM m),
+s AS (SELECT topic, timestamp, CASE
    WHEN env <> 'ok' THEN env
    WHEN topic = 'visits' THEN CASE WHEN len(vf) <> 7 THEN 'arity'
         WHEN {minute_time("vf[3]", "/")} IS NULL THEN 'invalid' ELSE 'ok' END
@@ -172,6 +177,9 @@ s AS (SELECT topic, CASE
    WHEN topic = 'access' THEN CASE WHEN len(af) < 6 THEN 'arity'
         WHEN {int32("split_part(af[6], 'm', 1)")} IS NULL THEN 'invalid' ELSE 'ok' END
    ELSE 'ok' END AS status FROM p)
+"""
+
+ENVELOPE_REJECT_REPORT_SQL = ENVELOPE_STATUS_ROWS + """
 SELECT topic, status, count(*) AS count FROM s GROUP BY topic, status
 """
 

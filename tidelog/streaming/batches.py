@@ -5,6 +5,10 @@ Outputs are append-only: every attempt of a micro-batch writes a new folder
 complete attempt of each batch. A batch that Spark re-runs after a failure
 therefore replaces, never adds to, its earlier output, and nothing is ever
 deleted.
+
+Results that add up over batches are merged now and then into one table below
+``<sink>/_merged``, so that reading them opens that table and the batches since,
+however long the stream has run.
 """
 
 from __future__ import annotations
@@ -17,6 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidelog.sources.commits import Entry, current, folder_names, new_folder, publish
+
+# Micro-batches after which the batches so far are merged into one table.
+MERGE_EVERY = 100
+
 BatchFn = Callable[[DataFrame, int], DataFrame]
 
 
@@ -81,12 +90,16 @@ def start_per_batch(stream_df: DataFrame, batch_fn: BatchFn, sink_dir: str, chec
 
 def start_running_aggregate(aggregated: DataFrame, sink_dir: str, checkpoint_dir: str,
                             trigger: dict | None = None, console_rows: int = 0,
-                            name: str | None = None) -> StreamingQuery:
+                            name: str | None = None, keys: list[str] | None = None,
+                            merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Keep a streaming aggregate in checkpointed state; each batch writes the
     rows it changed (update mode) into its own folder. The current result is
-    the newest row per key, see :func:`read_running`."""
+    the newest row per key, see :func:`read_running`. With ``keys``, batches are
+    merged as the stream goes on."""
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
+        if keys and batch_id and batch_id % merge_every == 0:
+            merge_batches(batch_df.sparkSession, sink_dir, batch_id, lambda rows: newest_rows(rows, keys))
         if console_rows:
             batch_df.show(console_rows, truncate=False)
         write_batch(batch_df, sink_dir, batch_id)
@@ -100,18 +113,50 @@ def read_per_batch(spark: SparkSession, sink_dir: str) -> DataFrame:
     return latest_attempts(spark.read.parquet(sink_dir))
 
 
-def read_running(spark: SparkSession, sink_dir: str, keys: list[str]) -> DataFrame:
-    """Current rows of a running aggregate: per key, the row written by the
-    latest batch."""
-    rows = read_per_batch(spark, sink_dir)
+def merge_batches(spark: SparkSession, sink_dir: str, before: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Write what ``merge`` makes of all batches below ``before`` as one table.
+
+    Called while batch ``before`` runs, when Spark has recorded the earlier ones as done
+    and will not run them again. ``merge`` keeps the column ``batch_id``. The table
+    counts only once it is complete; a merge that fails changes nothing.
+    """
+    folder = new_folder("batches")
+    merge(_since_merge(spark, sink_dir, before)).write.parquet(f"{sink_dir}/_merged/{folder}")
+    publish(spark, f"{sink_dir}/_merged", [Entry("batches", "", folder, str(before))])
+
+
+def _since_merge(spark: SparkSession, sink_dir: str, before: int | None = None) -> DataFrame:
+    """The merged table and all batches after it, with ``batch_id``."""
+    merged = current(spark, f"{sink_dir}/_merged").get(("batches", ""))
+    first = int(merged.info) if merged else 0
+    numbers = [int(n.split("=")[1]) for n in folder_names(spark, sink_dir) if n.startswith("batch_id=")]
+    later = [f"{sink_dir}/batch_id={n}" for n in numbers if n >= first and (before is None or n < before)]
+    parts = [spark.read.parquet(f"{sink_dir}/_merged/{merged.folder}")] if merged else []
+    if later or not merged:
+        parts.append(latest_attempts(spark.read.option("basePath", sink_dir).parquet(*later)))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def newest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the row that the latest batch wrote."""
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    newest = F.max(F.struct("batch_id", *values)).alias("_newest")
-    return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_newest.{c}").alias(c) for c in values])
+    newest = F.max_by(F.struct("batch_id", *values), "batch_id").alias("_newest")
+    return rows.groupBy(*keys).agg(newest).select(*keys, "_newest.*")
+
+
+def summed_rows(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Per key, the sum of ``value`` over the batches."""
+    return rows.groupBy(*keys).agg(F.sum(value).alias(value), F.max("batch_id").alias("batch_id"))
+
+
+def read_running(spark: SparkSession, sink_dir: str, keys: list[str]) -> DataFrame:
+    """Current rows of a running aggregate."""
+    return newest_rows(_since_merge(spark, sink_dir), keys).drop("batch_id")
 
 
 def read_totals(spark: SparkSession, sink_dir: str, keys: list[str], value: str) -> DataFrame:
     """Sums of ``value`` over all batches, for outputs that hold differences."""
-    return read_per_batch(spark, sink_dir).groupBy(*keys).agg(F.sum(value).alias(value))
+    return summed_rows(_since_merge(spark, sink_dir), keys, value).drop("batch_id")
 
 
 def run_until_idle(query: StreamingQuery) -> None:

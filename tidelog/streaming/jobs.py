@@ -46,7 +46,7 @@ def word_count_running(line_stream: DataFrame, sink_dir: str, checkpoint_dir: st
                        delimiter: str = " ", token: str = "word", **opts) -> StreamingQuery:
     """Running counts kept in checkpointed state across micro-batches."""
     counts = lines.word_counts(line_stream, delimiter, token)
-    return start_running_aggregate(counts, sink_dir, checkpoint_dir, **opts)
+    return start_running_aggregate(counts, sink_dir, checkpoint_dir, keys=[token], **opts)
 
 
 def visit_count_per_batch(line_stream: DataFrame, sink_dir: str, checkpoint_dir: str,
@@ -58,7 +58,7 @@ def visit_count_per_batch(line_stream: DataFrame, sink_dir: str, checkpoint_dir:
 
 def visit_count_running(line_stream: DataFrame, sink_dir: str, checkpoint_dir: str,
                         **opts) -> StreamingQuery:
-    return start_running_aggregate(lines.visit_counts(line_stream), sink_dir, checkpoint_dir, **opts)
+    return start_running_aggregate(lines.visit_counts(line_stream), sink_dir, checkpoint_dir, keys=["bucket"], **opts)
 
 
 # ---- topic streams --------------------------------------------------------
@@ -89,7 +89,7 @@ def visit_count_topic(messages: DataFrame, sink_dir: str, checkpoint_dir: str,
 def visit_count_topic_running(messages: DataFrame, sink_dir: str, checkpoint_dir: str,
                               **opts) -> StreamingQuery:
     parsed = visits.parsed_visits(messages.where(F.col("topic") == visits.VISITS))
-    return start_running_aggregate(visits.label_counts(parsed), sink_dir, checkpoint_dir, **opts)
+    return start_running_aggregate(visits.label_counts(parsed), sink_dir, checkpoint_dir, keys=["bucket"], **opts)
 
 
 def visit_count_watermarked(messages: DataFrame, sink_dir: str, checkpoint_dir: str,
@@ -105,7 +105,7 @@ def visit_count_watermarked(messages: DataFrame, sink_dir: str, checkpoint_dir:
     counts = (parsed.withWatermark("visit_time", f"{delay_minutes} minutes 1 millisecond")
               .groupBy("visit_time").agg(F.count(F.when(F.col("status") == "ok", 1)).alias("count"))
               .where(F.col("count") > 0))
-    return start_running_aggregate(counts, sink_dir, checkpoint_dir, **opts)
+    return start_running_aggregate(counts, sink_dir, checkpoint_dir, keys=["visit_time"], **opts)
 
 
 def late_report_running(messages: DataFrame, sink_dir: str, checkpoint_dir: str,
@@ -113,7 +113,7 @@ def late_report_running(messages: DataFrame, sink_dir: str, checkpoint_dir: str,
     """Running late-arrival counts per action-topic partition and bucket:
     how many good messages came more than the delay after their event time."""
     report = city.late_arrivals(messages.where(F.col("topic") == city.ACTIONS))
-    return start_running_aggregate(report, sink_dir, checkpoint_dir, **opts)
+    return start_running_aggregate(report, sink_dir, checkpoint_dir, keys=["partition", "bucket_start"], **opts)
 
 
 def dedup_messages(messages: DataFrame, sink_dir: str, checkpoint_dir: str,
@@ -137,7 +137,7 @@ def hotspots_running(messages: DataFrame, sink_dir: str, checkpoint_dir: str, **
     from tidelog.plans import messages as message_plans
 
     return start_running_aggregate(message_plans.partition_hour_counts(messages), sink_dir,
-                                   checkpoint_dir, **opts)
+                                   checkpoint_dir, keys=["topic", "partition", "hour_start"], **opts)
 
 
 def read_hotspots(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -174,7 +174,7 @@ def url_latency_running(messages: DataFrame, sink_dir: str, checkpoint_dir: str,
     sums = parsed.groupBy(F.col("url_text").alias("url")).agg(
         F.sum(F.when(good, F.col("latency").cast("long"))).alias("total"),
         F.count(F.when(good, 1)).alias("messages")).where(F.col("messages") > 0)
-    return start_running_aggregate(sums, sink_dir, checkpoint_dir, **opts)
+    return start_running_aggregate(sums, sink_dir, checkpoint_dir, keys=["url"], **opts)
 
 
 def read_url_latency_running(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -228,7 +228,7 @@ def city_activity_running(messages: DataFrame, cells: DataFrame, sink_dir: str,
     ok = F.col("status") == "ok"
     counts = (enriched.groupBy("bucket", "city").agg(F.count(F.when(ok, 1)).alias("count"))
               .where(F.col("count") > 0))
-    return start_running_aggregate(counts, sink_dir, checkpoint_dir, **opts)
+    return start_running_aggregate(counts, sink_dir, checkpoint_dir, keys=["bucket", "city"], **opts)
 
 
 def read_city_running(spark: SparkSession, sink_dir: str) -> DataFrame:

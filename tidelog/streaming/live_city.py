@@ -19,11 +19,12 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 from tidelog.plans import city
 from tidelog.plans.keyed_store import CITY_FAMILY, CITY_QUALIFIER
 from tidelog.sqltext import bucket_start
-from tidelog.streaming.batches import read_totals, start_per_batch
+from tidelog.streaming.batches import MERGE_EVERY, merge_batches, read_totals, start_per_batch, summed_rows
 
 # Parts of a user's actions with state of their own, so that a very busy user is not one
 # task's work. Every part keeps the user's few city versions.
 PARTS = 4
+KEYS = ["bucket_start", "city"]
 
 # State that outgrows memory, and lists that grow without being rewritten, need this store.
 STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
@@ -86,7 +87,8 @@ def _changes(cells: DataFrame, is_change: bool, parts: int) -> DataFrame:
 
 
 def city_activity_live(messages: DataFrame, cells: DataFrame, changes: DataFrame, sink_dir: str, checkpoint_dir: str,
-                       parts: int = PARTS, keep_ms: int | None = None, **opts) -> StreamingQuery:
+                       parts: int = PARTS, keep_ms: int | None = None,
+                       merge_every: int = MERGE_EVERY, **opts) -> StreamingQuery:
     """Count actions per bucket and the city their user had, from three streams: topic
     messages, stored cells (rows at the start) and cell changes.
 
@@ -101,6 +103,8 @@ def city_activity_live(messages: DataFrame, cells: DataFrame, changes: DataFrame
         CityAtArrival(keep_ms), "bucket bigint, city string, n bigint", "Update", "None")
 
     def per_batch(batch: DataFrame, batch_id: int) -> DataFrame:
+        if batch_id and batch_id % merge_every == 0:
+            merge_batches(batch.sparkSession, sink_dir, batch_id, lambda rows: summed_rows(rows, KEYS, "count"))
         return batch.groupBy(F.timestamp_micros("bucket").alias("bucket_start"), "city").agg(F.sum("n").alias("count"))
 
     spark = messages.sparkSession
@@ -114,7 +118,7 @@ def city_activity_live(messages: DataFrame, cells: DataFrame, changes: DataFrame
 
 def read_live_city(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Actions per bucket and city after the last micro-batch."""
-    return read_totals(spark, sink_dir, ["bucket_start", "city"], "count").where("count != 0")
+    return read_totals(spark, sink_dir, KEYS, "count").where("count != 0")
 
 
 # Expected result as DuckDB SQL over topic_log, cells and cell_changes.
