@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.text import field
-from tidelog.functions.times import batch_floor
 from tidelog.plans.messages import ACCESS, ACTIONS, ENVELOPE_STATUS_ROWS, VISITS, topic_log, unwrapped, with_message_status
 from tidelog.session import new_run_dir
 from tidelog.sources.commits import Entry, current, new_folder, publish, read_parts
 
 REJECTS = "rejects"
+# Hours are numbered from the epoch.
+HOUR_SECONDS = 3600
 MESSAGE = "topic string, partition int, offset long, timestamp timestamp"
 # Columns of each table after those of the message: place in the payload, or None for a
 # column that is parsed.
@@ -56,7 +57,7 @@ def _typed(log: DataFrame) -> DataFrame:
 def load_hours(spark: SparkSession, root: str, log: DataFrame) -> DataFrame:
     """Load all hours of the log that the tables in `root` don't have yet, and return how
     many messages came to each table: (load_start, target, messages)."""
-    hour = F.date_format(batch_floor(F.col("timestamp"), 3600), "yyyyMMddHH")
+    hour = F.floor(F.unix_seconds("timestamp") / HOUR_SECONDS).cast("string")
     done = spark.createDataFrame([(p,) for p in {p for _, p in current(spark, root)}], "hour string")
     fresh = log.withColumn("hour", hour).join(F.broadcast(done), "hour", "left_anti").drop("hour")  # a row per hour
     folder = new_folder("hours")
@@ -69,7 +70,7 @@ def load_hours(spark: SparkSession, root: str, log: DataFrame) -> DataFrame:
         publish(spark, root, [Entry(r["target"], r["hour"], f"{folder}/target={r['target']}/hour={r['hour']}", str(r["count"]))
                               for r in counts])
     rows = spark.createDataFrame([tuple(r) for r in counts], "target string, hour string, messages long")
-    return rows.select(F.to_timestamp("hour", "yyyyMMddHH").alias("load_start"), "target", "messages")
+    return rows.select(F.timestamp_seconds(F.col("hour").cast("long") * HOUR_SECONDS).alias("load_start"), "target", "messages")
 
 
 def topic_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:

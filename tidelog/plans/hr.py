@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.operators.records import parse_departments, parse_staff
-from tidelog.sources.sinks import write_avro, write_parquet
+from tidelog.sources.sinks import write_bucketed, write_avro, write_parquet
 from tidelog.tables import read_table
 from tidelog.sqltext import fields, int32, minute_time, utc
 
@@ -39,6 +39,13 @@ def roster(staff: DataFrame, departments: DataFrame) -> DataFrame:
     return _ok(staff).join(_ok(departments), "Dno").select(*ROSTER_COLUMNS)
 
 
+def store_roster_inputs(spark: SparkSession, tables_dir: str, staff: str, departments: str, buckets: int) -> None:
+    """Save the parsed staff and department lines as catalog tables stored by department
+    number. ``roster`` of the two tables then needs no shuffle, however often it runs."""
+    write_bucketed(staff_table(spark, tables_dir), staff, "Dno", buckets)
+    write_bucketed(department_table(spark, tables_dir), departments, "Dno", buckets)
+
+
 def headcount(staff: DataFrame, departments: DataFrame, sex: str = "M") -> DataFrame:
     """Pairs with Esex exactly ``sex``, counted per department name."""
     per_dno = _ok(staff).where(F.col("Esex") == sex).groupBy("Dno").agg(F.count(F.lit(1)).alias("n"))

@@ -27,6 +27,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def write_bucketed(df: DataFrame, table: str, key: str, buckets: int) -> None:
+    """Save a catalog table stored by a hash of ``key``. Tables stored by the same key
+    over the same number of buckets join without moving a row."""
+    df.write.mode("errorifexists").bucketBy(buckets, key).sortBy(key).saveAsTable(table)
+
+
 def pair_lines(df: DataFrame, left: str, right: str) -> DataFrame:
     """Each row as the text line '(left,right)'."""
     return df.select(F.format_string("(%s,%s)", F.col(left).cast("string"),
