@@ -12,8 +12,9 @@ noise of its best member, and a search always opens the best set next. The membe
 carries a set's noise is an ordinary random draw; the other ways to go on at each of its
 steps become new sets with lower noise.
 
-Noise is kept as exp(-value), so that the best is the smallest and the noise of a set
-of mass m, below that of its parent, is the parent's plus an exponential draw over m.
+Noise is kept as the logarithm of exp(-value), so that the best is the smallest. Before
+the logarithm, the noise of a set of mass m, below that of its parent, is the parent's
+plus an exponential draw over m. Masses are logarithms too, however unlikely a set is.
 """
 
 from __future__ import annotations
@@ -35,13 +36,10 @@ from tidelog.llm.lattice import FALLBACK, MARK, Lattice, Vocabulary, shared_voca
 
 SAMPLES = 2
 SEED = 5
-BLOCK_BYTES = 5 << 20
-BATCH_WORDS = 25_000
-COMMON_WORDS = 100_000
-
-# Sets of a mass below exp(-25) of the text's never come up among a few samples.
-_NEGLIGIBLE = -25.0
-_LEAST = 1e-6
+# Text and lattices that a task holds at once.
+BLOCK_BYTES = 1 << 20
+BATCH_WORDS = 10_000
+COMMON_WORDS = 20_000
 
 # A mark that a text itself holds is no space: it is hidden from the pieces behind a first
 # byte that UTF-8 does not use, and spelled in bytes.
@@ -69,11 +67,12 @@ class Choices:
     """The arcs of many words with the chance to take each.
 
     The arcs of node i are those from start[i] to start[i + 1], the likeliest first;
-    `upto` sums their chances, and ends above 1. `chance` is the natural logarithm."""
+    `upto` sums their chances, and ends above 1. `chance` is the natural logarithm, and
+    `others` that of the chance to take another arc."""
 
-    def __init__(self, start, upto, target, piece, char, chance, first, last):
+    def __init__(self, start, upto, target, piece, char, chance, others, first, last):
         self.start, self.upto, self.target, self.piece, self.char = start, upto, target, piece, char
-        self.chance, self.first, self.last = chance, first, last
+        self.chance, self.others, self.first, self.last = chance, others, first, last
 
     @classmethod
     def of(cls, vocabulary: Vocabulary, texts: list[bytes]) -> Choices:
@@ -88,6 +87,13 @@ class Choices:
         summed = np.cumsum(share)
         upto = (summed - np.repeat(np.concatenate(([0.0], summed))[start[:-1]], np.diff(start))).astype(np.float32)
         upto[np.flatnonzero(np.diff(source, append=-1))] = 2.0
+        ahead = chance[order]
+        # beside the likeliest arc the rest can be tiny, so its arcs are summed by themselves
+        top = np.flatnonzero(np.diff(source, prepend=-1))
+        with np.errstate(divide="ignore"):
+            others = np.log1p(-np.minimum(share, 1))
+            share[top] = 0
+            others[top] = np.log(np.add.reduceat(share, top)) if len(top) else 0
         piece = lattice.piece[order]
         # the bytes of a character without a piece, four at most, as one number
         char = np.zeros(len(piece), dtype=np.uint32)
@@ -98,14 +104,14 @@ class Choices:
             char[bare[more]] |= lattice.data[at[more] + i].astype(np.uint32) << np.uint32(8 * i)
         char[char == int.from_bytes(_HIDDEN, "little")] = int.from_bytes(MARK, "little")
         return cls(start.astype(np.int32), upto, lattice.target[order].astype(np.int32), piece, char,
-                   chance[order].astype(np.float32), lattice.first_node.astype(np.int32), lattice.last_node.astype(np.int32))
+                   ahead.astype(np.float32), others.astype(np.float32), lattice.first_node.astype(np.int32), lattice.last_node.astype(np.int32))
 
     @classmethod
     def joined(cls, parts: list[Choices]) -> Choices:
         nodes = arcs = 0
         out = []
         for p in parts:
-            out.append((p.start[:-1] + np.int32(arcs), p.upto, p.target + np.int32(nodes), p.piece, p.char, p.chance,
+            out.append((p.start[:-1] + np.int32(arcs), p.upto, p.target + np.int32(nodes), p.piece, p.char, p.chance, p.others,
                         p.first + np.int32(nodes), p.last + np.int32(nodes)))
             nodes, arcs = nodes + len(p.start) - 1, arcs + len(p.piece)
         start, *rest = map(np.concatenate, zip(*out))
@@ -121,7 +127,7 @@ class Choices:
         start = self.start[node] + np.repeat(np.cumsum(count) - count - low, size)
         target = self.target[arc] + np.repeat(first - self.first[word], count)
         return Choices(np.append(start, len(arc)).astype(np.int32), self.upto[arc], target.astype(np.int32),
-                       self.piece[arc], self.char[arc], self.chance[arc], first, (first + size - 1).astype(np.int32))
+                       self.piece[arc], self.char[arc], self.chance[arc], self.others[arc], first, (first + size - 1).astype(np.int32))
 
 
 def _uniform(seed: np.ndarray, salt: int) -> np.ndarray:
@@ -183,25 +189,29 @@ class _Search:
         """Open the sets that leave the path at step `at` or later."""
         chance = self.choices.chance[path.arcs[at:]].astype(float)
         mass = before + np.cumsum(chance) - chance
-        near = int(np.searchsorted(-mass, -_NEGLIGIBLE, side="right"))
-        chance, mass = chance[:near], mass[:near]
-        rest = -np.expm1(np.minimum(chance, 0.0))
-        if taken and near:
-            rest[0] = 1 - np.exp(self.choices.chance[list(taken)].astype(float)).sum()
-        some = np.flatnonzero(rest > _LEAST)
-        later = noise + path.noise[at:][some] / (np.exp(mass[some]) * rest[some])
-        for i in np.argsort(later)[: self.samples].tolist():
+        rest = self.choices.others[path.arcs[at:]].astype(float)
+        if taken and len(rest):
+            rest[0] = _log_total(self.choices.chance[self.left(int(self.choices.start.searchsorted(np.int32(taken[0]), "right")) - 1, taken)])
+        some = np.flatnonzero(rest > -np.inf)
+        later = np.logaddexp(noise, np.log(path.noise[at:][some]) - mass[some] - rest[some])
+        few = np.argpartition(later, self.samples)[: self.samples] if len(later) > self.samples else np.arange(len(later))
+        for i in few.tolist():
             step = int(some[i])
             used = taken if taken and not step else (int(path.arcs[at + step]),)
             self.pushed += 1
             heapq.heappush(self.open, (float(later[i]), self.pushed, path, at + step, used, float(mass[step])))
 
+    def left(self, node: int, taken: tuple[int, ...]) -> list[int]:
+        """The arcs of a node that are not taken."""
+        return [a for a in range(self.choices.start[node], self.choices.start[node + 1]) if a not in taken]
+
     def turn(self, node: int, taken: tuple[int, ...], last_node: int) -> list[int]:
         """Another arc than `taken` at the node, and a random way on to the word's end."""
         choices, out = self.choices, []
         while node != last_node:
-            arcs = [a for a in range(choices.start[node], choices.start[node + 1]) if a not in taken]
-            out += self.random.choices(arcs, np.exp(choices.chance[arcs].astype(float)).tolist())
+            arcs = self.left(node, taken)
+            chance = choices.chance[arcs].astype(float)
+            out += self.random.choices(arcs, np.exp(chance - chance.max()).tolist())
             node, taken = int(choices.target[out[-1]]), ()
         return out
 
@@ -216,7 +226,7 @@ def sample_text(choices: Choices, fresh: list[Path], word: np.ndarray, seed: int
     if not len(word):
         return [(np.zeros(0, np.int32), 0.0, 0.0)]
     search = _Search(choices, seed, len(fresh))
-    search.push(search.random.expovariate(1.0), fresh[0], 0, (), 0.0)
+    search.push(math.log(search.random.expovariate(1.0)), fresh[0], 0, (), 0.0)
     paths = fresh[:1]
     for other in fresh[1:]:
         if not search.open:
@@ -237,9 +247,14 @@ def sample_text(choices: Choices, fresh: list[Path], word: np.ndarray, seed: int
     return [(p.arcs, m, _log_inclusion(m, limit)) for p, m in zip(paths, mass)]
 
 
+def _log_total(chance: np.ndarray) -> float:
+    """The log of summed chances; of none, minus infinity."""
+    return float(np.logaddexp.reduce(chance.astype(float))) if len(chance) else -np.inf
+
+
 def _log_inclusion(log_prob: float, limit: float) -> float:
-    """log(1 - exp(-p * limit)), also where p is too small for a float."""
-    log_rate = log_prob + math.log(limit)
+    """log(1 - exp(-p * exp(limit))), also where p is too small for a float."""
+    log_rate = log_prob + limit
     return log_rate if log_rate < -20 else math.log(-math.expm1(-math.exp(min(log_rate, 50.0))))
 
 
@@ -317,37 +332,35 @@ def sample_segmentations(docs: DataFrame, model_file: str, key: str = "doc_id",
     the model), `log_prob` (natural, given the text) and `log_inclusion`. `decode_pieces`
     turns the ids back into exactly the text; with `decoded`, a column of that name has it
     already, which saves a second pass. A text with fewer segmentations has fewer
-    rows; null and empty texts have one without ids. Alternatives with a chance
-    below one in a million at their step count as none. Equal keys with equal texts give
+    rows; null and empty texts have one without ids. Equal keys with equal texts give
     equal samples, wherever and whenever they are drawn. Other columns are not read.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared_vocabulary(model_file)
         sampler = _SAMPLERS.setdefault(model_file, Sampler(vocabulary))
-        for parts in words.blocks(batches, "text", BLOCK_BYTES):
-            found = [SpacedTexts(p.column("text"), vocabulary) for p in parts]
-            choices, numbers = sampler.choices(found)
-            for part, text, number in zip(parts, found, numbers):
-                seeds = _row_seeds(part.column("name"), seed)
-                owner = text.doc_of_word()
-                place = np.arange(len(owner)) - text.first[owner]
-                mixed = words.mix(seeds[owner] + place.astype(np.uint64))
-                drawn = [Paths(choices, number, words.mix(mixed + np.uint64(i))) for i in range(samples)]
-                rows, arcs, sample, mass, score = [], [], [], [], []
-                for row, (a, b) in enumerate(zip(text.first[:-1].tolist(), text.first[1:].tolist())):
-                    found_paths = sample_text(choices, [p.part(a, b) for p in drawn], number[a:b], int(seeds[row]))
-                    for i, (path, log_prob, inclusion) in enumerate(found_paths):
-                        rows.append(row), arcs.append(path), sample.append(i)
-                        mass.append(log_prob), score.append(inclusion)
-                ids, length = sampler.pieces(choices, np.concatenate(arcs), np.fromiter(map(len, arcs), np.int64, len(arcs)))
-                offsets = np.concatenate(([0], np.cumsum(length))).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32)))
-                columns = {"key": part.column("key").take(pa.array(rows)), "sample": pa.array(sample, pa.int32()),
-                           "ids": lists, "log_prob": pa.array(mass), "log_inclusion": pa.array(score)}
-                if decoded:
-                    columns["decoded"] = vocabulary.decode(lists)
-                yield pa.RecordBatch.from_pydict(columns)
+        for part in (p for batch in batches for p in words.slices(batch, "text", BLOCK_BYTES)):
+            text = SpacedTexts(part.column("text"), vocabulary)
+            choices, (number,) = sampler.choices([text])
+            seeds = _row_seeds(part.column("name"), seed)
+            owner = text.doc_of_word()
+            place = np.arange(len(owner)) - text.first[owner]
+            mixed = words.mix(seeds[owner] + place.astype(np.uint64))
+            drawn = [Paths(choices, number, words.mix(mixed + np.uint64(i))) for i in range(samples)]
+            rows, arcs, sample, mass, score = [], [], [], [], []
+            for row, (a, b) in enumerate(zip(text.first[:-1].tolist(), text.first[1:].tolist())):
+                found_paths = sample_text(choices, [p.part(a, b) for p in drawn], number[a:b], int(seeds[row]))
+                for i, (path, log_prob, inclusion) in enumerate(found_paths):
+                    rows.append(row), arcs.append(path), sample.append(i)
+                    mass.append(log_prob), score.append(inclusion)
+            ids, length = sampler.pieces(choices, np.concatenate(arcs), np.fromiter(map(len, arcs), np.int64, len(arcs)))
+            offsets = np.concatenate(([0], np.cumsum(length))).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32)))
+            columns = {"key": part.column("key").take(pa.array(rows)), "sample": pa.array(sample, pa.int32()),
+                       "ids": lists, "log_prob": pa.array(mass), "log_inclusion": pa.array(score)}
+            if decoded:
+                columns["decoded"] = vocabulary.decode(lists)
+            yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col(key).alias("key"), F.col(key).cast("string").alias("name"),
                        F.col(text).cast("string").alias("text"))
