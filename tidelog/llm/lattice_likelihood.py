@@ -134,6 +134,31 @@ def _merged(rows: list[dict]) -> tuple[np.ndarray, list[bytes], np.ndarray]:
             [texts[i] for i in at.tolist()], number)
 
 
+def _bucket_words(entries: DataFrame) -> DataFrame:
+    """One row per bucket: its distinct words with their counts, and for every block
+    which of them it lists. Fitting and scoring read this table and shuffle nothing."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _by_bucket(batches):
+            counts, texts, number = _merged(rows)
+            yield pa.RecordBatch.from_arrays([
+                pa.array([rows[0]["bucket"]], pa.int32()), pa.array([counts.tobytes()], pa.binary()),
+                pa.array([b" ".join(texts)], pa.binary()), pa.array([[r["block"] for r in rows]], pa.list_(pa.int64())),
+                pa.array([[len(r["hashes"]) // 8 for r in rows]], pa.list_(pa.int64())),
+                pa.array([number.astype(np.int32).tobytes()], pa.binary())],
+                ["bucket", "counts", "texts", "blocks", "sizes", "numbers"])
+
+    return entries.mapInArrow(run, "bucket int, counts binary, texts binary, blocks array<long>, sizes array<long>, numbers binary")
+
+
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, list[bytes]]]:
+    """Each bucket's row, the counts of its words and the words."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1).to_pylist()[0]
+            yield row, np.frombuffer(row["counts"], np.int64), row["texts"].split(b" ")
+
+
 class PieceWeights:
     """Log weights of the pieces. A word takes an opening piece, then others until it
     stops; both choices are distributions, so that all words sum to one."""
@@ -159,8 +184,7 @@ def _expected_counts(entries: DataFrame, model_file: str, weights: PieceWeights
         vocabulary = shared_vocabulary(model_file)
         now = weights or PieceWeights.initial(vocabulary)
         total = np.zeros(vocabulary.size + 3)
-        for rows in _by_bucket(batches):
-            counts, texts, _ = _merged(rows)
+        for _, counts, texts in _buckets(batches):
             seen = np.flatnonzero(counts)
             total[-2] += len(seen)
             total[-3] += counts.sum()
@@ -185,8 +209,8 @@ def _word_scores(entries: DataFrame, model_file: str, weights: PieceWeights, n_w
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared_vocabulary(model_file)
-        for rows in _by_bucket(batches):
-            counts, texts, number = _merged(rows)
+        for row, counts, texts in _buckets(batches):
+            number = np.frombuffer(row["numbers"], np.int32)
             spelled = np.zeros(len(texts))
             for low in range(0, len(texts), BATCH_WORDS):
                 lattice = Lattice(vocabulary, texts[low: low + BATCH_WORDS])
@@ -195,9 +219,9 @@ def _word_scores(entries: DataFrame, model_file: str, weights: PieceWeights, n_w
             with np.errstate(divide="ignore"):
                 score = np.logaddexp(np.log(np.maximum(counts - DISCOUNT, 0)),
                                      np.log(DISCOUNT * max(n_words, 1)) + spelled) / np.log(10)
-            cuts = np.cumsum([len(r["hashes"]) // 8 for r in rows])
+            cuts = np.cumsum(row["sizes"])
             yield pa.RecordBatch.from_arrays([
-                pa.array([r["block"] for r in rows], pa.int64()), pa.array([r["bucket"] for r in rows], pa.int32()),
+                pa.array(row["blocks"], pa.int64()), pa.array([row["bucket"]] * len(row["blocks"]), pa.int32()),
                 pa.array([x.astype(np.float32).tobytes() for x in np.split(counts[number], cuts[:-1])], pa.binary()),
                 pa.array([x.astype(np.float32).tobytes() for x in np.split(score[number], cuts[:-1])], pa.binary())],
                 ["block", "bucket", "counts", "scores"])
@@ -254,6 +278,7 @@ def document_likelihood(docs: DataFrame, train: Column, model_file: str, key: st
     table = checkpoint_table(_blocks(rows, buckets), spark, "word-blocks")
     entries = table.where("bucket is not null").select("block", "bucket", "hashes", "counts", "texts").repartition(
         buckets, "bucket").sortWithinPartitions("bucket")
+    entries = checkpoint_table(_bucket_words(entries), spark, "bucket-words")
 
     vocabulary = shared_vocabulary(model_file)
     weights, n_words, n_seen = PieceWeights.initial(vocabulary), 0.0, 0.0
