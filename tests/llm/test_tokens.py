@@ -4,6 +4,7 @@ import itertools
 import math
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -11,12 +12,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from tidelog.llm.lattice import Lattice, shared_vocabulary
 from tidelog.llm.lattice_likelihood import document_likelihood
 from tidelog.llm.main_text import extract_main_text, main_text
 from tidelog.llm.segment_sampling import decode_pieces, sample_segmentations
-from tidelog.llm.token_files import Sequences, read_documents, write_token_files
+from tidelog.llm.token_files import PieceEncoder, Sequences, read_documents, write_token_files
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LONG = "long text " * 20 + "end"
@@ -28,7 +31,6 @@ def pieces():
 
 
 def test_token_files_round_trip(spark, docs, no_docs, scratch):
-    from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
@@ -91,8 +93,6 @@ def test_segmentations_are_distinct_and_decode(docs, no_docs, pieces):
 
 
 def test_segmentations_keep_white_space(spark, pieces):
-    from sentencepiece import SentencePieceProcessor
-
     texts = ["a b\n\nc d\te ", "  two\n    indented;\r\n", " ", "\n", "\t\t x\v\f", "a\u3000b\u00a0c", "a ▁b▁ \x00", "no space"]
     found = sample_segmentations(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), pieces, decoded="same")
     rows = found.withColumn("text", decode_pieces("ids", pieces)).collect()
@@ -130,3 +130,59 @@ def test_page_table(spark):
     pages = spark.createDataFrame([(1, "<p>é🙂</p>", "old"), (2, None, "old"), (2, None, "old")], "page_id long, html string, text string")
     rows = extract_main_text(pages).collect()
     assert sorted(map(tuple, rows)) == [(1, "é🙂", 2), (2, "", 0), (2, "", 0)]
+
+
+def every_way(model, text):
+    """All ways to spell a text that begins with a mark, as lists of piece ids."""
+    usable = {model.id_to_piece(i): i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
+
+    def ways(rest):
+        if not rest:
+            return [()]
+        return [(usable[rest[:n]], *w) for n in range(1, len(rest) + 1) if rest[:n] in usable for w in ways(rest[n:])]
+
+    return set(ways(text))
+
+
+def test_samples_are_all_segmentations_where_there_are_few(spark, pieces):
+    model = SentencePieceProcessor(model_file=pieces)
+    texts = ["was", "is", "a", "I", "token", "there"]
+    rows = sample_segmentations(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), pieces, samples=12).collect()
+    for i, text in enumerate(texts):
+        possible = every_way(model, "▁" + text)
+        found = [r for r in rows if r["doc_id"] == i]
+        assert len({tuple(r["ids"]) for r in found}) == len(found) == min(12, len(possible)), text
+        assert {tuple(r["ids"]) for r in found} <= possible
+        total = sum(math.exp(r["log_prob"]) for r in found)
+        assert total < 1 + 1e-5 and (len(possible) > 12 or total > 1 - 1e-5)
+
+
+ARTICLE = "<article><h1>Title</h1><p>One sentence only.</p></article>"
+STORY = "<div><h1>Title</h1><p>" + LONG + "</p></div>"
+
+
+@pytest.mark.parametrize("page,text", [
+    (f'{ARTICLE}<div class="related"><p>{LONG}</p><p>{LONG}</p></div>', "Title\n\nOne sentence only."),
+    (f'{STORY}<div class="sidebar"><p>{LONG}</p><p>{LONG}</p></div>', "Title\n\n" + LONG),
+    (f'<div class="cookie-notice"><p>{LONG}</p></div>{STORY}<div id="ad-slot"><p>{LONG}</p></div>', "Title\n\n" + LONG),
+    (f'<div class="has-sidebar">{STORY}</div>', "Title\n\n" + LONG),
+    (f'<form class="widget">{STORY}</form>', "Title\n\n" + LONG),
+    (f'<p title="x"">{LONG}</p>', LONG)])
+def test_boxes_beside_the_article(page, text):
+    assert main_text(page) == text
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a "', "<a b='", "<!", "<!--", "<script>", "<", "</", "<p>"])
+def test_broken_markup_takes_linear_time(part):
+    began = time.process_time()
+    main_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - began < 30
+
+
+def test_special_tokens_as_the_library_reads_them(spark, scratch):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["<|endoftext|>", "a<|endoftext|>b c", "one\n<|endoftext|>\n two", "plain < |endoftext|>", ""]
+    encoder = PieceEncoder(file)
+    ids, length = encoder.encode(pa.array(texts))
+    found = [x[:-1].tolist() for x in np.split(ids, np.cumsum(length)[:-1])]
+    assert found == [Tokenizer.from_file(file).encode(t, add_special_tokens=False).ids for t in texts]

@@ -39,14 +39,32 @@ MARKS = frozenset(
 # Readers may write more than the author: after an article, these go whatever they hold.
 REPLIES = frozenset(("comment", "comments", "disqus"))
 FRAMES = ("article", "main")
-
+# Parts of names that say nothing about the content: ad-slot is an advert, has-sidebar no sidebar.
+NEUTRAL = frozenset(
+    "area article bar block body bottom box button buttons center column container content desktop global group holder "
+    "icons inner item items left links list main mobile module outer page panel post posts primary right row secondary "
+    "section site slot small top unit wrap wrapper zone".split())
+
+# As in browsers, a tag ends at the first > outside a quoted value, or else with the page;
+# nothing is read twice, whatever is left open.
+_ATTRIBUTES = r"(?:=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))|[^>])*+"
 _TAG = re.compile(
-    r"<!--.*?(?:-->|$)|<[!?][^>]*>"
-    r"|<(script|style|textarea|title)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.I | re.S)
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
+    rf"|<(script|style|textarea|title)\b{_ATTRIBUTES}(?:>|\Z).*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)", re.I | re.S)
 _NAMING = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 
+def _marks(naming: list[str]) -> set[str]:
+    """The listed words in names that hold nothing but listed and neutral ones."""
+    found: set[str] = set()
+    for name in " ".join(x.strip("\"'") for x in naming).lower().split():
+        parts = set(re.split("[-_]+", name.strip("-_")))
+        if parts <= MARKS | NEUTRAL:
+            found |= parts & MARKS
+    return found
+
+
 class Line(NamedTuple):
     """Text, its length outside links, the article and main elements around it, and
     whether it is a headline."""
@@ -61,13 +79,14 @@ def _lines(page: str) -> list[Line]:
     tags = list(_TAG.finditer(page))
     closes: dict[int, int] = {}
     waiting: dict[str, list[int]] = {}
-    # text outside links, and article and main elements, before each tag
-    loose_before, frames_before = [0], [0]
+    # text outside links, article and main elements, and headlines, before each tag
+    loose_before, frames_before, headlines_before = [0], [0], [0]
     at = link = 0
     for i, tag in enumerate(tags):
         name = (tag[3] or "").lower()
         loose_before.append(loose_before[-1] + (0 if link else len(page[at: tag.start()].strip())))
         frames_before.append(frames_before[-1] + (name in FRAMES and not tag[2]))
+        headlines_before.append(headlines_before[-1] + (name == "h1" and not tag[2]))
         at = tag.end()
         if name == "a":
             link = 0 if tag[2] else 1
@@ -82,7 +101,7 @@ def _lines(page: str) -> list[Line]:
         """Whether the element that tag i opens is no part of the article."""
         end = closes[i]
         naming = _NAMING.findall(tags[i][4]) if "=" in tags[i][4] else ()
-        marks = MARKS.intersection(" ".join(x.strip("\"'") for x in naming).lower().split())
+        marks = _marks(naming)
         framed = frames_before[end] > frames_before[i]
         if marks & REPLIES:
             return not framed or frames_before[i] > 0
@@ -90,8 +109,10 @@ def _lines(page: str) -> list[Line]:
             return False
         if name in SKIPPED and name != "form" or name == "header" and not frames:
             return True
-        most = 2 * (loose_before[end + 1] - loose_before[i + 1]) > all_loose
-        return (name == "form" or bool(marks)) and not most
+        # around the text itself a name means nothing, unless an article stands elsewhere
+        share = (loose_before[end + 1] - loose_before[i + 1]) / max(all_loose, 1)
+        whole = share > 0.9 or share > 0.5 and headlines_before[end] > headlines_before[i]
+        return (name == "form" or bool(marks)) and not (whole and (frames or not frames_before[-1]))
 
     lines: list[Line] = []
     text: list[str] = []
@@ -170,7 +191,8 @@ def main_text(page: str | None) -> str:
     """The article of a page: its blocks in page order, joined by an empty line.
 
     An element that is never closed is not taken out, nor one that holds an article or
-    main element, or that only its name marks and that holds most of the text. Readers'
+    main element, or that only its name marks and that holds nearly all text, or most of it
+    with the headline, on a page without an article elsewhere. Readers'
     comments are taken out all the same.
     """
     if not page:

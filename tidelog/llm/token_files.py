@@ -45,14 +45,15 @@ class PieceEncoder:
 
     Each distinct piece, white space with the word after it, is encoded by the tokenizer
     once and remembered by its hash, so the cost follows the distinct words. Texts with
-    other white space than ASCII are encoded whole.
+    other white space than ASCII, or with a special token written out, are encoded whole.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.odd = re.compile(b"|".join([_WIDE_SPACE.pattern, *(re.escape(t.encode()) for t in special)]), _WIDE_SPACE.flags)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.forget()
 
@@ -109,11 +110,11 @@ class PieceEncoder:
         count = self.count[at]
         ids = self.ids[words.ranges(self.first[at], count)]
         length = np.bincount(text, weights=count, minlength=found.size).astype(np.int64)
-        if _WIDE_SPACE.search(data):
+        if self.odd.search(data):
             parts = np.split(ids, np.cumsum(length)[:-1])
             for i in range(found.size):
                 piece = data[found.bounds[i]: found.bounds[i + 1]]
-                if _WIDE_SPACE.search(piece):
+                if self.odd.search(piece):
                     parts[i] = np.array(self.whole([piece.decode()])[0], self.dtype)
                     length[i] = len(parts[i])
             ids = np.concatenate(parts)
