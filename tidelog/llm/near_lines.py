@@ -93,7 +93,8 @@ def _line_table(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def _variant_table(docs: DataFrame) -> DataFrame:
-    """For the wanted lines of each document: words, and hashes with each word left out."""
+    """For the wanted lines (line, place) of each document: place, words, and hashes with
+    each word left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,10 +102,13 @@ def _variant_table(docs: DataFrame) -> DataFrame:
                 found = words.Texts(part.column("text"))
                 text, line, first, end = _lines(found)
                 lists = part.column("wanted")
-                wanted = np.asarray(lists.flatten()) + (np.repeat(
+                items = lists.flatten()
+                wanted = np.asarray(items.field("line")) + (np.repeat(
                     np.arange(len(lists)), np.asarray(lists.value_lengths())) << 40)
-                picked = np.isin(line + (text << 40), wanted)
-                text, line, first, end = text[picked], line[picked], first[picked], end[picked]
+                order = np.argsort(wanted)
+                at = order[np.minimum(np.searchsorted(wanted, line + (text << 40), sorter=order), len(order) - 1)]
+                picked = wanted[at] == line + (text << 40)
+                place, first, end = np.asarray(items.field("place"))[at[picked]], first[picked], end[picked]
                 hashes = words.SequenceHashes(found.word_hashes())
                 size = end - first
                 gone = words.ranges(first, size)
@@ -113,15 +117,12 @@ def _variant_table(docs: DataFrame) -> DataFrame:
                 data = found.data.tobytes()
                 spans = zip(found.start[first].tolist(), found.end[end - 1].tolist())
                 yield pa.RecordBatch.from_arrays([
-                    part.column("key").take(pa.array(text)), part.column("digest").take(pa.array(text)),
-                    pa.array(line), pa.array(hashes.of(first, end).view(np.int64)),
+                    pa.array(place), pa.array(hashes.of(first, end).view(np.int64)),
                     pa.array([data[a:b].decode("utf-8", "replace") for a, b in spans], pa.string()),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(left.view(np.int64))),
-                ], ["key", "digest", "line", "whole", "content", "variants"])
+                ], ["place", "whole", "content", "variants"])
 
-    kind = docs.schema["key"].dataType.simpleString()
-    return docs.mapInArrow(run, f"key {kind}, digest long, line long, whole long, content string, "
-                           "variants array<long>")
+    return docs.mapInArrow(run, "place long, whole long, content string, variants array<long>")
 
 
 def within_edits(x: list[bytes], y: list[bytes], most: int) -> bool:
@@ -235,11 +236,11 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     common = seeds.groupBy("seed").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a < b")
     seeds = checkpoint_table(seeds.join(common, "seed", "left_semi").distinct(), spark, "shared-seeds")
     paired = halves.join(shared, "half", "left_semi").select("whole").union(seeds.select("whole")).distinct()
-    wanted = distinct.join(paired, "whole", "left_semi").groupBy("first.key", "first.digest").agg(
-        F.collect_list("first.line").alias("wanted"))
-    # numbers in the order of the lines: cheaper to compare and aggregate than their places
-    candidates = _variant_table(known.join(wanted, ["key", "digest"])).orderBy("key", "digest", "line")
-    candidates = checkpoint_table(candidates.withColumn("place", F.monotonically_increasing_id()), spark, "line-variants")
+    # numbers in the order of the lines: cheaper to compare and aggregate than where they are
+    numbered = distinct.join(paired, "whole", "left_semi").select("first.*").orderBy("key", "digest", "line").withColumn(
+        "place", F.monotonically_increasing_id())
+    wanted = numbered.groupBy("key", "digest").agg(F.collect_list(F.struct("line", "place")).alias("wanted"))
+    candidates = checkpoint_table(_variant_table(known.join(wanted, ["key", "digest"])), spark, "line-variants")
     near = checkpoint_table(_near_lines(candidates), spark, "near-lines")
     near = near.union(_near_long_lines(candidates, seeds, near)).select("whole", F.lit(True).alias("near"))
 
