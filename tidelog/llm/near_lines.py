@@ -1,29 +1,32 @@
 """Removal of lines that repeat an earlier line, exactly or with a few words edited.
 
 Lines are sequences of words, and edits insert, delete or replace one word. One edit is
-allowed, and one for every `WORDS_PER_EDIT` words of a longer line. Two lines within one
-edit share a deletion variant: the same words remain when one word is left out of either
-line, or of the longer one. Variants are hashed and joined.
-
-Lines within more edits share a run of at least `RUN` words. Of the windows of `SEED`
-words in every such run, the one with the smallest hash is a seed of its line, so both
-lines have it. Lines that share a seed are compared word by word.
-
-Of the others, only lines that can have a partner emit variants. A single edit leaves the first or
-the last half of the shorter line as it was, so a line that shares neither half with
-another distinct line has no partner. Nothing is lost by leaving it out.
+allowed, and one for every `WORDS_PER_EDIT` words of a longer line.
+
+Two lines within one edit share a deletion variant: the same words remain when one word is
+left out of either line, or of the longer one. Variants are hashed and joined. A single edit
+changes only one of a line's `PARTS` parts, so only words in parts whose surroundings also
+occur in another line are left out. The others cannot give a shared variant.
+
+Lines within more edits share a long run of words. Of the windows of `SEED` words in every
+such run, the one with the smallest hash is a seed of its line, so both lines have it. Each
+line is compared with the earliest line that has the seed, its model. Where a line differs
+from its model in more words than may be edited, every line near it shares one of these
+differences, so the lines of a model are joined on their differences, never all with all.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
 
 from tidelog.llm import words
 from tidelog.session import checkpoint_table
@@ -31,8 +34,7 @@ from tidelog.session import checkpoint_table
 MIN_WORDS = 5
 WORDS_PER_EDIT = 20
 SEED = 6
-# Two edits leave three runs of a line of 2 * WORDS_PER_EDIT words; longer lines keep longer ones.
-RUN = -(-(2 * WORDS_PER_EDIT - 2) // 3)
+PARTS = 8
 
 _HALVES = ["head", "tail", "short_head", "short_tail"]
 
@@ -49,20 +51,41 @@ def _lines(found: words.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return text[first], line[first], first, np.append(first[1:], len(text))
 
 
+def _least_runs(size: np.ndarray) -> np.ndarray:
+    """The words in a row that a line of each size shares with any line near it, at least."""
+    least = np.full(len(size), np.iinfo(np.int64).max)
+    for more in range(int(size.max(initial=0)) // (WORDS_PER_EDIT - 1) + 1):
+        longer = size + more
+        edits = longer // WORDS_PER_EDIT
+        run = -(-(longer - edits) // (edits + 1))
+        least = np.where(more <= edits, np.minimum(least, run), least)
+    return least
+
+
 def _seeds(hashes: words.SequenceHashes, n_words: int, first: np.ndarray, size: np.ndarray) -> pa.Array:
     """The seeds of every line that can be within two edits of another."""
     start = np.arange(max(0, n_words - SEED + 1))
     window = hashes.of(start, start + SEED)
-    n_runs = np.where(size >= 2 * WORDS_PER_EDIT - 2, size - RUN + 1, 0)
-    run = words.ranges(first, n_runs)
-    least = window[run]
-    for i in range(1, RUN - SEED + 1):
-        least = np.minimum(least, window[run + i])
-    line = np.repeat(np.arange(len(size)), n_runs)
-    new = np.ones(len(run), dtype=bool)
-    new[1:] = (least[1:] != least[:-1]) | (line[1:] != line[:-1])
-    offsets = np.searchsorted(line[new], np.arange(len(size) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(least[new].view(np.int64)))
+    long = np.flatnonzero(size >= 2 * WORDS_PER_EDIT - 2)
+    sizes, at = np.unique(size[long], return_inverse=True)
+    length = _least_runs(sizes)[at]
+    lines, seeds = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for run in np.unique(length).tolist():
+        some = long[length == run]
+        n_runs = size[some] - run + 1
+        place = words.ranges(first[some], n_runs)
+        least = window[place]
+        for i in range(1, run - SEED + 1):
+            least = np.minimum(least, window[place + i])
+        line = np.repeat(some, n_runs)
+        new = np.ones(len(place), dtype=bool)
+        new[1:] = (least[1:] != least[:-1]) | (line[1:] != line[:-1])
+        lines.append(line[new])
+        seeds.append(least[new])
+    line, seed = np.concatenate(lines), np.concatenate(seeds)
+    order = np.argsort(line, kind="stable")
+    offsets = np.searchsorted(line[order], np.arange(len(size) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(seed[order].view(np.int64)))
 
 
 def _line_table(docs: DataFrame, min_words: int) -> DataFrame:
@@ -92,9 +115,16 @@ def _line_table(docs: DataFrame, min_words: int) -> DataFrame:
                            + ", ".join(f"{x} long" for x in _HALVES) + ", seeds array<long>")
 
 
-def _variant_table(docs: DataFrame) -> DataFrame:
-    """For the wanted lines (line, place) of each document: place, words, and hashes with
-    each word left out."""
+def _part(size: np.ndarray, part: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a part of a line begins and ends; `longer` is 1 where the line is seen as
+    the longer of two, with the additional word in this part."""
+    shorter = size - longer
+    return part * shorter // PARTS, (part + 1) * shorter // PARTS + longer
+
+
+def _candidate_table(docs: DataFrame) -> DataFrame:
+    """For the wanted lines (line, place) of each document: place, hash, length, words, and
+    a hash of what surrounds each part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,18 +141,44 @@ def _variant_table(docs: DataFrame) -> DataFrame:
                 place, first, end = np.asarray(items.field("place"))[at[picked]], first[picked], end[picked]
                 hashes = words.SequenceHashes(found.word_hashes())
                 size = end - first
-                gone = words.ranges(first, size)
-                left = hashes.without(np.repeat(first, size), np.repeat(end, size), gone)
-                offsets = np.concatenate(([0], np.cumsum(size))).astype(np.int32)
+                around = []
+                for code in range(2 * PARTS):
+                    low, high = _part(size, code % PARTS, code // PARTS)
+                    salt = ((size - code // PARTS) * PARTS + code % PARTS).astype(np.uint64)
+                    around.append(words.mix(words.mix(hashes.of(first, first + low) + salt)
+                                            + hashes.of(first + high, end)))
+                offsets = np.arange(len(size) + 1, dtype=np.int32) * (2 * PARTS)
                 data = found.data.tobytes()
                 spans = zip(found.start[first].tolist(), found.end[end - 1].tolist())
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(place), pa.array(hashes.of(first, end).view(np.int64)),
+                    pa.array(place), pa.array(hashes.of(first, end).view(np.int64)), pa.array(size),
                     pa.array([data[a:b].decode("utf-8", "replace") for a, b in spans], pa.string()),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(left.view(np.int64))),
-                ], ["place", "whole", "content", "variants"])
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(
+                        np.stack(around, axis=1).reshape(-1).view(np.int64))),
+                ], ["place", "whole", "size", "content", "around"])
+
+    return docs.mapInArrow(run, "place long, whole long, size long, content string, around array<long>")
 
-    return docs.mapInArrow(run, "place long, whole long, content string, variants array<long>")
+
+def _variant_table(lines: DataFrame) -> DataFrame:
+    """Hashes of each line (place, content) with one word of its `parts` left out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in words.slices(batch, "content"):
+                found = words.Texts(part.column("content"))
+                hashes = words.SequenceHashes(found.word_hashes())
+                lists = part.column("parts")
+                line = np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths()))
+                code = np.asarray(lists.flatten()).astype(np.int64)
+                low, high = _part(found.n_words[line], code % PARTS, code // PARTS)
+                gone, line = words.ranges(low, high - low), np.repeat(line, high - low)
+                first, end = found.first[line], found.first[line + 1]
+                yield pa.RecordBatch.from_arrays([
+                    part.column("place").take(pa.array(line)), pa.array(gone),
+                    pa.array(hashes.without(first, end, first + gone).view(np.int64))], ["place", "gone", "variant"])
+
+    return lines.mapInArrow(run, "place long, gone long, variant long")
 
 
 def within_edits(x: list[bytes], y: list[bytes], most: int) -> bool:
@@ -168,8 +224,13 @@ def _near_lines(candidates: DataFrame) -> DataFrame:
     Groups of equal variants are reduced to their earliest line before anything is
     joined back, so a template with very many fillings yields one pair per line.
     """
+    spark = candidates.sparkSession
     lines = candidates.select("whole", "place")
-    variants = candidates.select("place", F.posexplode("variants").alias("gone", "variant"))
+    around = candidates.select("place", F.posexplode("around").alias("part", "around"))
+    common = around.groupBy("around").agg(F.min("place").alias("a"), F.max("place").alias("b")).where("a < b")
+    parts = around.join(common, "around", "left_semi").groupBy("place").agg(F.collect_set("part").alias("parts"))
+    variants = checkpoint_table(_variant_table(candidates.select("place", "content").join(parts, "place")),
+                                spark, "line-variants")
     # replaced: the same words are left when the same place is left out
     shared = variants.groupBy("variant", "gone").agg(
         F.min("place").alias("low"), F.max("place").alias("high")).where("low < high").select("variant", "gone", "low")
@@ -184,25 +245,64 @@ def _near_lines(candidates: DataFrame) -> DataFrame:
     return _verified(pairs, candidates)
 
 
+def differences(line: str, model: str) -> tuple[list[int], list[int]]:
+    """Keys under which a line is found by lines near it, and keys under which it looks for them.
+
+    Let a line have d words that its model lacks (or lack d words of it). A line within
+    fewer than d edits shares at least one of these, and in any fixed order one of the
+    first, as many as edits are allowed and one more. Long words are mostly rare, so they
+    come first. Lines within d edits or more are looked for by their length.
+    """
+    own, other = Counter(line.encode().split()), Counter(model.encode().split())
+    size = own.total()
+    most = max(1, size // (WORDS_PER_EDIT - 1))
+    sides = []
+    for sign, more in ((0, own - other), (1, other - own)):
+        # the n-th additional copy of a word is a difference of its own
+        items = sorted(((-len(w), w, other[w] + i if sign == 0 else own[w] + i)
+                        for w, n in more.items() for i in range(n)))
+        sides.append((more.total(), items, sign))
+    firsts = [[xxhash.xxh64_intdigest(b"%d %d %s" % (sign, i, w)) - (1 << 63) for _, w, i in items[: most + 1]]
+              for _, items, sign in sides]
+    n_apart, _, side = max(sides, key=lambda x: x[0])
+    lengths = [n for n in range(size - most, size + most + 1)
+               if abs(n - size) <= (limit := max(1, max(n, size) // WORDS_PER_EDIT)) and limit >= n_apart]
+    return [size, *firsts[0], *firsts[1]], [*lengths, *firsts[side]]
+
+
+@F.pandas_udf(StructType([StructField(x, ArrayType(LongType())) for x in ("held", "sought")]))
+def _differences(line: pd.Series, model: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([differences(x, y) for x, y in zip(line, model)], columns=["held", "sought"])
+
+
 def _near_long_lines(candidates: DataFrame, seeds: DataFrame, near: DataFrame) -> DataFrame:
     """The distinct lines, besides those `near` one, with an earlier line that shares a seed
     and is near enough.
 
     Each line is compared with the earliest of its seeds first, which settles most copies
-    of a template; only what is left is compared with all earlier lines.
+    of a template. What is left is compared with the lines that share a difference from
+    that earliest line.
     """
     spark = candidates.sparkSession
-    sized = candidates.select("whole", "place", F.size("variants").alias("size"))
-    seeded = checkpoint_table(seeds.join(sized, "whole").select("seed", "place", "size"), spark, "line-seeds")
-    rest = seeded.join(near, "place", "left_anti")
+    seeded = seeds.join(candidates.select("whole", "place"), "whole").select("seed", "place")
     least = seeded.groupBy("seed").agg(F.min("place").alias("low"))
-    first = checkpoint_table(_verified(rest.join(least, "seed").where("low < place").select("place", "low").distinct(), candidates),
-                             spark, "near-first-lines")
-    # every edit changes the length by one word at most
-    every = rest.join(first, "place", "left_anti").join(
-        seeded.select("seed", F.col("place").alias("low"), F.col("size").alias("low_size")), "seed").where(
-        f"low < place and abs(size - low_size) <= greatest(1, floor(greatest(size, low_size) / {WORDS_PER_EDIT}))")
-    return first.union(_verified(every.select("place", "low").distinct(), candidates))
+    members = checkpoint_table(seeded.join(least, "seed").where("low < place").select("place", "low").distinct(),
+                               spark, "line-models")
+    rest = members.join(near, "place", "left_anti")
+    first = checkpoint_table(_verified(rest, candidates), spark, "near-first-lines")
+    rest = rest.join(first, "place", "left_anti").withColumn("open", F.lit(True))
+    others = members.groupBy("low").agg(F.min("place").alias("a"), F.max("place").alias("b")).where("a < b")
+    compared = members.join(rest.select("low").distinct().join(others, "low", "left_semi"), "low", "left_semi").join(
+        rest, ["place", "low"], "left")
+    text = candidates.select("place", "content")
+    models = text.select(F.col("place").alias("low"), F.col("content").alias("model"))
+    keys = checkpoint_table(compared.join(text, "place").join(models, "low").select(
+        "place", "low", "open", _differences("content", "model").alias("keys")).select("place", "low", "open", "keys.*"),
+        spark, "line-differences")
+    held = keys.select("low", F.col("place").alias("before"), F.explode("held").alias("key"))
+    sought = keys.where("open").select("low", "place", F.explode("sought").alias("key"))
+    pairs = sought.join(held, ["low", "key"]).where("before < place").select("place", F.col("before").alias("low"))
+    return first.union(_verified(pairs.distinct(), candidates))
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -240,7 +340,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     numbered = distinct.join(paired, "whole", "left_semi").select("first.*").orderBy("key", "digest", "line").withColumn(
         "place", F.monotonically_increasing_id())
     wanted = numbered.groupBy("key", "digest").agg(F.collect_list(F.struct("line", "place")).alias("wanted"))
-    candidates = checkpoint_table(_variant_table(known.join(wanted, ["key", "digest"])), spark, "line-variants")
+    candidates = checkpoint_table(_candidate_table(known.join(wanted, ["key", "digest"])), spark, "line-candidates")
     near = checkpoint_table(_near_lines(candidates), spark, "near-lines")
     near = near.union(_near_long_lines(candidates, seeds, near)).select("whole", F.lit(True).alias("near"))
 
