@@ -213,9 +213,12 @@ def near_enough(a, b):
 
 def _verified(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
     """The later lines, by place, of the pairs (place, low) that are near enough."""
-    earlier = candidates.select(F.col("place").alias("low"), F.col("whole").alias("other"), F.col("content").alias("before"))
-    return pairs.join(candidates.select("place", "whole", "content"), "place").join(earlier, "low").where(
-        F.col("whole") != F.col("other")).where(near_enough("content", "before")).select("place", "whole").distinct()
+    earlier = candidates.select(F.col("place").alias("low"), F.col("whole").alias("other"),
+                                F.col("size").alias("low_size"), F.col("content").alias("before"))
+    # every edit changes the length by one word at most
+    return pairs.join(candidates.select("place", "whole", "size", "content"), "place").join(earlier, "low").where(
+        f"whole != other and abs(size - low_size) <= greatest(1, floor(greatest(size, low_size) / {WORDS_PER_EDIT}))"
+    ).where(near_enough("content", "before")).select("place", "whole").distinct()
 
 
 def _near_lines(candidates: DataFrame) -> DataFrame:
@@ -264,7 +267,8 @@ def differences(line: str, model: str) -> tuple[list[int], list[int]]:
         sides.append((more.total(), items, sign))
     firsts = [[xxhash.xxh64_intdigest(b"%d %d %s" % (sign, i, w)) - (1 << 63) for _, w, i in items[: most + 1]]
               for _, items, sign in sides]
-    n_apart, _, side = max(sides, key=lambda x: x[0])
+    # what a line has is seldom in other lines; what it lacks, most others may lack as well
+    n_apart, _, side = sides[0] if sides[0][0] > most else max(sides, key=lambda x: x[0])
     lengths = [n for n in range(size - most, size + most + 1)
                if abs(n - size) <= (limit := max(1, max(n, size) // WORDS_PER_EDIT)) and limit >= n_apart]
     return [size, *firsts[0], *firsts[1]], [*lengths, *firsts[side]]
