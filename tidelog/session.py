@@ -23,6 +23,10 @@ JOB_SETTINGS = {
 }
 
 
+# Removes a query's shuffle files when it has ended.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def build_session(master: str | None = None, app_name: str = "tidelog",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -58,8 +62,14 @@ def checkpoint_table(df, spark: SparkSession, label: str):
     """Write ``df`` as Parquet under the work folder and read it back.
 
     Cuts the lineage of a long plan so that a lost executor recomputes from
-    the written table, not from the start of the job.
+    the written table, not from the start of the job. Nothing reads the shuffle
+    files of the write after that, so they are removed.
     """
     path = new_run_dir(spark, label)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
