@@ -166,7 +166,11 @@ def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     """
     spark = docs.sparkSession
     table = checkpoint_table(count_table(docs, key, text).withColumn("base_failed", _base_failed()), spark, "rule-counts")
-    drawn = table.where("not base_failed").orderBy(F.xxhash64(F.lit(SEED), "key", *COUNTS)).limit(TREES * TREE_ROWS)
+    passed, n_rows = table.where("not base_failed"), TREES * TREE_ROWS
+    draw = F.xxhash64(F.lit(SEED), "key", *COUNTS)
+    # hashes are even, so the smallest are below this; without it every task sends its first n_rows
+    most = int(2 ** 64 * min(1.0, 1.2 * n_rows / max(1, passed.count()))) - 2 ** 63 - 1
+    drawn = passed.where(draw <= most).orderBy(draw).limit(n_rows)
     sample = drawn.select(*COUNTS, *MORE).toPandas()
     if not len(sample):
         return _verdict(table.withColumn("anomaly", F.lit(0.5)), key, None)
