@@ -310,7 +310,7 @@ def _near_long_lines(candidates: DataFrame, seeds: DataFrame, near: DataFrame) -
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                        min_words: int = MIN_WORDS) -> DataFrame:
+                        min_words: int = MIN_WORDS, removed: str = "n_removed") -> DataFrame:
     """Remove each line that repeats an earlier one, comparing with all documents.
 
     Earlier means a smaller key, then a smaller line number. Lines are split at line
@@ -318,7 +318,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     same words, or, where both have at least `min_words` words, the same but for one
     edit, or for one in `WORDS_PER_EDIT` words of the longer line. Lines are judged on the input, not on what is left of it. Lines without
     words stay. Returns all columns of `docs`, with `text` shortened, and the number
-    of removed lines as `n_removed` (an input column of that name is replaced). Null
+    of removed lines as `removed` (an input column of that name is replaced). Null
     texts stay null. Rows without a key, and rows equal in key and text, are not
     compared with each other: the first stay as they are, the second lose the same
     lines.
@@ -359,8 +359,8 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     kept = F.array_join(F.filter(F.split(joined["row"][text], "\n", -1),
                                  lambda _, i: ~F.array_contains(joined["gone"], i.cast("long"))), "\n")
     columns = [F.when(F.col("gone").isNull(), F.col("row")[c]).otherwise(kept).alias(c) if c == text
-               else F.col("row")[c].alias(c) for c in docs.columns if c != "n_removed"]
-    return joined.select(*columns, F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"))
+               else F.col("row")[c].alias(c) for c in docs.columns if c.lower() != removed.lower()]
+    return joined.select(*columns, F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias(removed))
 
 
 def line_deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
