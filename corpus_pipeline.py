@@ -4,6 +4,12 @@ Every stage takes (spark, docs, tables_dir) and works on all rows the stage befo
 kept. All but the last return the columns of the documents table; `run` writes each
 result to the shared work folder and reads it back, so that a lost executor costs at
 most one stage. `tables_dir` holds the tables documents, labels and benchmark.
+
+In every stage, rows that share an id count as one document and stay or go together,
+except that the classifier and line dedup judge each row's own text. Rows without an id are
+classified and segmented, and not compared with others. Null and empty texts are scored
+like any other by the classifier; where they stay, the later stages keep them. Further
+columns pass unchanged, whatever their names.
 """
 
 from __future__ import annotations
@@ -17,16 +23,26 @@ from tidelog.llm import near_lines, passage_attention, segment_sampling, simhash
 from tidelog.session import checkpoint_table
 
 
+def _new_name(docs: DataFrame, name: str) -> str:
+    """The name, with underscores behind it if a column has it already."""
+    while name.lower() in {c.lower() for c in docs.columns}:
+        name += "_"
+    return name
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier scores at its threshold or above."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    scored = passage_attention.score_quality(docs, labels, score="_score")
-    return scored.where(F.col("_score") >= passage_attention.THRESHOLD).select(*docs.columns)
+    score = _new_name(docs, "score")
+    scored = passage_attention.score_quality(docs, labels, score=score)
+    return scored.where(F.col(score) >= passage_attention.THRESHOLD).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without lines of earlier ones; those with no other words go."""
-    left = near_lines.drop_repeated_lines(docs).where("n_removed = 0 or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
+    removed = _new_name(docs, "n_removed")
+    left = near_lines.drop_repeated_lines(docs, removed=removed).where(
+        (F.col(removed) == 0) | F.col("text").rlike("[^\\x20\\x09-\\x0D]"))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
