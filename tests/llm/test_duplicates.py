@@ -6,7 +6,7 @@ import re
 import xxhash
 
 from tests.llm.conftest import sentence
-from tidelog.llm.near_lines import drop_repeated_lines
+from tidelog.llm.near_lines import drop_repeated_lines, marks
 from tidelog.llm.repeated_passages import drop_repeated_passages
 from tidelog.llm.simhash import Tree, near_duplicates
 
@@ -111,3 +111,15 @@ def test_repeated_passages(docs, no_docs):
         assert row["text"] == " ".join(w for i, w in enumerate(own) if i not in gone)
         assert (row["n_words"], row["n_removed"]) == (len(own), len(gone))
     assert drop_repeated_passages(no_docs).count() == 0
+
+
+def test_an_edit_changes_two_marks_at_most():
+    rng = random.Random(9)
+    line = sentence(rng, 200).split()
+    for edits in range(1, 40):
+        other = list(line)
+        for _ in range(edits):
+            at = rng.randrange(len(other))
+            other[at: at + rng.randint(0, 1)] = rng.choices(line + ["new"], k=rng.randint(0, 1))
+        assert sum((a ^ b).bit_count() if a ^ b >= 0 else 64 - (~(a ^ b)).bit_count()
+                   for a, b in zip(marks(" ".join(line)), marks(" ".join(other)))) <= 2 * edits

@@ -35,6 +35,7 @@ MIN_WORDS = 5
 WORDS_PER_EDIT = 20
 SEED = 6
 PARTS = 8
+MARKS = 8
 
 _HALVES = ["head", "tail", "short_head", "short_tail"]
 
@@ -274,9 +275,22 @@ def differences(line: str, model: str) -> tuple[list[int], list[int]]:
     return [size, *firsts[0], *firsts[1]], [*lengths, *firsts[side]]
 
 
-@F.pandas_udf(StructType([StructField(x, ArrayType(LongType())) for x in ("held", "sought")]))
+def marks(line: str) -> list[int]:
+    """`MARKS` numbers whose bits say which words a line has an odd number of times.
+
+    An edit takes one word away, adds one or both, so it changes two bits at most.
+    """
+    bits = 0
+    for word, n in Counter(line.encode().split()).items():
+        if n % 2:
+            bits ^= 1 << xxhash.xxh64_intdigest(word) % (64 * MARKS)
+    return np.frombuffer(bits.to_bytes(8 * MARKS, "little"), "<i8").tolist()
+
+
+@F.pandas_udf(StructType([StructField(x, ArrayType(LongType())) for x in ("held", "sought", "marks")]))
 def _differences(line: pd.Series, model: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([differences(x, y) for x, y in zip(line, model)], columns=["held", "sought"])
+    return pd.DataFrame([(*differences(x, y), marks(x)) for x, y in zip(line, model)],
+                        columns=["held", "sought", "marks"])
 
 
 def _near_long_lines(candidates: DataFrame, seeds: DataFrame, near: DataFrame) -> DataFrame:
@@ -303,9 +317,16 @@ def _near_long_lines(candidates: DataFrame, seeds: DataFrame, near: DataFrame) -
     keys = checkpoint_table(compared.join(text, "place").join(models, "low").select(
         "place", "low", "open", _differences("content", "model").alias("keys")).select("place", "low", "open", "keys.*"),
         spark, "line-differences")
-    held = keys.select("low", F.col("place").alias("before"), F.explode("held").alias("key"))
-    sought = keys.where("open").select("low", "place", F.explode("sought").alias("key"))
-    pairs = sought.join(held, ["low", "key"]).where("before < place").select("place", F.col("before").alias("low"))
+    size = F.get("held", F.lit(0))
+    held = keys.select("low", F.col("place").alias("before"), size.alias("low_size"), F.col("marks").alias("low_marks"),
+                       F.explode("held").alias("key"))
+    sought = keys.where("open").select("low", "place", size.alias("size"), "marks", F.explode("sought").alias("key"))
+    # pairs that cannot be near enough, by their lengths and marks, are not made
+    most = F.greatest(F.lit(1), F.floor(F.greatest("size", "low_size") / WORDS_PER_EDIT))
+    changed = sum(F.bit_count(F.get("marks", F.lit(i)).bitwiseXOR(F.get("low_marks", F.lit(i)))) for i in range(MARKS))
+    pairs = sought.join(held, ["low", "key"]).where(
+        (F.col("before") < F.col("place")) & (F.abs(F.col("size") - F.col("low_size")) <= most) & (changed <= 2 * most)
+    ).select("place", F.col("before").alias("low"))
     return first.union(_verified(pairs.distinct(), candidates))
 
 
