@@ -31,3 +31,18 @@ def test_moves_late_changes_and_restarts(spark, scratch):
     put("log", [act(6, "u", 4), act(7, "u", 2)], TOPIC_LOG)
     assert run() == {"Rome": 1, "Bonn": 2, None: 3}
     assert run() == {"Rome": 1, "Bonn": 2, None: 3}
+
+
+def test_messages_are_parsed_once_and_need_no_offset(spark, scratch, capsys):
+    spark.createDataFrame([("u", "info", "city", "Oslo", HOUR)], CELLS).write.parquet(f"{scratch}/cells")
+    spark.createDataFrame([], CELL_CHANGES).write.parquet(f"{scratch}/changes")
+    log = [message("actions", 0, None, envelope("u,w,2024-1-1 0:01"), "2024-01-01 00:01:00")]
+    spark.createDataFrame(log, TOPIC_LOG).write.parquet(f"{scratch}/log")
+    query = city_activity_live(
+        log_table_stream(spark, f"{scratch}/log", 99), spark.readStream.schema(CELLS).parquet(f"{scratch}/cells"),
+        spark.readStream.schema(CELL_CHANGES).parquet(f"{scratch}/changes"), f"{scratch}/out", f"{scratch}/ckpt",
+        trigger={"availableNow": True})
+    query.awaitTermination()
+    assert [(r["city"], r["count"]) for r in read_live_city(spark, f"{scratch}/out").collect()] == [("Oslo", 1)]
+    query.explain()
+    assert capsys.readouterr().out.count("from_json(") == 1
