@@ -7,6 +7,8 @@ fields into nulls), keeping the file path and a within-file order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,11 +24,14 @@ def text_scan(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def text_lines(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def text_lines(spark: SparkSession, path: str, schema: str | None = None,
+               parts_of: Sequence[str] = ("path",)) -> DataFrame:
     """Lines of the text files under ``path`` as a line table: (path,
     line_no, value), line_no counting from 1 in each file, plus any partition
     columns of the folder layout (typed by ``schema``, e.g. ``'value string,
-    day date'``, when given).
+    day date'``, when given). A text that was written as several files is
+    numbered through them in name order when ``parts_of`` names the partition
+    columns that tell texts apart.
 
     A large file is read as several splits in parallel. Each line belongs to
     the split where it starts, and the rows of one split are consecutive in
@@ -39,9 +44,9 @@ def text_lines(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     rows = raw.select(F.col("_metadata.file_path").alias("path"),
                       F.col("_metadata.file_block_start").alias("_split"),
                       F.monotonically_increasing_id().alias("_id"), "value", *extra)
-    splits = rows.groupBy("path", "_split").agg(F.min("_id").alias("_first"),
+    splits = rows.groupBy(*dict.fromkeys(["path", "_split", *parts_of])).agg(F.min("_id").alias("_first"),
                                                 F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*parts_of).orderBy("path", "_split").rowsBetween(Window.unboundedPreceding, -1)
     starts = splits.select("path", "_split", "_first",
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     line_no = (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no")
