@@ -2,6 +2,7 @@
 
 from tests.tables import envelope, message
 from tidelog.sources.topics import log_table_stream
+from tidelog.streaming.jobs import city_activity_running, read_city_running
 from tidelog.streaming.live_city import city_activity_live, read_live_city
 from tidelog.tables import CELL_CHANGES, CELLS, TOPIC_LOG
 
@@ -46,3 +47,16 @@ def test_messages_are_parsed_once_and_need_no_offset(spark, scratch, capsys):
     assert [(r["city"], r["count"]) for r in read_live_city(spark, f"{scratch}/out").collect()] == [("Oslo", 1)]
     query.explain()
     assert capsys.readouterr().out.count("from_json(") == 1
+
+
+def test_running_counts_send_no_users_through_the_driver(spark, scratch, capsys):
+    cells = spark.createDataFrame([("u", "info", "city", "Oslo", HOUR)], CELLS)
+    log = [message("actions", 0, 1, envelope("u,w,2024-1-1 0:01"), "2024-01-01 00:01:00")]
+    spark.createDataFrame(log, TOPIC_LOG).write.parquet(f"{scratch}/log")
+    query = city_activity_running(log_table_stream(spark, f"{scratch}/log"), cells, f"{scratch}/out", f"{scratch}/ckpt",
+                                  trigger={"availableNow": True})
+    query.awaitTermination()
+    assert [(r["city"], r["count"]) for r in read_city_running(spark, f"{scratch}/out").collect()] == [("Oslo", 1)]
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan

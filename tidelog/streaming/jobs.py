@@ -224,7 +224,8 @@ def city_activity_running(messages: DataFrame, cells: DataFrame, sink_dir: str,
     batch's changed counts written idempotently by batch id."""
     dimension = stored_dimension(cells)
     actions = city.parsed_actions(messages.where(F.col("topic") == city.ACTIONS))
-    enriched = actions.join(dimension, "user_id", "left")
+    # a broadcast would send all users through the driver again in every micro-batch
+    enriched = actions.join(dimension.hint("merge"), "user_id", "left")
     ok = F.col("status") == "ok"
     counts = (enriched.groupBy("bucket", "city").agg(F.count(F.when(ok, 1)).alias("count"))
               .where(F.col("count") > 0))
