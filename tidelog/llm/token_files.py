@@ -29,7 +29,8 @@ LENGTH = 1024
 BATCH_SEQUENCES = 1024
 END_ID = 0
 CACHE_PIECES = 3_000_000
-SLICE_BYTES = 4 << 20
+# Hashing takes some 50 bytes of memory for each byte of a slice.
+SLICE_BYTES = 1 << 20
 
 # White space beyond the six ASCII characters, as the tokenizer's split pattern knows it.
 _WIDE_SPACE = re.compile(rb"[\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
@@ -75,12 +76,11 @@ class PieceEncoder:
         encoded = self.whole([data[a:b].decode() for a, b in zip(start[at].tolist(), end[at].tolist())])
         count = np.fromiter(map(len, encoded), np.int64, len(encoded))
         flat = np.fromiter((i for x in encoded for i in x), self.dtype, int(count.sum()))
-        known = np.concatenate((self.known, new))
-        order = np.argsort(known, kind="stable")
-        self.first = np.concatenate((self.first, len(self.ids) + np.cumsum(count) - count))[order]
-        self.count = np.concatenate((self.count, count))[order]
+        place = np.searchsorted(self.known, new)
+        self.first = np.insert(self.first, place, len(self.ids) + np.cumsum(count) - count)
+        self.count = np.insert(self.count, place, count)
         self.ids = np.concatenate((self.ids, flat))
-        self.known = known[order]
+        self.known = np.insert(self.known, place, new)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text followed by END_ID, and the number of ids of each text."""
