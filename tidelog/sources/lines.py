@@ -44,8 +44,8 @@ def text_lines(spark: SparkSession, path: str, schema: str | None = None,
     rows = raw.select(F.col("_metadata.file_path").alias("path"),
                       F.col("_metadata.file_block_start").alias("_split"),
                       F.monotonically_increasing_id().alias("_id"), "value", *extra)
-    splits = rows.groupBy(*dict.fromkeys(["path", "_split", *parts_of])).agg(F.min("_id").alias("_first"),
-                                                F.count(F.lit(1)).alias("_n"))
+    splits = rows.groupBy(*dict.fromkeys(["path", "_split", *parts_of])).agg(
+        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*parts_of).orderBy("path", "_split").rowsBetween(Window.unboundedPreceding, -1)
     starts = splits.select("path", "_split", "_first",
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
