@@ -45,6 +45,22 @@ def test_word_counts_per_file_and_running_with_restart(spark, scratch):
     assert total == {"a": 4, "b": 1, "": 2, "A": 1, "a,b": 1, "c": 1}
 
 
+def test_running_state_has_few_parts(spark, scratch):
+    src, run, ck = (f"{scratch}/{n}" for n in ("in", "run", "ck"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for n, name in ((60, "a.txt"), (6, "b.txt")):
+        _text_file(src, name, [f"{i}" for i in range(40)])
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        try:
+            _run(jobs.word_count_running(file_line_stream(spark, src), run, ck, trigger=NOW))
+            assert spark.conf.get("spark.sql.shuffle.partitions") == str(n)
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [name for name in os.listdir(f"{ck}/state/0") if name.isdigit()]
+    assert len(parts) == 24
+    assert {r["count"] for r in read_running(spark, run, ["word"]).collect()} == {2}
+
+
 def test_failed_batch_is_rerun_and_overwrites(spark, scratch):
     src, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
     _text_file(src, "a.txt", ["x y"])
