@@ -1,11 +1,13 @@
 """Duplicate operators against plain versions that compare everything with everything."""
 
+import os
 import random
 import re
 
 import xxhash
 
 from tests.llm.conftest import sentence
+from tidelog import session
 from tidelog.llm.near_lines import drop_repeated_lines, marks
 from tidelog.llm.repeated_passages import drop_repeated_passages
 from tidelog.llm.simhash import Tree, near_duplicates
@@ -77,6 +79,12 @@ def test_lines_with_more_edits(spark):
     assert {r["doc_id"] for r in drop_repeated_lines(rows).collect() if r["n_removed"]} == want
 
 
+def test_line_dedup_leaves_one_small_table(docs, monkeypatch, tmp_path):
+    monkeypatch.setattr(session, "work_dir", lambda spark: f"{tmp_path}")
+    drop_repeated_lines(docs).collect()
+    assert [name.rsplit("-", 1)[0] for name in os.listdir(tmp_path) if not name.startswith(".")] == ["repeated-lines"]
+
+
 def test_repeated_lines(docs, no_docs):
     rows = sorted({(r["doc_id"], r["text"]) for r in docs.collect() if r["doc_id"] is not None}, key=lambda r: r[0])
     seen, want = [], {None: [r["text"] for r in docs.collect() if r["doc_id"] is None][0]}

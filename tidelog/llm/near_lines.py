@@ -18,7 +18,7 @@ differences, so the lines of a model are joined on their differences, never all
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
 
 from tidelog.llm import words
-from tidelog.session import checkpoint_table
+from tidelog.session import checkpoint_table, scratch_tables
 
 MIN_WORDS = 5
 WORDS_PER_EDIT = 20
@@ -222,19 +222,17 @@ def _verified(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
     ).where(near_enough("content", "before")).select("place", "whole").distinct()
 
 
-def _near_lines(candidates: DataFrame) -> DataFrame:
+def _near_lines(candidates: DataFrame, write: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """The distinct lines with an earlier line within one edit, and some within more.
 
     Groups of equal variants are reduced to their earliest line before anything is
     joined back, so a template with very many fillings yields one pair per line.
     """
-    spark = candidates.sparkSession
     lines = candidates.select("whole", "place")
     around = candidates.select("place", F.posexplode("around").alias("part", "around"))
     common = around.groupBy("around").agg(F.min("place").alias("a"), F.max("place").alias("b")).where("a < b")
     parts = around.join(common, "around", "left_semi").groupBy("place").agg(F.collect_set("part").alias("parts"))
-    variants = checkpoint_table(_variant_table(candidates.select("place", "content").join(parts, "place")),
-                                spark, "line-variants")
+    variants = write(_variant_table(candidates.select("place", "content").join(parts, "place")), "line-variants")
     # replaced: the same words are left when the same place is left out
     shared = variants.groupBy("variant", "gone").agg(
         F.min("place").alias("low"), F.max("place").alias("high")).where("low < high").select("variant", "gone", "low")
@@ -293,7 +291,8 @@ def _differences(line: pd.Series, model: pd.Series) -> pd.DataFrame:
                         columns=["held", "sought", "marks"])
 
 
-def _near_long_lines(candidates: DataFrame, seeds: DataFrame, near: DataFrame) -> DataFrame:
+def _near_long_lines(candidates: DataFrame, seeds: DataFrame, near: DataFrame,
+                     write: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """The distinct lines, besides those `near` one, with an earlier line that shares a seed
     and is near enough.
 
@@ -301,22 +300,20 @@ def _near_long_lines(candidates: DataFrame, seeds: DataFrame, near: DataFrame) -
     of a template. What is left is compared with the lines that share a difference from
     that earliest line.
     """
-    spark = candidates.sparkSession
     seeded = seeds.join(candidates.select("whole", "place"), "whole").select("seed", "place")
     least = seeded.groupBy("seed").agg(F.min("place").alias("low"))
-    members = checkpoint_table(seeded.join(least, "seed").where("low < place").select("place", "low").distinct(),
-                               spark, "line-models")
+    members = write(seeded.join(least, "seed").where("low < place").select("place", "low").distinct(), "line-models")
     rest = members.join(near, "place", "left_anti")
-    first = checkpoint_table(_verified(rest, candidates), spark, "near-first-lines")
+    first = write(_verified(rest, candidates), "near-first-lines")
     rest = rest.join(first, "place", "left_anti").withColumn("open", F.lit(True))
     others = members.groupBy("low").agg(F.min("place").alias("a"), F.max("place").alias("b")).where("a < b")
     compared = members.join(rest.select("low").distinct().join(others, "low", "left_semi"), "low", "left_semi").join(
         rest, ["place", "low"], "left")
     text = candidates.select("place", "content")
     models = text.select(F.col("place").alias("low"), F.col("content").alias("model"))
-    keys = checkpoint_table(compared.join(text, "place").join(models, "low").select(
+    keys = write(compared.join(text, "place").join(models, "low").select(
         "place", "low", "open", _differences("content", "model").alias("keys")).select("place", "low", "open", "keys.*"),
-        spark, "line-differences")
+        "line-differences")
     size = F.get("held", F.lit(0))
     held = keys.select("low", F.col("place").alias("before"), size.alias("low_size"), F.col("marks").alias("low_marks"),
                        F.explode("held").alias("key"))
@@ -330,6 +327,42 @@ def _near_long_lines(candidates: DataFrame, seeds: DataFrame, near: DataFrame) -
     return first.union(_verified(pairs.distinct(), candidates))
 
 
+def _all_near_lines(docs: DataFrame, distinct: DataFrame, scratch: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The distinct lines that are near an earlier one."""
+    halves = distinct.select("whole", F.explode(F.array(*_HALVES)).alias("half")).where("half is not null")
+    shared = halves.groupBy("half").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a < b")
+    seeds = distinct.select("whole", F.explode("seeds").alias("seed"))
+    common = seeds.groupBy("seed").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a < b")
+    seeds = scratch(seeds.join(common, "seed", "left_semi").distinct(), "shared-seeds")
+    paired = halves.join(shared, "half", "left_semi").select("whole").union(seeds.select("whole")).distinct()
+    # numbers in the order of the lines: cheaper to compare and aggregate than where they are
+    numbered = distinct.join(paired, "whole", "left_semi").select("first.*").orderBy("key", "digest", "line").withColumn(
+        "place", F.monotonically_increasing_id())
+    wanted = numbered.groupBy("key", "digest").agg(F.collect_list(F.struct("line", "place")).alias("wanted"))
+    candidates = scratch(_candidate_table(docs.join(wanted, ["key", "digest"])), "line-candidates")
+    with scratch_tables(docs.sparkSession) as brief:
+        near = scratch(_near_lines(candidates, brief), "near-lines")
+    return near.union(_near_long_lines(candidates, seeds, near, scratch)).select("whole")
+
+
+def _repeated_lines(docs: DataFrame, min_words: int, write: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Numbers of the lines that repeat an earlier line, per document that has any."""
+    lines = write(_line_table(docs, min_words), "lines")
+    place = F.struct("key", "digest", "line")
+    distinct = write(lines.groupBy("whole").agg(
+        F.min(place).alias("first"), F.max(place).alias("last"), *[F.max(x).alias(x) for x in _HALVES],
+        F.first("seeds").alias("seeds")), "distinct-lines")
+
+    # what this takes is removed before the lines are looked up again
+    with scratch_tables(docs.sparkSession) as brief:
+        near = write(_all_near_lines(docs, distinct, brief), "all-near-lines").withColumn("near", F.lit(True))
+
+    marks = distinct.select("whole", "first", "last").join(near, "whole", "left").where("near or first < last")
+    return lines.select("whole", place.alias("place")).join(marks, "whole").where("near or place != first").groupBy(
+        F.col("place.key").alias("gone_key"), F.col("place.digest").alias("gone_digest")).agg(
+        F.collect_set("place.line").alias("gone"))
+
+
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
                         min_words: int = MIN_WORDS, removed: str = "n_removed") -> DataFrame:
     """Remove each line that repeats an earlier one, comparing with all documents.
@@ -348,31 +381,8 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("digest"),
                        F.col(text).cast("string").alias("text"))
     known = rows.where(F.col("key").isNotNull())
-    lines = checkpoint_table(_line_table(known, min_words), spark, "lines")
-    place = F.struct("key", "digest", "line")
-    distinct = checkpoint_table(lines.groupBy("whole").agg(
-        F.min(place).alias("first"), F.max(place).alias("last"), *[F.max(x).alias(x) for x in _HALVES],
-        F.first("seeds").alias("seeds")),
-        spark, "distinct-lines")
-
-    halves = distinct.select("whole", F.explode(F.array(*_HALVES)).alias("half")).where("half is not null")
-    shared = halves.groupBy("half").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a < b")
-    seeds = distinct.select("whole", F.explode("seeds").alias("seed"))
-    common = seeds.groupBy("seed").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a < b")
-    seeds = checkpoint_table(seeds.join(common, "seed", "left_semi").distinct(), spark, "shared-seeds")
-    paired = halves.join(shared, "half", "left_semi").select("whole").union(seeds.select("whole")).distinct()
-    # numbers in the order of the lines: cheaper to compare and aggregate than where they are
-    numbered = distinct.join(paired, "whole", "left_semi").select("first.*").orderBy("key", "digest", "line").withColumn(
-        "place", F.monotonically_increasing_id())
-    wanted = numbered.groupBy("key", "digest").agg(F.collect_list(F.struct("line", "place")).alias("wanted"))
-    candidates = checkpoint_table(_candidate_table(known.join(wanted, ["key", "digest"])), spark, "line-candidates")
-    near = checkpoint_table(_near_lines(candidates), spark, "near-lines")
-    near = near.union(_near_long_lines(candidates, seeds, near)).select("whole", F.lit(True).alias("near"))
-
-    marks = distinct.select("whole", "first", "last").join(near, "whole", "left").where("near or first < last")
-    gone = lines.select("whole", place.alias("place")).join(marks, "whole").where("near or place != first").groupBy(
-        F.col("place.key").alias("gone_key"), F.col("place.digest").alias("gone_digest")).agg(
-        F.collect_set("place.line").alias("gone"))
+    with scratch_tables(spark) as write:
+        gone = checkpoint_table(_repeated_lines(known, min_words, write), spark, "repeated-lines")
 
     source = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     joined = source.join(gone, (source["row"][key] == gone["gone_key"])
