@@ -8,6 +8,7 @@ import xxhash
 
 from tests.llm.conftest import sentence
 from tidelog import session
+from tidelog.llm import near_lines
 from tidelog.llm.near_lines import drop_repeated_lines, marks
 from tidelog.llm.repeated_passages import drop_repeated_passages
 from tidelog.llm.simhash import Tree, near_duplicates
@@ -79,6 +80,25 @@ def test_lines_with_more_edits(spark):
     assert {r["doc_id"] for r in drop_repeated_lines(rows).collect() if r["n_removed"]} == want
 
 
+def test_copies_unlike_the_earliest_are_not_all_paired(spark, monkeypatch):
+    template = sentence(random.Random(8), 70).split()
+    # the earliest line has all words of the others and too many more to be near them
+    lines = [[*template, *(f"additional{i}" for i in range(4))],
+             *[[*template[:i], f"y{i}", *template[i + 1:]] for i in range(11, 50)]]
+    made, verified = [], near_lines._verified
+
+    def count(pairs, candidates):
+        made.append(pairs.count())
+        return verified(pairs, candidates)
+
+    monkeypatch.setattr(near_lines, "_verified", count)
+    rows = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id long, text string")
+    want = {i for i, x in enumerate(lines) if any(near(x, y) for y in lines[:i])}
+    got = {r["doc_id"] for r in drop_repeated_lines(rows).collect() if r["n_removed"]}
+    assert got == want == set(range(2, len(lines)))
+    assert max(made) <= 3 * len(lines), made
+
+
 def test_line_dedup_leaves_one_small_table(docs, monkeypatch, tmp_path):
     monkeypatch.setattr(session, "work_dir", lambda spark: f"{tmp_path}")
     drop_repeated_lines(docs).collect()

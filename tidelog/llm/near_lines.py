@@ -297,8 +297,9 @@ def _near_long_lines(candidates: DataFrame, seeds: DataFrame, near: DataFrame,
     and is near enough.
 
     Each line is compared with the earliest of its seeds first, which settles most copies
-    of a template. What is left is compared with the lines that share a difference from
-    that earliest line.
+    of a template. What is left is compared with the earliest line that shares a difference
+    from that one, which settles most copies of a second template in its group, and only
+    then with all lines that share a difference.
     """
     seeded = seeds.join(candidates.select("whole", "place"), "whole").select("seed", "place")
     least = seeded.groupBy("seed").agg(F.min("place").alias("low"))
@@ -318,13 +319,17 @@ def _near_long_lines(candidates: DataFrame, seeds: DataFrame, near: DataFrame,
     held = keys.select("low", F.col("place").alias("before"), size.alias("low_size"), F.col("marks").alias("low_marks"),
                        F.explode("held").alias("key"))
     sought = keys.where("open").select("low", "place", size.alias("size"), "marks", F.explode("sought").alias("key"))
+    earliest = held.groupBy("low", "key").agg(F.min("before").alias("earliest"))
+    pairs = sought.join(earliest, ["low", "key"]).where("earliest < place").select("place", F.col("earliest").alias("low"))
+    second = write(_verified(pairs.distinct(), candidates), "near-second-lines")
+    sought = sought.join(second, "place", "left_anti")
     # pairs that cannot be near enough, by their lengths and marks, are not made
     most = F.greatest(F.lit(1), F.floor(F.greatest("size", "low_size") / WORDS_PER_EDIT))
     changed = sum(F.bit_count(F.get("marks", F.lit(i)).bitwiseXOR(F.get("low_marks", F.lit(i)))) for i in range(MARKS))
     pairs = sought.join(held, ["low", "key"]).where(
         (F.col("before") < F.col("place")) & (F.abs(F.col("size") - F.col("low_size")) <= most) & (changed <= 2 * most)
     ).select("place", F.col("before").alias("low"))
-    return first.union(_verified(pairs.distinct(), candidates))
+    return first.union(second).union(_verified(pairs.distinct(), candidates))
 
 
 def _all_near_lines(docs: DataFrame, distinct: DataFrame, scratch: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
