@@ -5,6 +5,7 @@ import random
 import numpy as np
 
 from tests.llm.conftest import sentence
+from tidelog.llm import words
 from tidelog.llm.passage_attention import FEATURES, AttentionNetwork, score_quality
 from tidelog.llm.rule_forest import COUNTS, judge
 from tidelog.llm.template_leaks import template_leaks
@@ -80,3 +81,13 @@ def test_edited_leaks_at_any_place(spark):
     found = template_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
                            spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
     assert sorted((r["doc_id"], r["n_shared"]) for r in found) == [(i, 18) for i in range(12)]
+
+
+def test_short_texts_are_hashed_with_small_tables(monkeypatch):
+    monkeypatch.setattr(words, "_known_powers", {})
+    hashes = words.ByteHashes(np.arange(100, dtype=np.uint8))
+    assert len(hashes.inverse) < 1000
+    size = words.SLICE_BYTES + 5  # longer than a slice: hashed the same, and its tables are not kept
+    long = words.ByteHashes(np.arange(size) % 100)
+    assert long.of(np.array([100]), np.array([200])) == hashes.of(np.array([0]), np.array([100]))
+    assert sum(len(x[0]) for x in words._known_powers.values()) < 1000
