@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import xxhash
 
 from tests.llm.conftest import sentence
@@ -151,3 +152,22 @@ def test_an_edit_changes_two_marks_at_most():
             other[at: at + rng.randint(0, 1)] = rng.choices(line + ["new"], k=rng.randint(0, 1))
         assert sum((a ^ b).bit_count() if a ^ b >= 0 else 64 - (~(a ^ b)).bit_count()
                    for a, b in zip(marks(" ".join(line)), marks(" ".join(other)))) <= 2 * edits
+
+
+def test_near_lines_share_a_difference_from_any_model():
+    rng = random.Random(12)
+    template = sentence(rng, 64).split()
+    lines = []
+    for _ in range(60):
+        copy = list(rng.choice([template, *lines]))
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randrange(len(copy))
+            copy[at: at + rng.randint(0, 1)] = rng.choice([[], [copy[0]], [sentence(rng, 1)]])
+        lines.append(copy)
+    texts = [" ".join(x) for x in lines]
+    for model in (texts[0], texts[-1], sentence(rng, 90)):
+        held, sought, bits = (x.to_pylist() for x in near_lines.differences(pa.array(texts), pa.array([model] * 60)))
+        assert bits == [marks(x) for x in texts]
+        pairs = [(i, j) for i, x in enumerate(lines) for j, y in enumerate(lines) if i != j and near(x, y)]
+        one_near = [near(x, model.split()) for x in lines]
+        assert len(pairs) > 60 and all(one_near[i] or set(sought[i]) & set(held[j]) for i, j in pairs)

@@ -17,16 +17,14 @@ differences, so the lines of a model are joined on their differences, never all
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType
 
 from tidelog.llm import words
 from tidelog.session import checkpoint_table, scratch_tables
@@ -36,6 +34,8 @@ WORDS_PER_EDIT = 20
 SEED = 6
 PARTS = 8
 MARKS = 8
+# Text of lines, and of their models, that is compared at a time.
+SLICE_BYTES = 1 << 18
 
 _HALVES = ["head", "tail", "short_head", "short_tail"]
 
@@ -70,14 +70,17 @@ def _seeds(hashes: words.SequenceHashes, n_words: int, first: np.ndarray, size:
     long = np.flatnonzero(size >= 2 * WORDS_PER_EDIT - 2)
     sizes, at = np.unique(size[long], return_inverse=True)
     length = _least_runs(sizes)[at]
+    least_of = [window]  # of 1, 2, 4, ... windows in a row
+    while 2 << len(least_of) - 1 <= length.max(initial=0) - SEED + 1:
+        last, step = least_of[-1], 1 << len(least_of) - 1
+        least_of.append(np.minimum(last[:-step], last[step:]))
     lines, seeds = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for run in np.unique(length).tolist():
         some = long[length == run]
         n_runs = size[some] - run + 1
         place = words.ranges(first[some], n_runs)
-        least = window[place]
-        for i in range(1, run - SEED + 1):
-            least = np.minimum(least, window[place + i])
+        power = (run - SEED + 1).bit_length() - 1
+        least = np.minimum(least_of[power][place], least_of[power][place + run - SEED + 1 - (1 << power)])
         line = np.repeat(some, n_runs)
         new = np.ones(len(place), dtype=bool)
         new[1:] = (least[1:] != least[:-1]) | (line[1:] != line[:-1])
@@ -247,48 +250,93 @@ def _near_lines(candidates: DataFrame, write: Callable[[DataFrame, str], DataFra
     return _verified(pairs, candidates)
 
 
-def differences(line: str, model: str) -> tuple[list[int], list[int]]:
-    """Keys under which a line is found by lines near it, and keys under which it looks for them.
+def _marks(found: words.Texts, hashes: np.ndarray) -> np.ndarray:
+    """`MARKS` numbers for each line, whose bits say which words it has an odd number of times.
+
+    An edit takes one word away, adds one or both, so it changes two bits at most.
+    """
+    bits = 64 * MARKS
+    place = found.doc_of_word() * bits + (hashes % np.uint64(bits)).astype(np.int64)
+    odd = np.bincount(place, minlength=found.size * bits).astype(np.uint8) & 1
+    return np.packbits(odd, bitorder="little").view("<i8").reshape(-1, MARKS)
+
+
+def marks(line: str) -> list[int]:
+    """The marks of one line."""
+    found = words.Texts(pa.array([line]))
+    return _marks(found, found.word_hashes())[0].tolist()
+
+
+def _lists(n_rows: int, *parts: tuple[np.ndarray, np.ndarray]) -> pa.Array:
+    """Lists of the values of each row, from pairs of row numbers and values."""
+    row, value = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(row, kind="stable")
+    offsets = np.searchsorted(row[order], np.arange(n_rows + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(value[order]))
+
+
+def differences(lines: pa.Array, models: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """Keys under which each line is found by lines near it, keys under which it looks for
+    them, and its marks.
 
     Let a line have d words that its model lacks (or lack d words of it). A line within
     fewer than d edits shares at least one of these, and in any fixed order one of the
     first, as many as edits are allowed and one more. Long words are mostly rare, so they
     come first. Lines within d edits or more are looked for by their length.
     """
-    own, other = Counter(line.encode().split()), Counter(model.encode().split())
-    size = own.total()
-    most = max(1, size // (WORDS_PER_EDIT - 1))
-    sides = []
-    for sign, more in ((0, own - other), (1, other - own)):
-        # the n-th additional copy of a word is a difference of its own
-        items = sorted(((-len(w), w, other[w] + i if sign == 0 else own[w] + i)
-                        for w, n in more.items() for i in range(n)))
-        sides.append((more.total(), items, sign))
-    firsts = [[xxhash.xxh64_intdigest(b"%d %d %s" % (sign, i, w)) - (1 << 63) for _, w, i in items[: most + 1]]
-              for _, items, sign in sides]
+    own, other = words.Texts(lines), words.Texts(models)
+    size, n = own.n_words, own.size
+    most = np.maximum(1, size // (WORDS_PER_EDIT - 1))
+    hashes = own.word_hashes()
+    # equal words of a pair are side by side, those of the line first
+    word = np.concatenate((hashes, other.word_hashes()))
+    pair = np.concatenate((own.doc_of_word(), other.doc_of_word()))
+    length = np.concatenate((own.end - own.start, other.end - other.start))
+    both = word ^ words.mix(pair.astype(np.uint64) + np.uint64(1))
+    order = np.argsort(both, kind="stable")
+    begin = np.flatnonzero(np.diff(both[order], prepend=~both[order[:1]]))
+    count = np.diff(np.append(begin, len(order)))
+    side = (order >= len(hashes)).astype(np.int64)
+    n_other = np.add.reduceat(side, begin) if len(begin) else count
+    n_own, n_other = np.repeat(count - n_other, count), np.repeat(n_other, count)
+    # the n-th additional copy of a word is a difference of its own
+    copy = np.arange(len(order)) - np.repeat(begin, count) - side * n_own
+    apart = np.flatnonzero(copy >= np.where(side == 0, n_other, n_own))
+    at, side, copy = order[apart], side[apart], copy[apart]
+    item = words.mix(word[at] + words.mix((2 * copy + side + 1).astype(np.uint64))).view(np.int64)
+    pair, length = pair[at], length[at]
+    group = 2 * pair + side
+    order = np.lexsort((item, (group << 8) - np.minimum(length, 255)))
+    item, group = item[order], group[order]
+    n_apart = np.bincount(group, minlength=2 * n)
+    first = np.arange(len(group)) - (np.cumsum(n_apart) - n_apart)[group] <= most[group // 2]
+    item, group = item[first], group[first]
     # what a line has is seldom in other lines; what it lacks, most others may lack as well
-    n_apart, _, side = sides[0] if sides[0][0] > most else max(sides, key=lambda x: x[0])
-    lengths = [n for n in range(size - most, size + most + 1)
-               if abs(n - size) <= (limit := max(1, max(n, size) // WORDS_PER_EDIT)) and limit >= n_apart]
-    return [size, *firsts[0], *firsts[1]], [*lengths, *firsts[side]]
+    n_apart = n_apart.reshape(-1, 2)
+    chosen = np.where((n_apart[:, 0] > most) | (n_apart[:, 0] >= n_apart[:, 1]), 0, 1)
+    row = np.repeat(np.arange(n), 2 * most + 1)
+    sizes = words.ranges(size - most, 2 * most + 1)
+    limit = np.maximum(1, np.maximum(sizes, size[row]) // WORDS_PER_EDIT)
+    near = (np.abs(sizes - size[row]) <= limit) & (limit >= n_apart[np.arange(n), chosen][row])
+    sought = chosen[group // 2] == group % 2
+    return (_lists(n, (np.arange(n), size), (group // 2, item)),
+            _lists(n, (row[near], sizes[near]), (group[sought] // 2, item[sought])),
+            _lists(n, (np.repeat(np.arange(n), MARKS), _marks(own, hashes).reshape(-1))))
 
 
-def marks(line: str) -> list[int]:
-    """`MARKS` numbers whose bits say which words a line has an odd number of times.
-
-    An edit takes one word away, adds one or both, so it changes two bits at most.
-    """
-    bits = 0
-    for word, n in Counter(line.encode().split()).items():
-        if n % 2:
-            bits ^= 1 << xxhash.xxh64_intdigest(word) % (64 * MARKS)
-    return np.frombuffer(bits.to_bytes(8 * MARKS, "little"), "<i8").tolist()
+def _difference_table(pairs: DataFrame) -> DataFrame:
+    """The differences of each line (place, low, open, content) from its model."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # many short lines may have a very long model
+            for part in (p for x in words.slices(batch, "content", SLICE_BYTES) for p in words.slices(x, "model", SLICE_BYTES)):
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:3], *differences(part.column("content"), part.column("model"))],
+                    ["place", "low", "open", "held", "sought", "marks"])
 
-@F.pandas_udf(StructType([StructField(x, ArrayType(LongType())) for x in ("held", "sought", "marks")]))
-def _differences(line: pd.Series, model: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([(*differences(x, y), marks(x)) for x, y in zip(line, model)],
-                        columns=["held", "sought", "marks"])
+    return pairs.select("place", "low", "open", "content", "model").mapInArrow(
+        run, "place long, low long, open boolean, held array<long>, sought array<long>, marks array<long>")
 
 
 def _near_long_lines(candidates: DataFrame, seeds: DataFrame, near: DataFrame,
@@ -312,9 +360,7 @@ def _near_long_lines(candidates: DataFrame, seeds: DataFrame, near: DataFrame,
         rest, ["place", "low"], "left")
     text = candidates.select("place", "content")
     models = text.select(F.col("place").alias("low"), F.col("content").alias("model"))
-    keys = write(compared.join(text, "place").join(models, "low").select(
-        "place", "low", "open", _differences("content", "model").alias("keys")).select("place", "low", "open", "keys.*"),
-        "line-differences")
+    keys = write(_difference_table(compared.join(text, "place").join(models, "low")), "line-differences")
     size = F.get("held", F.lit(0))
     held = keys.select("low", F.col("place").alias("before"), size.alias("low_size"), F.col("marks").alias("low_marks"),
                        F.explode("held").alias("key"))
@@ -323,11 +369,13 @@ def _near_long_lines(candidates: DataFrame, seeds: DataFrame, near: DataFrame,
     pairs = sought.join(earliest, ["low", "key"]).where("earliest < place").select("place", F.col("earliest").alias("low"))
     second = write(_verified(pairs.distinct(), candidates), "near-second-lines")
     sought = sought.join(second, "place", "left_anti")
-    # pairs that cannot be near enough, by their lengths and marks, are not made
+    # Pairs that cannot be near enough, by their lengths and marks, are not made. Of the edits, as
+    # many as the lengths differ by only add or only take away a word, which changes one mark.
     most = F.greatest(F.lit(1), F.floor(F.greatest("size", "low_size") / WORDS_PER_EDIT))
+    longer = F.abs(F.col("size") - F.col("low_size"))
     changed = sum(F.bit_count(F.get("marks", F.lit(i)).bitwiseXOR(F.get("low_marks", F.lit(i)))) for i in range(MARKS))
     pairs = sought.join(held, ["low", "key"]).where(
-        (F.col("before") < F.col("place")) & (F.abs(F.col("size") - F.col("low_size")) <= most) & (changed <= 2 * most)
+        (F.col("before") < F.col("place")) & (longer <= most) & (changed <= 2 * most - longer)
     ).select("place", F.col("before").alias("low"))
     return first.union(second).union(_verified(pairs.distinct(), candidates))
 
